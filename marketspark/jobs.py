@@ -11,8 +11,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import buyers, catalog, sellers
-from marketspark.plans import search
+from marketspark.operators import buyers, carts, catalog, directory, quality, reviews, sellers
+from marketspark.operators.changes import accounts as change_accounts
+from marketspark.operators.changes import carts as change_carts
+from marketspark.operators.changes import misc as change_misc
+from marketspark.operators.changes import offers as change_offers
+from marketspark.operators.changes import products as change_products
+from marketspark.operators.changes import reviews as change_reviews
+from marketspark.plans import search, snapshot
 from marketspark.sources.tables import Marketplace
 
 # The time "now" for as-of queries over the snapshot.
@@ -155,3 +161,201 @@ def seller_inventory_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def creator_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.creator_stats(_m(spark, folder))
+
+
+# Directory
+
+
+def user_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.user_listing_counts(_m(spark, folder))
+
+
+def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.seller_directory(_m(spark, folder), q="mar")
+
+
+def seller_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.seller_flags(_m(spark, folder))
+
+
+def search_users(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.search_users(_m(spark, folder), q="ros", limit=20)
+
+
+def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return directory.lookup_users(m, directory.email_requests(m))
+
+
+def seller_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.seller_profiles(_m(spark, folder))
+
+
+# Reviews
+
+
+def product_reviews_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.product_reviews_feed(_m(spark, folder))
+
+
+def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.recent_reviews(_m(spark, folder), k=5)
+
+
+def authored_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.authored_reviews(_m(spark, folder))
+
+
+def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.product_review_summary(_m(spark, folder), sort="rating")
+
+
+def seller_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.seller_review_summary(_m(spark, folder), sort="rating")
+
+
+def seller_review_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.seller_review_feed(_m(spark, folder))
+
+
+def review_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_eligibility(_m(spark, folder))
+
+
+def existing_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return reviews.existing_reviews(m, reviews.review_submissions(m))
+
+
+# Carts and wishlists
+
+
+def cart_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_lines(_m(spark, folder))
+
+
+def cart_totals(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return carts.cart_totals(m, m.checkout_requests)
+
+
+def candidate_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.candidate_sellers(_m(spark, folder))
+
+
+def wishlist(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.wishlist(_m(spark, folder))
+
+
+def cart_stock_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_stock_shortfall(_m(spark, folder))
+
+
+# Data quality and snapshots
+
+
+def row_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.row_rule_violations(_m(spark, folder))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_violations(_m(spark, folder))
+
+
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dangling_references(_m(spark, folder))
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.integrity_report(_m(spark, folder))
+
+
+def backfill_offers(spark: SparkSession, folder: str) -> DataFrame:
+    inventory = quality.backfill_offers(_m(spark, folder))
+    _, written = snapshot.write_snapshot(spark, "backfill", {"inventory": inventory})
+    return written["inventory"]
+
+
+def rebuild_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    _, summary = snapshot.rebuild_snapshot(spark, folder)
+    return summary
+
+
+# Bulk changes: each job writes the new table(s) and the rejects to a fresh
+# folder under the session's checkpoint folder and returns the new table read back.
+
+
+def _changed(spark: SparkSession, job: str, table: str, result) -> DataFrame:
+    new_table, rejects = result
+    _, written = snapshot.write_snapshot(spark, job, {table: new_table, "rejects": rejects})
+    return written[table]
+
+
+def apply_cart_adds(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "cart-adds", "cart_items", change_carts.add_to_cart(_m(spark, folder)))
+
+
+def apply_cart_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "cart-updates", "cart_items", change_carts.update_cart(_m(spark, folder)))
+
+
+def apply_restocks(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "restocks", "inventory", change_offers.restock(_m(spark, folder)))
+
+
+def apply_new_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "new-listings", "inventory", change_offers.add_listings(_m(spark, folder)))
+
+
+def apply_listing_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "listing-updates", "inventory", change_offers.update_listings(_m(spark, folder)))
+
+
+def apply_new_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "new-products", "products", change_products.create_products(_m(spark, folder)))
+
+
+def apply_product_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "product-edits", "products", change_products.edit_products(_m(spark, folder)))
+
+
+def apply_product_review_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    result = change_reviews.upsert_product_reviews(_m(spark, folder))
+    return _changed(spark, "product-review-upserts", "product_reviews", result)
+
+
+def apply_product_review_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    result = change_reviews.insert_product_reviews(_m(spark, folder))
+    return _changed(spark, "product-review-inserts", "product_reviews", result)
+
+
+def apply_seller_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    result = change_reviews.upsert_seller_reviews(_m(spark, folder))
+    return _changed(spark, "seller-reviews", "seller_reviews", result)
+
+
+def apply_wish_adds(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "wish-adds", "wishes", change_misc.add_wishes(_m(spark, folder)))
+
+
+def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    tables, counts = change_misc.delete_by_key(_m(spark, folder))
+    _, written = snapshot.write_snapshot(spark, "deletes", {**tables, "deleted": counts})
+    return written["deleted"]
+
+
+def apply_fulfilments(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "fulfilments", "order_lines", change_misc.fulfill_lines(_m(spark, folder)))
+
+
+def apply_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "registrations", "accounts", change_accounts.register_users(_m(spark, folder)))
+
+
+def apply_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return _changed(spark, "profile-updates", "accounts", change_accounts.update_profiles(_m(spark, folder)))
+
+
+def apply_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    accounts = _changed(spark, "balances", "accounts", change_accounts.apply_balance_changes(_m(spark, folder)))
+    return accounts.select("id", "balance")
