@@ -11,14 +11,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import buyers, carts, catalog, directory, quality, reviews, sellers
+from marketspark.operators import approx, buyers, carts, catalog, checkout, directory, quality, reviews, sellers
 from marketspark.operators.changes import accounts as change_accounts
 from marketspark.operators.changes import carts as change_carts
 from marketspark.operators.changes import misc as change_misc
 from marketspark.operators.changes import offers as change_offers
 from marketspark.operators.changes import products as change_products
 from marketspark.operators.changes import reviews as change_reviews
-from marketspark.plans import search, snapshot
+from marketspark.plans import orders, search, snapshot
 from marketspark.sources.tables import Marketplace
 
 # The time "now" for as-of queries over the snapshot.
@@ -359,3 +359,37 @@ def apply_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
 def apply_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
     accounts = _changed(spark, "balances", "accounts", change_accounts.apply_balance_changes(_m(spark, folder)))
     return accounts.select("id", "balance")
+
+
+# Checkout
+
+
+def checkout_precheck(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return checkout.checkout_precheck(m, m.checkout_requests)
+
+
+def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return checkout.allocate_stock(m, m.checkout_requests)
+
+
+def price_orders(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    reqs = m.checkout_requests
+    return checkout.price_orders(m, reqs, checkout.allocate_stock(m, reqs))
+
+
+def checkout_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.run_checkout_batch(spark, _m(spark, folder))
+
+
+# Approximate statistics
+
+
+def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers(_m(spark, folder))
+
+
+def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_line_value_quantiles(_m(spark, folder))
