@@ -18,8 +18,10 @@ from marketspark.operators.changes import misc as change_misc
 from marketspark.operators.changes import offers as change_offers
 from marketspark.operators.changes import products as change_products
 from marketspark.operators.changes import reviews as change_reviews
-from marketspark.plans import orders, search, snapshot
+from marketspark.plans import changes, exports, orders, search, snapshot
 from marketspark.sources.tables import Marketplace
+from marketspark.streaming import aggregates as stream_aggregates
+from marketspark.streaming import changes as stream_changes
 
 # The time "now" for as-of queries over the snapshot.
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -393,3 +395,49 @@ def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_line_value_quantiles(_m(spark, folder))
+
+
+# Streams
+
+
+def units_sold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.run_units_sold(spark, folder)
+
+
+def seller_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.run_seller_sales(spark, folder)
+
+
+def rating_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_aggregates.run_rating_stats(spark, folder)
+
+
+def change_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
+    stream = stream_changes.ChangeStream(spark, folder)
+    stream.run()
+    return stream.outcomes()
+
+
+def apply_change_batch(spark: SparkSession, folder: str) -> DataFrame:
+    _, written = changes.write_change_batch(spark, _m(spark, folder))
+    return written["outcomes"]
+
+
+# Exports
+
+
+def catalog_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export(spark, exports.catalog_records(_m(spark, folder)), "catalog-export")
+
+
+def product_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export(spark, exports.product_detail_records(_m(spark, folder)), "product-detail-export")
+
+
+def seller_dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    records = exports.seller_dashboard_records(_m(spark, folder), as_of=AS_OF, days=30, k=10)
+    return exports.export(spark, records, "seller-dashboard-export")
+
+
+def public_profile_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export(spark, exports.public_profile_records(_m(spark, folder)), "public-profile-export")
