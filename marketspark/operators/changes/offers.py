@@ -75,6 +75,8 @@ def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFra
             (F.col("_product_ok").isNull(), "unknown_product"),
             (~F.coalesce(F.col("_available"), F.lit(False)), "product_unavailable"),
             (F.col("_held").isNotNull(), "offer_exists"),
+            # An offer needs a seller; the inventory key is never NULL.
+            (F.col("seller_id").isNull(), "missing_seller"),
         ),
     )
     passed, rejects = split(judged)
@@ -86,7 +88,7 @@ def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFra
         passed.where(F.col("seq") != F.col("_first")).select("seq", "op", F.lit("offer_exists").alias("reason"))
     )
     created = winners.select(*KEY, F.col("_qty").cast("int").alias("quantity"), F.col("_price").alias("seller_price"))
-    return m.inventory.select(*OFFER_COLUMNS).unionByName(created.where(F.col("seller_id").isNotNull())), rejects
+    return m.inventory.select(*OFFER_COLUMNS).unionByName(created), rejects
 
 
 def update_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

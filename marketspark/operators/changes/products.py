@@ -27,8 +27,9 @@ def _cleaned(m: Marketplace, reqs: DataFrame) -> DataFrame:
         blank_to_null("description").alias("_description"),
         blank_to_null("image_url").alias("_image_url"),
         parse_money("amount").alias("_price"),
-        strip("category").alias("_cat"),
+        blank_to_null("category").alias("_cat"),
     )
+    # Blank category text means no category, even though one category is named ''.
     return r.join(cats, "_cat", "left").drop("_cat")
 
 
