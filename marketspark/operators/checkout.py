@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.money import coupon_discount, floored_total, wide
 from marketspark.operators.carts import cart_value
 from marketspark.schema import MONEY, TABLES
+from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
 
@@ -176,82 +177,137 @@ def admit(candidates: DataFrame, alloc: DataFrame, m: Marketplace) -> DataFrame:
     return verdict.where(F.col("_all") == 1).select("seq")
 
 
-def apply_admitted(m: Marketplace, admitted: DataFrame, reqs: DataFrame, alloc: DataFrame,
-                   priced: DataFrame) -> tuple[Marketplace, DataFrame]:
-    """New state after admitted requests become orders; returns (state, orders made)."""
-    heads = admitted.join(reqs.select("seq", "uid", "ts"), "seq").join(priced.select("seq", "total"), "seq")
-    top_order = m.order_headers.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top"))
-    low = heads.agg(F.min("seq").alias("_low"))
-    # Two one-row aggregates give the id range of the new orders.
-    heads = heads.crossJoin(F.broadcast(top_order.crossJoin(low))).withColumn(
-        "order_id", (F.col("_top") + 1 + F.col("seq") - F.col("_low")).cast("long")
+@dataclass
+class Ledger:
+    """Everything accepted so far, kept apart from the base tables.
+
+    All of it grows with the number of accepted requests, not with the size
+    of the tables, so rounds never rewrite a whole table.
+    """
+
+    orders: DataFrame  # new order headers
+    lines: DataFrame  # new order lines
+    used: DataFrame  # seller_id, product_id, used: stock taken
+    moves: DataFrame  # id, delta: balance changes
+    emptied: DataFrame  # uid: buyers whose carts were checked out
+
+    @classmethod
+    def empty(cls, spark) -> "Ledger":
+        return cls(
+            spark.createDataFrame([], TABLES["order_headers"].schema),
+            spark.createDataFrame([], TABLES["order_lines"].schema),
+            spark.createDataFrame([], "seller_id bigint, product_id bigint, used bigint"),
+            spark.createDataFrame([], "id bigint, delta decimal(38,2)"),
+            spark.createDataFrame([], "uid bigint"),
+        )
+
+
+def current_state(base: Marketplace, ledger: Ledger) -> Marketplace:
+    """The base tables with the ledger applied (lazily)."""
+    inventory = base.inventory.join(ledger.used, ["seller_id", "product_id"], "left").select(
+        "seller_id", "product_id",
+        (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int").alias("quantity"), "seller_price",
+    )
+    accounts = base.accounts.join(ledger.moves, "id", "left").withColumn(
+        "balance",
+        F.when(F.col("delta").isNull(), F.col("balance")).otherwise(
+            (F.coalesce("balance", F.lit(0)) + F.col("delta")).cast(MONEY)
+        ),
+    )
+    return base.with_tables(
+        order_headers=base.order_headers.select(*TABLES["order_headers"].columns).unionByName(ledger.orders),
+        order_lines=base.order_lines.select(*TABLES["order_lines"].columns).unionByName(ledger.lines),
+        inventory=inventory.select(*TABLES["inventory"].columns),
+        accounts=accounts.select(*TABLES["accounts"].columns),
+        cart_items=base.cart_items.join(ledger.emptied, "uid", "left_anti").select(*TABLES["cart_items"].columns),
+    )
+
+
+def id_bases(base: Marketplace, reqs: DataFrame) -> DataFrame:
+    """One row: highest order and line ids, lowest request seq and cart line id.
+
+    New order ids are offset by request seq and new line ids by cart line id;
+    both are unique, so ids never collide across rounds.
+    """
+    # Four one-row aggregates.
+    return (
+        base.order_headers.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top_order"))
+        .crossJoin(base.order_lines.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top_line")))
+        .crossJoin(reqs.agg(F.min("seq").alias("_low_seq")))
+        .crossJoin(base.cart_items.agg(F.min("id").alias("_low_line")))
+    )
+
+
+def round_ledger(admitted: DataFrame, reqs: DataFrame, alloc: DataFrame, priced: DataFrame,
+                 ids: DataFrame) -> tuple[Ledger, DataFrame]:
+    """The ledger entries of one round's admitted requests, and (seq, order_id, total)."""
+    heads = (
+        admitted.join(reqs.select("seq", "uid", "ts"), "seq")
+        .join(priced.select("seq", "total"), "seq")
+        .crossJoin(F.broadcast(ids))
+        .withColumn("order_id", (F.col("_top_order") + 1 + F.col("seq") - F.col("_low_seq")).cast("long"))
     )
     orders = heads.select(
         F.col("order_id").alias("id"), F.col("uid").alias("user_id"), F.col("ts").alias("order_date"),
         F.lit("pending").alias("status"), F.col("total").cast(MONEY).alias("total_amount"),
     )
-    lines = alloc.join(heads.select("seq", "order_id"), "seq")
-    top_line = m.order_lines.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top_line"))
-    low_cart = lines.agg(F.min("line_id").alias("_low_line"))
-    # Line ids: above the table's highest id, offset by the cart line id (unique).
-    new_lines = lines.crossJoin(F.broadcast(top_line.crossJoin(low_cart))).select(
-        (F.col("_top_line") + 1 + F.col("line_id") - F.col("_low_line")).cast("long").alias("id"),
-        "order_id", "product_id", "seller_id", "quantity", "price",
-        F.lit("pending").alias("fulfillment_status"), F.lit(None).cast("timestamp_ntz").alias("fulfilled_date"),
-    )
-    used = new_lines.groupBy("seller_id", "product_id").agg(F.sum("quantity").alias("_used"))
-    inventory = m.inventory.join(used, ["seller_id", "product_id"], "left").select(
-        "seller_id", "product_id", (F.col("quantity") - F.coalesce("_used", F.lit(0))).cast("int").alias("quantity"),
-        "seller_price",
+    lines = (
+        alloc.join(heads.select("seq", "order_id"), "seq")
+        .crossJoin(F.broadcast(ids))
+        .select(
+            (F.col("_top_line") + 1 + F.col("line_id") - F.col("_low_line")).cast("long").alias("id"),
+            "order_id", "product_id", "seller_id", "quantity", "price",
+            F.lit("pending").alias("fulfillment_status"),
+            F.lit(None).cast("timestamp_ntz").alias("fulfilled_date"),
+        )
     )
-    debits = heads.select(F.col("uid").alias("id"), (-F.col("total")).alias("_delta"))
-    credits = new_lines.select(F.col("seller_id").alias("id"), (F.col("price") * F.col("quantity")).alias("_delta"))
-    moves = debits.unionByName(credits).groupBy("id").agg(F.sum("_delta").alias("_delta"))
-    accounts = m.accounts.join(moves, "id", "left").withColumn(
-        "balance",
-        F.when(F.col("_delta").isNull(), F.col("balance")).otherwise(
-            (F.coalesce("balance", F.lit(0)) + F.col("_delta")).cast(MONEY)
-        ),
-    ).select(*TABLES["accounts"].columns)
-    carts = m.cart_items.join(heads.select("uid").distinct(), "uid", "left_anti")
-    state = m.with_tables(
-        order_headers=m.order_headers.select(*TABLES["order_headers"].columns).unionByName(orders),
-        order_lines=m.order_lines.select(*TABLES["order_lines"].columns).unionByName(new_lines),
-        inventory=inventory.select(*TABLES["inventory"].columns),
-        accounts=accounts,
-        cart_items=carts.select(*TABLES["cart_items"].columns),
+    used = lines.groupBy("seller_id", "product_id").agg(F.sum("quantity").cast("long").alias("used"))
+    debits = heads.select(F.col("uid").alias("id"), (-F.col("total")).cast("decimal(38,2)").alias("delta"))
+    credits = lines.select(F.col("seller_id").alias("id"),
+                           (F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("delta"))
+    moves = debits.unionByName(credits)
+    return Ledger(orders, lines, used, moves, heads.select("uid")), heads.select("seq", "order_id", "total")
+
+
+def merge_ledgers(a: Ledger, b: Ledger, scratch: Scratch, tag: str) -> Ledger:
+    return Ledger(
+        scratch.keep(a.orders.unionByName(b.orders), f"{tag}-orders"),
+        scratch.keep(a.lines.unionByName(b.lines), f"{tag}-lines"),
+        scratch.keep(a.used.unionByName(b.used).groupBy("seller_id", "product_id")
+                     .agg(F.sum("used").cast("long").alias("used")), f"{tag}-used"),
+        scratch.keep(a.moves.unionByName(b.moves).groupBy("id")
+                     .agg(F.sum("delta").cast("decimal(38,2)").alias("delta")), f"{tag}-moves"),
+        scratch.keep(a.emptied.unionByName(b.emptied).distinct(), f"{tag}-emptied"),
     )
-    return state, heads.select("seq", "order_id", "total")
 
 
 STATE = ("order_headers", "order_lines", "inventory", "accounts", "cart_items")
 
 
-def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, persist=None) -> CheckoutResult:
+def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, scratch: Scratch | None = None
+             ) -> CheckoutResult:
     """Apply competing checkout requests in admission rounds.
 
-    ``persist(state, round) -> state`` writes each round's tables out (cutting
-    the lineage); outcomes carry seq, uid, round, status and reason.
-    Requests still open after ``max_rounds`` are 'deferred'.  Each round's
-    verdicts, allocations and prices are checkpointed once, so the table
-    writes of the round do not recompute them.
+    Outcomes carry seq, uid, round, status ('accepted', 'rejected' or
+    'deferred' after ``max_rounds``), reason, order_id and total.  Rounds
+    write only their verdicts and ledger entries (sized by the requests);
+    the state each round sees is the base tables plus the ledger so far.
     """
-    open_reqs = reqs.select("seq", "uid", "coupon", "ts")
+    scratch = scratch or Scratch(m.spark, "checkout")
+    open_reqs = scratch.keep(reqs.select("seq", "uid", "coupon", "ts"), "requests")
+    ids = scratch.keep(id_bases(m, open_reqs), "ids")
+    ledger = Ledger.empty(m.spark)
     outcomes = []
-    state = m
     for round_no in range(1, max_rounds + 1):
+        state = current_state(m, ledger)
         first = open_reqs.groupBy("uid").agg(F.min("seq").alias("seq"))
-        current = open_reqs.join(first.select("seq"), "seq", "left_semi").checkpoint(eager=True)
+        current = open_reqs.join(first.select("seq"), "seq", "left_semi")
         verdicts, alloc, priced = judge(state, current)
-        alloc = alloc.checkpoint(eager=True)
-        priced = priced.checkpoint(eager=True)
-        verdicts = verdicts.checkpoint(eager=True)
-        rejected = verdicts.where(F.col("reason").isNotNull())
-        admitted = admit(verdicts.where(F.col("reason").isNull()), alloc, state).checkpoint(eager=True)
-        state, made = apply_admitted(state, admitted, current, alloc, priced)
-        if persist is not None:
-            state = persist(state, round_no)
-        decided = rejected.select(
+        alloc = scratch.keep(alloc, f"r{round_no}-allocations")
+        verdicts = scratch.keep(verdicts, f"r{round_no}-verdicts")
+        admitted = admit(verdicts.where(F.col("reason").isNull()), alloc, state)
+        entries, made = round_ledger(admitted, current, alloc, price_orders(state, current, alloc), ids)
+        decided = verdicts.where(F.col("reason").isNotNull()).select(
             "seq", "uid", F.lit(round_no).alias("round"), F.lit("rejected").alias("status"), "reason",
             F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("decimal(38,2)").alias("total"),
         ).unionByName(
@@ -259,9 +315,11 @@ def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, persist=None
                 "seq", "uid", F.lit(round_no).alias("round"), F.lit("accepted").alias("status"),
                 F.lit(None).cast("string").alias("reason"), "order_id", "total",
             )
-        ).checkpoint(eager=True)
+        )
+        decided = scratch.keep(decided, f"r{round_no}-outcomes")
+        ledger = merge_ledgers(ledger, entries, scratch, f"r{round_no}")
         outcomes.append(decided)
-        open_reqs = open_reqs.join(decided.select("seq"), "seq", "left_anti").checkpoint(eager=True)
+        open_reqs = scratch.keep(open_reqs.join(decided.select("seq"), "seq", "left_anti"), f"r{round_no}-open")
         if open_reqs.isEmpty():
             break
     else:
@@ -273,4 +331,4 @@ def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, persist=None
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)
-    return CheckoutResult(state, result)
+    return CheckoutResult(current_state(m, ledger), result)

@@ -8,9 +8,10 @@ offers (listing_add, listing_update, restock) -> carts (cart_add,
 cart_update) -> wishes -> product reviews -> seller reviews -> fulfilments
 -> owner-scoped deletes.
 
-Each family's new table is checkpointed before the next family reads it, so
-the plan never grows with the number of families and a lost executor
-recomputes at most one family.
+Each family's new table and rejects are written once to the run's scratch
+folder before the next family reads them, so the plan never grows with the
+batch, nothing is computed twice, and a lost executor recomputes at most one
+family.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from marketspark.operators.changes import accounts, carts, misc, offers, product
 from marketspark.operators.changes.common import requests
 from marketspark.plans.snapshot import write_snapshot
 from marketspark.schema import STATE_TABLES
+from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
-# (table changed, operator), in application order.
+# (table changed, operator, ops it applies), in application order.
 FAMILIES = (
     ("accounts", accounts.register_users, ("register",)),
     ("accounts", accounts.update_profiles, ("profile_update",)),
@@ -47,22 +49,25 @@ FAMILIES = (
 DELETE_OPS = tuple(misc.DELETE_TARGETS)
 
 
-def apply_change_batch(m: Marketplace, batch: DataFrame | None = None) -> tuple[Marketplace, DataFrame]:
+def apply_change_batch(
+    m: Marketplace, batch: DataFrame | None = None, scratch: Scratch | None = None
+) -> tuple[Marketplace, DataFrame]:
     """(new state, outcomes) after applying every request of ``batch``.
 
     outcomes: seq, op, status ('applied' or 'rejected'), reason, deleted.
     """
-    batch = (m.change_requests if batch is None else batch).dropDuplicates(["seq"]).checkpoint(eager=True)
+    scratch = scratch or Scratch(m.spark, "changes")
+    batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "requests")
     state = m.with_tables(change_requests=batch)
     rejects: list[DataFrame] = []
     for table, operator, ops in FAMILIES:
-        new_table, rejected = operator(state, requests(state, *ops))
-        new_table = new_table.checkpoint(eager=True)
-        rejects.append(rejected.checkpoint(eager=True))
-        state = state.with_tables(**{table: new_table})
+        mine = batch.where(F.col("op").isin(*ops))
+        new_table, rejected = operator(state, mine)
+        state = state.with_tables(**{table: scratch.keep(new_table, f"{ops[0]}-{table}")})
+        rejects.append(scratch.keep(rejected, f"{ops[0]}-rejects"))
     tables, deleted = misc.delete_by_key(state, requests(state, *DELETE_OPS))
-    state = state.with_tables(**{t: df.checkpoint(eager=True) for t, df in tables.items()})
-    deleted = deleted.checkpoint(eager=True)
+    state = state.with_tables(**{t: scratch.keep(df, t) for t, df in tables.items()})
+    deleted = scratch.keep(deleted, "deleted")
     refused = reduce(DataFrame.unionByName, rejects)
     outcomes = (
         batch.select("seq", "op")
@@ -80,6 +85,9 @@ def apply_change_batch(m: Marketplace, batch: DataFrame | None = None) -> tuple[
 def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | None = None,
                        folder: str | None = None) -> tuple[str, dict[str, DataFrame]]:
     """Apply a batch and publish the next snapshot with its outcomes."""
-    state, outcomes = apply_change_batch(m, batch)
+    scratch = Scratch(spark, "changes")
+    state, outcomes = apply_change_batch(m, batch, scratch)
     tables = {t.name: state.table(t.name) for t in STATE_TABLES}
-    return write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder)
+    result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder)
+    scratch.remove()
+    return result

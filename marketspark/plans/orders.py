@@ -1,4 +1,4 @@
-"""Batch checkout as a job: rounds of admission, each round's state written out."""
+"""Batch checkout as a job: rounds of admission, then one published snapshot."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators.checkout import STATE, checkout
 from marketspark.plans.snapshot import write_snapshot
-from marketspark.session import new_output_dir
-from marketspark.sources.sinks import write_table
+from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
 
@@ -15,19 +14,14 @@ def run_checkout_batch(spark: SparkSession, m: Marketplace, requests: DataFrame
                        max_rounds: int = 50) -> DataFrame:
     """Check out all requests competing for stock; returns the outcomes.
 
-    Every round's changed tables are written to a fresh folder and read back,
-    so each round starts from stored data rather than a growing plan, and a
-    lost executor only recomputes the current round.  The final state and the
-    outcomes are published together as one snapshot.
+    Each round's state is written to the run's scratch folder, so a round
+    starts from stored data and a lost executor only recomputes that round.
+    The final tables and the outcomes are published together as one snapshot.
     """
-    folder = new_output_dir(spark, "checkout")
+    scratch = Scratch(spark, "checkout")
     requests = m.checkout_requests if requests is None else requests
-
-    def persist(state: Marketplace, round_no: int) -> Marketplace:
-        written = {t: write_table(state.table(t), f"{folder}/round-{round_no}", t) for t in STATE}
-        return state.with_tables(**written)
-
-    result = checkout(m, requests, max_rounds=max_rounds, persist=persist)
+    result = checkout(m, requests, max_rounds=max_rounds, scratch=scratch)
     tables = {t: result.state.table(t) for t in STATE}
     _, written = write_snapshot(spark, "checkout-result", {**tables, "outcomes": result.outcomes})
+    scratch.remove()
     return written["outcomes"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.quality import key_text, rule_findings
 from marketspark.schema import REFERENCES, STATE_TABLES, Table
 from marketspark.session import new_output_dir
+from marketspark.sources.scratch import Scratch
 from marketspark.sources.sinks import publish, write_table
 from marketspark.sources.tables import read_table
 
@@ -30,23 +31,25 @@ def write_snapshot(
     return folder, written
 
 
-def _keep_lowest(df: DataFrame, table: Table, cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Among rows sharing non-NULL ``cols``, keep the lowest primary key (then
-    the smallest remaining row); returns (kept, losers).
+def _mark_losers(judged: DataFrame, table: Table, cols: tuple[str, ...], reason: str) -> DataFrame:
+    """Among rows not yet rejected that share non-NULL ``cols``, all but the
+    lowest primary key (then the smallest remaining row) get ``reason``.
 
     Winners are found by aggregation, which combines map-side, so a value
     shared by a huge number of rows does not land in one task.
     """
-    pk = list(table.primary_key)
-    others = [c for c in table.columns if c not in cols]
-    rank_key = F.struct(*[F.col(c) for c in pk if c not in cols], *[F.col(c) for c in others if c not in pk])
+    pk = [c for c in table.primary_key if c not in cols]
+    rest = [c for c in table.columns if c not in cols and c not in pk]
+    rank_key = F.struct(*[F.col(c) for c in pk + rest])
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    keyed = df.where(present).withColumn("_rank", rank_key)
-    winners = keyed.groupBy(*cols).agg(F.min("_rank").alias("_win"))
-    judged = keyed.join(winners, list(cols)).withColumn("_won", F.col("_rank").eqNullSafe(F.col("_win")))
-    kept = judged.where("_won").select(*table.columns).unionByName(df.where(~present))
-    losers = judged.where(~F.col("_won")).select(*table.columns)
-    return kept, losers
+    open_row = F.col("reason").isNull() & present
+    winners = judged.where(open_row).groupBy(*cols).agg(F.min(rank_key).alias("_win"))
+    lost = open_row & ~rank_key.eqNullSafe(F.col("_win"))
+    return (
+        judged.join(winners, list(cols), "left")
+        .withColumn("reason", F.when(lost, F.lit(reason)).otherwise(F.col("reason")))
+        .drop("_win")
+    )
 
 
 def rebuild_snapshot(spark: SparkSession, source: str, folder: str | None = None) -> tuple[str, DataFrame]:
@@ -56,46 +59,49 @@ def rebuild_snapshot(spark: SparkSession, source: str, folder: str | None = None
     Identical repeated rows collapse to one and are not rejects.  A row is
     rejected for a broken column rule, for losing a primary-key or unique-value
     conflict to a lower key, or, parents first, for a reference to a parent
-    row that did not survive.
+    row that did not survive.  Each table gets one verdict per distinct row,
+    written once; the kept rows, the rejects and the counts all come from it.
     """
     folder = folder or new_output_dir(spark, "snapshot")
+    scratch = Scratch(spark, "snapshot")
     survivors: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
     summary: list[DataFrame] = []
     for t in STATE_TABLES:
         raw = read_table(spark, source, t.name)
-        rows = raw.distinct()
         findings = F.array_compact(F.array(*rule_findings(t)))
-        checked = rows.withColumn("_first_rule", F.try_element_at(findings, F.lit(1)).getField("rule"))
-        rejects.append(_rejects(checked.where(F.col("_first_rule").isNotNull()), t, F.col("_first_rule")))
-        good = checked.where(F.col("_first_rule").isNull()).select(*t.columns)
+        judged = raw.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+            "reason", F.try_element_at(findings, F.lit(1)).getField("rule")
+        )
         for cols in [t.primary_key, *t.unique]:
-            good, losers = _keep_lowest(good, t, cols)
-            reason = "duplicate_key" if cols == t.primary_key else "duplicate_" + "_".join(cols)
-            rejects.append(_rejects(losers, t, F.lit(reason)))
+            name = "duplicate_key" if cols == t.primary_key else "duplicate_" + "_".join(cols)
+            judged = _mark_losers(judged, t, cols, name)
         for child, column, parent in REFERENCES:
             if child != t.name:
                 continue
             ids = survivors[parent].select(F.col("id").alias(column), F.lit(True).alias("_found"))
-            flagged = good.join(ids, column, "left")
-            missing = F.col(column).isNotNull() & F.col("_found").isNull()
-            rejects.append(_rejects(flagged.where(missing), t, F.lit(f"dangling_{column}")))
-            good = flagged.where(~missing).select(*t.columns)
-        survivors[t.name] = write_table(good, folder, t.name)
+            missing = F.col("reason").isNull() & F.col(column).isNotNull() & F.col("_found").isNull()
+            judged = (
+                judged.join(ids, column, "left")
+                .withColumn("reason", F.when(missing, F.lit(f"dangling_{column}")).otherwise(F.col("reason")))
+                .drop("_found")
+            )
+        judged = scratch.keep(judged.select(*t.columns, "_copies", "reason"), t.name)
+        survivors[t.name] = write_table(judged.where(F.col("reason").isNull()).select(*t.columns), folder, t.name)
+        rejects.append(_rejects(judged.where(F.col("reason").isNotNull()), t, F.col("reason")))
         summary.append(
-            raw.agg(F.count(F.lit(1)).alias("rows_in"))
-            .crossJoin(rows.agg(F.count(F.lit(1)).alias("_distinct")))
-            .crossJoin(survivors[t.name].agg(F.count(F.lit(1)).alias("rows_written")))
-            .select(
+            judged.agg(
                 F.lit(t.name).alias("table_name"),
-                "rows_in",
-                "rows_written",
-                (F.col("_distinct") - F.col("rows_written")).alias("rows_rejected"),
+                F.sum("_copies").cast("long").alias("rows_in"),
+                F.count_if(F.col("reason").isNull()).cast("long").alias("rows_written"),
+                F.count_if(F.col("reason").isNotNull()).cast("long").alias("rows_rejected"),
             )
         )
     write_table(reduce(DataFrame.unionByName, rejects), folder, REJECTS)
-    publish(spark, folder, [t.name for t in STATE_TABLES] + [REJECTS])
-    return folder, reduce(DataFrame.unionByName, summary)
+    counts = write_table(reduce(DataFrame.unionByName, summary), folder, "summary")
+    publish(spark, folder, [t.name for t in STATE_TABLES] + [REJECTS, "summary"])
+    scratch.remove()
+    return folder, counts
 
 
 def _rejects(df: DataFrame, t: Table, reason) -> DataFrame:
