@@ -18,7 +18,7 @@ from marketspark.operators.changes import misc as change_misc
 from marketspark.operators.changes import offers as change_offers
 from marketspark.operators.changes import products as change_products
 from marketspark.operators.changes import reviews as change_reviews
-from marketspark.plans import changes, exports, orders, search, snapshot
+from marketspark.plans import changes, exports, orders, search, seed, snapshot
 from marketspark.sources.tables import Marketplace
 from marketspark.streaming import aggregates as stream_aggregates
 from marketspark.streaming import changes as stream_changes
@@ -441,3 +441,7 @@ def seller_dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def public_profile_export(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export(spark, exports.public_profile_records(_m(spark, folder)), "public-profile-export")
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return seed.csv_round_trip(spark, _m(spark, folder), AS_OF)

@@ -52,7 +52,8 @@ def _mark_losers(judged: DataFrame, table: Table, cols: tuple[str, ...], reason:
     )
 
 
-def rebuild_snapshot(spark: SparkSession, source: str, folder: str | None = None) -> tuple[str, DataFrame]:
+def rebuild_snapshot(spark: SparkSession, source: str | None, folder: str | None = None,
+                     tables: dict[str, DataFrame] | None = None) -> tuple[str, DataFrame]:
     """Load each state table with its declared types, drop rows that break the
     schema rules, and write one consistent snapshot; returns (folder, summary).
 
@@ -68,7 +69,7 @@ def rebuild_snapshot(spark: SparkSession, source: str, folder: str | None = None
     rejects: list[DataFrame] = []
     summary: list[DataFrame] = []
     for t in STATE_TABLES:
-        raw = read_table(spark, source, t.name)
+        raw = tables[t.name] if tables is not None else read_table(spark, source, t.name)
         findings = F.array_compact(F.array(*rule_findings(t)))
         judged = raw.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
             "reason", F.try_element_at(findings, F.lit(1)).getField("rule")
