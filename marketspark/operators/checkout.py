@@ -4,17 +4,21 @@
 request alone against one snapshot.  ``checkout`` resolves competition
 between requests for the same stock in rounds:
 
-1. each buyer's earliest open request is judged against the current state;
-   its rejections are final;
-2. the survivors' demand is summed per offer in seq order, and a request is
-   admitted when all its lines fit (the lowest seq always fits, so every
+1. every open request is judged against the current state; per buyer, the
+   requests before the buyer's first passing one are rejected (final), the
+   first passing one becomes a candidate, later ones wait;
+2. the candidates' demand is summed per offer in seq order, and a candidate
+   is admitted when all its lines fit (the lowest seq always fits, so every
    round makes progress);
-3. admitted requests become orders, stock and balances move, carts empty, and
-   the new state is written out before the next round.
+3. admitted requests become orders, stock and balances move, carts empty;
+   an admitted buyer's later requests are rejected as 'empty_cart', which is
+   all they could ever see.
 
 Within a round stock only falls and other buyers' balances only rise, so an
 admitted request stays valid.  The result equals a serial run ordered by
-round, then seq.  A rejected request changes nothing.
+round, then the round's rejections, then its admissions by seq (each
+followed by its buyer's empty-cart rejections).  A rejected request changes
+nothing.  Rounds are needed only where requests compete for the same stock.
 """
 
 from __future__ import annotations
@@ -300,14 +304,27 @@ def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, scratch: Scr
     outcomes = []
     for round_no in range(1, max_rounds + 1):
         state = current_state(m, ledger)
-        first = open_reqs.groupBy("uid").agg(F.min("seq").alias("seq"))
-        current = open_reqs.join(first.select("seq"), "seq", "left_semi")
+        current = open_reqs
         verdicts, alloc, priced = judge(state, current)
         alloc = scratch.keep(alloc, f"r{round_no}-allocations")
-        verdicts = scratch.keep(verdicts, f"r{round_no}-verdicts")
-        admitted = admit(verdicts.where(F.col("reason").isNull()), alloc, state)
+        # Per buyer, requests before the first passing one fail against this
+        # round's state and are rejected now; the first passing one competes
+        # for stock; later ones wait.
+        first_pass = verdicts.where(F.col("reason").isNull()).groupBy("uid").agg(F.min("seq").alias("_first"))
+        verdicts = scratch.keep(verdicts.join(first_pass, "uid", "left"), f"r{round_no}-verdicts")
+        before_first = F.col("_first").isNull() | (F.col("seq") < F.col("_first"))
+        refused = verdicts.where(F.col("reason").isNotNull() & before_first)
+        admitted = scratch.keep(admit(verdicts.where(F.col("seq") == F.col("_first")), alloc, state),
+                                f"r{round_no}-admitted")
         entries, made = round_ledger(admitted, current, alloc, price_orders(state, current, alloc), ids)
-        decided = verdicts.where(F.col("reason").isNotNull()).select(
+        # Once a buyer's request is admitted the cart is empty, so the buyer's
+        # later open requests can only find an empty cart.
+        admitted_at = admitted.join(current.select("seq", "uid"), "seq").select("uid", F.col("seq").alias("_at"))
+        emptied = (
+            current.join(admitted_at, "uid").where(F.col("seq") > F.col("_at"))
+            .select("seq", "uid", F.lit("empty_cart").alias("reason"))
+        )
+        decided = refused.select("seq", "uid", "reason").unionByName(emptied).select(
             "seq", "uid", F.lit(round_no).alias("round"), F.lit("rejected").alias("status"), "reason",
             F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("decimal(38,2)").alias("total"),
         ).unionByName(

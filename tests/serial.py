@@ -424,3 +424,68 @@ def allocate(t, checkout_requests):
         for line_id, (seller, price) in picks.items():
             out[(req["seq"], line_id)] = (None, None, "insufficient_stock") if failed else (seller, price, None)
     return out
+
+
+def _coupon(code) -> bool:
+    return code is not None and code.strip().upper() == "SAVE10"
+
+
+def replay_checkout(t, requests_in_order):
+    """Apply checkout requests one at a time in the given order.
+
+    Returns ({seq: (status, reason)}, stock {(seller, product): qty}, balances {id: balance}).
+    """
+    products = {p["id"]: p for p in t["products"]}
+    stock = {(i["seller_id"], i["product_id"]): i["quantity"] for i in t["inventory"]}
+    prices = {(i["seller_id"], i["product_id"]): i["seller_price"] for i in t["inventory"]}
+    balances = {a["id"]: a["balance"] for a in t["accounts"]}
+    carts = {}
+    for c in t["cart_items"]:
+        carts.setdefault(c["uid"], []).append(c)
+    out = {}
+    for req in requests_in_order:
+        uid = req["uid"]
+        lines = sorted((c for c in carts.get(uid, []) if c["pid"] in products), key=lambda c: c["id"])
+        balance = balances.get(uid) or Decimal("0")
+        if not lines:
+            out[req["seq"]] = ("rejected", "empty_cart")
+            continue
+        estimate = Decimal("0")
+        for c in lines:
+            p = prices.get((c["seller_id"], c["pid"]))
+            estimate += (p if p is not None else products[c["pid"]]["price"]) * c["quantity"]
+        if balance < estimate:
+            out[req["seq"]] = ("rejected", "insufficient_balance")
+            continue
+        left = dict(stock)
+        picks = []
+        for c in lines:
+            own = (c["seller_id"], c["pid"])
+            if own in left and left[own] >= c["quantity"]:
+                chosen = c["seller_id"]
+            else:
+                options = sorted(s for (s, p), q in left.items() if p == c["pid"] and q >= c["quantity"])
+                chosen = options[0] if options else None
+            if chosen is None:
+                picks = None
+                break
+            left[(chosen, c["pid"])] -= c["quantity"]
+            price = prices[(chosen, c["pid"])]
+            picks.append((chosen, c["pid"], c["quantity"], price if price is not None else products[c["pid"]]["price"]))
+        if picks is None:
+            out[req["seq"]] = ("rejected", "insufficient_stock")
+            continue
+        subtotal = sum((q * p for _, _, q, p in picks), Decimal("0"))
+        discount = (subtotal * Decimal("0.10")).quantize(CENT, rounding=ROUND_HALF_UP) if _coupon(req["coupon"]) \
+            else Decimal("0")
+        total = max(Decimal("0"), subtotal - discount)
+        if balance < total:
+            out[req["seq"]] = ("rejected", "insufficient_balance_after_select")
+            continue
+        stock = left
+        balances[uid] = balance - total
+        for seller, _, q, p in picks:
+            balances[seller] = (balances.get(seller) or Decimal("0")) + q * p
+        carts[uid] = []
+        out[req["seq"]] = ("accepted", None)
+    return out, stock, balances
