@@ -33,15 +33,67 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def number_rows(
     df: DataFrame,
-    by: Sequence[Column | str],
+    by: Sequence[str],
     order: Sequence[Column | str],
     name: str = "position",
+    hot_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each ``by`` group in ``order``."""
+    """Add ``name`` = 1, 2, ... within each ``by`` group in ``order``.
+
+    A window puts each group in one task.  Unless the caller knows groups are
+    small (``hot_rows=0`` skips the check), rows are first counted per key;
+    keys with more than ``hot_rows`` rows are numbered by ``_number_split``
+    across many tasks, all others by the window.
+    """
     if not by:
         return _number_globally(df, order, name)
     w = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(w))
+    threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    if threshold <= 0:
+        return df.withColumn(name, F.row_number().over(w))
+    keys = list(by)
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
+    # At most rows / threshold keys can pass, so this list is small.
+    found = hot.select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    if not found:
+        return df.withColumn(name, F.row_number().over(w))
+    hot_keys = df.sparkSession.createDataFrame(found, hot.select(*keys).schema)
+    join_hot = F.broadcast(hot_keys) if len(found) <= MAX_HOT_KEYS else hot.select(*keys)
+    cold = df.join(join_hot, keys, "left_anti").withColumn(name, F.row_number().over(w))
+    warm = df.join(join_hot, keys, "left_semi")
+    return cold.unionByName(_number_split(warm, keys, order, name))
+
+
+# A key with more rows than this is numbered across many tasks.
+HOT_KEY_ROWS = 5_000_000
+# Up to this many hot keys are broadcast; beyond it they are joined by shuffle.
+MAX_HOT_KEYS = 100_000
+
+
+def _number_split(df: DataFrame, keys: list[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows of a few huge groups without putting a group in one task.
+
+    Rows are range-partitioned on (key, order), so a huge group spreads over
+    many partitions in order.  Each (partition, key) run is numbered locally;
+    a run is then shifted by the row count of the same key in earlier
+    partitions.  Only a key that crosses a partition boundary needs a shift,
+    so the shift table has fewer rows than there are partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    order_cols = _cols(order)
+    spread = df.repartitionByRange(*_cols(keys), *order_cols).withColumn("_part", F.spark_partition_id())
+    # Fix the partition numbers once, whatever AQE does on a re-run.
+    spread = spread.checkpoint(eager=True)
+    local = Window.partitionBy("_part", *keys).orderBy(*order_cols)
+    runs = spread.withColumn("_local", F.row_number().over(local))
+    sizes = spread.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.withColumn("_shift", F.sum("_n").over(earlier)).where(F.col("_shift") > 0).drop("_n")
+    return (
+        runs.join(F.broadcast(shifts), ["_part", *keys], "left")
+        .withColumn(name, F.col("_local") + F.coalesce(F.col("_shift"), F.lit(0)))
+        .drop("_part", "_local", "_shift")
+    )
 
 
 def top_k(

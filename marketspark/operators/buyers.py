@@ -164,8 +164,9 @@ def spending_by_category(m: Marketplace) -> DataFrame:
         wide(F.sum(F.col("price") * F.col("quantity"))).alias("total_spent"),
         F.countDistinct("order_id").alias("num_orders"),
     )
+    # A buyer has at most one row per category.
     return number_rows(
-        agg, ["user_id"], [F.col("total_spent").desc(), F.col("category").asc()]
+        agg, ["user_id"], [F.col("total_spent").desc(), F.col("category").asc()], hot_rows=0
     ).withColumn("position", F.col("position").cast("int"))
 
 
@@ -178,7 +179,7 @@ def spending_timeline(m: Marketplace, n: int = 10) -> DataFrame:
         .agg(wide(F.sum(F.col("price") * F.col("quantity"))).alias("total_spent"))
     )
     latest = top_k(per_day, ["user_id"], [F.col("day").desc()], n, name="_recent")
-    return number_rows(latest.drop("_recent"), ["user_id"], [F.col("day").asc()]).withColumn(
+    return number_rows(latest.drop("_recent"), ["user_id"], [F.col("day").asc()], hot_rows=0).withColumn(
         "position", F.col("position").cast("int")
     )
 

@@ -100,7 +100,7 @@ def seller_order_lines(m: Marketplace) -> DataFrame:
         "fulfillment_status",
         "fulfilled_date",
     )
-    return number_rows(rows, ["seller_id", "order_id"], [F.col("id").asc()]).withColumn(
+    return number_rows(rows, ["seller_id", "order_id"], [F.col("id").asc()], hot_rows=0).withColumn(
         "position", F.col("position").cast("int")
     )
 
