@@ -18,8 +18,11 @@ from marketspark.schema import TABLES
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a snapshot with its declared column types."""
     path = os.path.join(folder, f"{name}.parquet")
-    if not os.path.exists(path) and "://" not in folder:
-        path = os.path.join(folder, name)
+    # A local folder may hold the table without the suffix; remote stores always use it.
+    local = folder.removeprefix("file:")
+    if "://" not in local and not os.path.exists(os.path.join(local, f"{name}.parquet")):
+        if os.path.exists(os.path.join(local, name)):
+            path = os.path.join(folder, name)
     declared = TABLES.get(name)
     reader = spark.read
     if declared is not None:
