@@ -272,8 +272,12 @@ def featured_products(m: Marketplace, n: int = 5) -> DataFrame:
     )
 
 
-def product_offers(m: Marketplace) -> DataFrame:
-    """Every offer of a known seller, numbered per product by seller id."""
+def product_offers(m: Marketplace, order: str = "seller") -> DataFrame:
+    """Every offer of a known seller, numbered per product.
+
+    ``order`` 'seller' numbers by seller id; 'price' by the offer's own price
+    (offers without one last), then seller id.
+    """
     sellers = m.accounts.select(F.col("id").alias("seller_id"), "firstname", "lastname")
     lists = m.products.select(F.col("id").alias("product_id"), F.col("price").alias("_list"))
     offers = (
@@ -281,7 +285,9 @@ def product_offers(m: Marketplace) -> DataFrame:
         .join(lists, "product_id", "left")
         .withColumn("display_price", F.coalesce("seller_price", "_list").cast(MONEY))
     )
-    return number_rows(offers, ["product_id"], [F.col("seller_id").asc()]).select(
+    by_price = [F.col("seller_price").asc_nulls_last(), F.col("seller_id").asc()]
+    ranking = by_price if order == "price" else [F.col("seller_id").asc()]
+    return number_rows(offers, ["product_id"], ranking).select(
         "product_id",
         "seller_id",
         "quantity",

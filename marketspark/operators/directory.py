@@ -68,18 +68,21 @@ def search_users(m: Marketplace, q: str | None = None, limit: int = 20) -> DataF
     return top_k(rows, [], [F.col("id").asc()], limit).withColumn("position", F.col("position").cast("int"))
 
 
-def lookup_users(m: Marketplace, requests: DataFrame, exclude_actor: DataFrame | None = None) -> DataFrame:
-    """Bulk match of request emails to accounts, exact on case and spaces.
-
-    ``requests`` has seq, key (the email) and exclude_id (an account id that
-    must not count as a match, or NULL).  One row per (request, match); a
-    request without a match gives one row with found false.
+def lookup_users(m: Marketplace, requests: DataFrame, by: str = "email") -> DataFrame:
+    """Bulk match of request keys to accounts; never returns passwords.
+
+    ``requests`` has seq, key and exclude_id (an account id that must not
+    count as a match, or NULL).  ``by`` 'email' matches the email exactly
+    (case and spaces count); 'id' matches the account id, the key read as a
+    number.  One row per (request, match); a request without a match gives
+    one row with found false.  A NULL balance reads as 0.00.
     """
     accounts = m.accounts.select(
         F.col("id"), F.col("email"), "firstname", "lastname", "address",
         F.coalesce("balance", F.lit(0)).cast(MONEY).alias("balance"),
     )
-    cond = (F.col("key") == F.col("email")) & (
+    target = F.col("id").cast("string") if by == "id" else F.col("email")
+    cond = (F.col("key") == target) & (
         F.col("exclude_id").isNull() | (F.col("id") != F.col("exclude_id"))
     )
     joined = requests.join(accounts, cond, "left")

@@ -257,3 +257,32 @@ def test_last_unit_goes_to_lower_seq(spark, stock):
     out = {r["seq"]: (r["round"], r["status"], r["reason"]) for r in result.outcomes.collect()}
     assert out == {1: (1, "accepted", None), 2: (2, "rejected", "insufficient_stock")}
     assert result.state.inventory.collect()[0]["quantity"] == 0
+
+
+def test_offers_by_price_put_unpriced_last(spark):
+    m = market(
+        spark,
+        accounts=[user(1), user(2), user(3)],
+        products=[product(1)],
+        inventory=[
+            {"seller_id": 1, "product_id": 1, "quantity": 1, "seller_price": None},
+            {"seller_id": 2, "product_id": 1, "quantity": 0, "seller_price": D("9.00")},
+            {"seller_id": 3, "product_id": 1, "quantity": 5, "seller_price": D("4.00")},
+        ],
+    )
+    by_price = sorted(catalog.product_offers(m, order="price").collect(), key=lambda r: r["position"])
+    assert [r["seller_id"] for r in by_price] == [3, 2, 1]
+    by_seller = sorted(catalog.product_offers(m).collect(), key=lambda r: r["position"])
+    assert [r["seller_id"] for r in by_seller] == [1, 2, 3]
+
+
+def test_lookup_by_id_and_email(spark):
+    from marketspark.operators import directory
+
+    m = market(spark, accounts=[user(1, balance=None), user(2, balance=D("3.50"))])
+    reqs = spark.createDataFrame([(1, "2", None), (2, "9", None), (3, "u1@example.test", 1)],
+                                 "seq long, key string, exclude_id long")
+    by_id = {r["seq"]: (r["found"], r["id"], r["balance"]) for r in directory.lookup_users(m, reqs, by="id").collect()}
+    assert by_id[1] == (True, 2, D("3.50")) and by_id[2] == (False, None, None)
+    by_email = {r["seq"]: r["found"] for r in directory.lookup_users(m, reqs).collect()}
+    assert by_email[3] is False, "an account never takes its own email"
