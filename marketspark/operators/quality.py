@@ -104,16 +104,17 @@ def integrity_report(m: Marketplace, tables: tuple[Table, ...] = STATE_TABLES) -
     sizes = []
     for t in tables:
         df = m.table(t.name)
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        # One pass: copies per distinct row give both the row and distinct counts.
+        copies = df.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        size = copies.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
         refs = [dangling_rows(m, c, col, p) for c, col, p in REFERENCES if c == t.name]
         if refs:
             dangling = reduce(DataFrame.union, refs).distinct().agg(F.count(F.lit(1)).alias("dangling_rows"))
         else:
             dangling = m.spark.range(1).select(F.lit(0).cast("long").alias("dangling_rows"))
-        # Three one-row aggregates.
+        # Two one-row aggregates.
         sizes.append(
-            total.crossJoin(distinct).crossJoin(dangling).select(
+            size.crossJoin(dangling).select(
                 F.lit(t.name).alias("table_name"),
                 "rows",
                 (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),

@@ -5,7 +5,16 @@ from __future__ import annotations
 import pytest
 
 from marketspark import jobs
-from marketspark.operators import buyers_sql, carts_sql, catalog_sql, directory_sql, quality_sql, reviews_sql, sellers_sql
+from marketspark.operators import (
+    buyers_sql,
+    carts_sql,
+    catalog_sql,
+    directory_sql,
+    integrity_sql,
+    quality_sql,
+    reviews_sql,
+    sellers_sql,
+)
 from oracle import compare, duck
 
 CASES = [
@@ -62,6 +71,7 @@ CASES = [
     ("row_rule_violations", jobs.row_rule_violations, quality_sql.ROW_RULE_VIOLATIONS),
     ("key_violations", jobs.key_violations, quality_sql.KEY_VIOLATIONS),
     ("dangling_references", jobs.dangling_references, quality_sql.DANGLING_REFERENCES),
+    ("integrity_report", jobs.integrity_report, integrity_sql.INTEGRITY_REPORT),
 ]
 
 
