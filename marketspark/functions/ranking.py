@@ -37,19 +37,22 @@ def number_rows(
     order: Sequence[Column | str],
     name: str = "position",
     hot_rows: int | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``by`` group in ``order``.
 
     A window puts each group in one task.  Unless the caller knows groups are
     small (``hot_rows=0`` skips the check), rows are first counted per key;
     keys with more than ``hot_rows`` rows are numbered by ``_number_split``
-    across many tasks, all others by the window.
+    across many tasks, all others by the window.  ``bounded_by`` is a stored
+    table with at least as many rows as ``df``: when it is no larger than the
+    threshold, no key can be hot and the counting pass is skipped.
     """
     if not by:
         return _number_globally(df, order, name)
     w = Window.partitionBy(*_cols(by)).orderBy(*_cols(order))
     threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    if threshold <= 0:
+    if threshold <= 0 or (bounded_by is not None and bounded_by.count() <= threshold):
         return df.withColumn(name, F.row_number().over(w))
     keys = list(by)
     hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)

@@ -85,9 +85,10 @@ def purchase_history(
             rows = rows.where(F.col("seller_id") == int(str(seller).strip()))
         except ValueError:
             rows = rows.where(F.lit(False))
-    return number_rows(rows, ["user_id"], [F.col("time_purchased").desc(), F.col("line_id").asc()]).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    return number_rows(
+        rows, ["user_id"], [F.col("time_purchased").desc(), F.col("line_id").asc()],
+        bounded_by=m.table("order_lines"),
+    ).withColumn("position", F.col("position").cast("int"))
 
 
 def _as_ts(v: date | datetime) -> datetime:
@@ -248,5 +249,6 @@ def buyer_sellers(m: Marketplace) -> DataFrame:
     sellers = m.accounts.select(F.col("id").alias("seller_id"), "firstname", "lastname")
     named = pairs.join(sellers, "seller_id").withColumn("name", full_name())
     return number_rows(
-        named, ["user_id"], [F.col("firstname").asc(), F.col("lastname").asc(), F.col("seller_id").asc()]
+        named, ["user_id"], [F.col("firstname").asc(), F.col("lastname").asc(), F.col("seller_id").asc()],
+        bounded_by=m.table("order_lines"),
     ).select("user_id", "seller_id", "name", F.col("position").cast("int"))

@@ -78,7 +78,7 @@ def wishlist(m: Marketplace, ids: DataFrame | None = None) -> DataFrame:
     wishes = m.wishes if ids is None else m.wishes.join(ids.select("id"), "id", "left_semi")
     products = m.products.select(F.col("id").alias("pid"), "name", "price", "image_url")
     rows = wishes.join(products, "pid").select("id", "uid", "pid", "time_added", "name", "price", "image_url")
-    return number_rows(rows, ["uid"], [F.col("time_added").desc(), F.col("id").asc()]).withColumn(
+    return number_rows(rows, ["uid"], [F.col("time_added").desc(), F.col("id").asc()], bounded_by=m.wishes).withColumn(
         "position", F.col("position").cast("int")
     )
 

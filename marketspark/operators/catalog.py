@@ -287,7 +287,7 @@ def product_offers(m: Marketplace, order: str = "seller") -> DataFrame:
     )
     by_price = [F.col("seller_price").asc_nulls_last(), F.col("seller_id").asc()]
     ranking = by_price if order == "price" else [F.col("seller_id").asc()]
-    return number_rows(offers, ["product_id"], ranking).select(
+    return number_rows(offers, ["product_id"], ranking, bounded_by=m.inventory).select(
         "product_id",
         "seller_id",
         "quantity",

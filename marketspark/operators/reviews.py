@@ -25,7 +25,8 @@ def product_reviews_feed(m: Marketplace) -> DataFrame:
         "product_id", "review_id", "user_id", "rating", "comment", "date_reviewed", "firstname", "lastname"
     )
     return _int_position(
-        number_rows(rows, ["product_id"], [F.col("date_reviewed").desc(), F.col("review_id").asc()])
+        number_rows(rows, ["product_id"], [F.col("date_reviewed").desc(), F.col("review_id").asc()],
+                    bounded_by=m.product_reviews)
     )
 
 
@@ -82,6 +83,7 @@ def authored_reviews(m: Marketplace, kind: str | None = None) -> DataFrame:
         rows,
         ["user_id"],
         [F.col("date_reviewed").desc_nulls_first(), F.col("kind").asc(), F.col("review_id").asc()],
+        bounded_by=m.product_reviews.select("user_id").unionByName(m.seller_reviews.select("user_id")),
     )
     return _int_position(ranked).select(
         "user_id", "kind", "review_id", "rating", "comment", "date_reviewed", "product_id", "product_name",
@@ -140,7 +142,8 @@ def seller_review_feed(m: Marketplace) -> DataFrame:
         )
     )
     return _int_position(
-        number_rows(rows, ["seller_id"], [F.col("date_reviewed").desc_nulls_first(), F.col("id").asc()])
+        number_rows(rows, ["seller_id"], [F.col("date_reviewed").desc_nulls_first(), F.col("id").asc()],
+                    bounded_by=m.seller_reviews)
     )
 
 

@@ -35,7 +35,7 @@ def seller_inventory(m: Marketplace) -> DataFrame:
         "quantity",
         F.coalesce("available", F.lit(False)).alias("available"),
     )
-    return number_rows(rows, ["seller_id"], [F.col("product_id").asc()]).withColumn(
+    return number_rows(rows, ["seller_id"], [F.col("product_id").asc()], bounded_by=m.inventory).withColumn(
         "position", F.col("position").cast("int")
     )
 
@@ -70,7 +70,8 @@ def seller_order_queue(m: Marketplace, status: str = "all") -> DataFrame:
         rows = rows.where(F.col("status") != "fulfilled")
     elif status == "fulfilled":
         rows = rows.where(F.col("status") == "fulfilled")
-    ranked = number_rows(rows, ["seller_id"], [F.col("order_date").desc(), F.col("order_id").asc()])
+    ranked = number_rows(rows, ["seller_id"], [F.col("order_date").desc(), F.col("order_id").asc()],
+                         bounded_by=m.table("order_lines"))
     return ranked.select(
         "seller_id",
         "order_id",
