@@ -8,6 +8,12 @@ offers (listing_add, listing_update, restock) -> carts (cart_add,
 cart_update) -> wishes -> product reviews -> seller reviews -> fulfilments
 -> owner-scoped deletes.
 
+Families that read none of each other's tables run side by side, in waves:
+account, product, seller-review and fulfilment changes first; then offers,
+wishes and product reviews, which need the new accounts and products; then
+carts, which also need the new offers; deletes last.  The result is the
+same as running the families one after another in the order above.
+
 Each family's new table and rejects are written once to the run's scratch
 folder before the next family reads them, so the plan never grows with the
 batch, nothing is computed twice, and a lost executor recomputes at most one
@@ -23,32 +29,61 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.changes import accounts, carts, misc, offers, products, reviews
 from marketspark.operators.changes.common import requests
+from marketspark.plans.parallel import run_all
 from marketspark.plans.snapshot import write_snapshot
 from marketspark.schema import STATE_TABLES
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
-# (table changed, operator, ops it applies), in application order.
-FAMILIES = (
-    ("accounts", accounts.register_users, ("register",)),
-    ("accounts", accounts.update_profiles, ("profile_update",)),
-    ("accounts", accounts.apply_balance_changes, ("balance",)),
-    ("products", products.create_products, ("product_create",)),
-    ("products", products.edit_products, ("product_edit",)),
-    ("inventory", offers.add_listings, ("listing_add",)),
-    ("inventory", offers.update_listings, ("listing_update",)),
-    ("inventory", offers.restock, ("restock",)),
-    ("cart_items", carts.add_to_cart, ("cart_add",)),
-    ("cart_items", carts.update_cart, ("cart_update",)),
-    ("wishes", misc.add_wishes, ("wish_add",)),
-    ("product_reviews", reviews.upsert_product_reviews, ("review_product",)),
-    ("product_reviews", reviews.insert_product_reviews, ("review_product_new",)),
-    ("seller_reviews", reviews.upsert_seller_reviews, ("review_seller",)),
-    ("order_lines", misc.fulfill_lines, ("fulfill",)),
+# Chains of (table changed, operator, ops it applies); chains of one wave are
+# independent of each other, waves run in order.
+WAVES = (
+    (
+        (
+            ("accounts", accounts.register_users, ("register",)),
+            ("accounts", accounts.update_profiles, ("profile_update",)),
+            ("accounts", accounts.apply_balance_changes, ("balance",)),
+        ),
+        (
+            ("products", products.create_products, ("product_create",)),
+            ("products", products.edit_products, ("product_edit",)),
+        ),
+        (("seller_reviews", reviews.upsert_seller_reviews, ("review_seller",)),),
+        (("order_lines", misc.fulfill_lines, ("fulfill",)),),
+    ),
+    (
+        (
+            ("inventory", offers.add_listings, ("listing_add",)),
+            ("inventory", offers.update_listings, ("listing_update",)),
+            ("inventory", offers.restock, ("restock",)),
+        ),
+        (("wishes", misc.add_wishes, ("wish_add",)),),
+        (
+            ("product_reviews", reviews.upsert_product_reviews, ("review_product",)),
+            ("product_reviews", reviews.insert_product_reviews, ("review_product_new",)),
+        ),
+    ),
+    (
+        (
+            ("cart_items", carts.add_to_cart, ("cart_add",)),
+            ("cart_items", carts.update_cart, ("cart_update",)),
+        ),
+    ),
 )
 DELETE_OPS = tuple(misc.DELETE_TARGETS)
 
 
+def _run_chain(state: Marketplace, batch: DataFrame, chain, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
+    """Apply one chain of families; returns ({table: new table}, rejects)."""
+    changed: dict[str, DataFrame] = {}
+    rejects: list[DataFrame] = []
+    for table, operator, ops in chain:
+        new_table, rejected = operator(state.with_tables(**changed), batch.where(F.col("op").isin(*ops)))
+        changed[table] = scratch.keep(new_table, f"{ops[0]}-{table}")
+        rejects.append(scratch.keep(rejected, f"{ops[0]}-rejects"))
+    return changed, rejects
+
+
 def apply_change_batch(
     m: Marketplace, batch: DataFrame | None = None, scratch: Scratch | None = None
 ) -> tuple[Marketplace, DataFrame]:
@@ -60,13 +95,15 @@ def apply_change_batch(
     batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "requests")
     state = m.with_tables(change_requests=batch)
     rejects: list[DataFrame] = []
-    for table, operator, ops in FAMILIES:
-        mine = batch.where(F.col("op").isin(*ops))
-        new_table, rejected = operator(state, mine)
-        state = state.with_tables(**{table: scratch.keep(new_table, f"{ops[0]}-{table}")})
-        rejects.append(scratch.keep(rejected, f"{ops[0]}-rejects"))
+    for wave in WAVES:
+        start = state
+        results = run_all([lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in wave])
+        for changed, refused in results:
+            state = state.with_tables(**changed)
+            rejects.extend(refused)
     tables, deleted = misc.delete_by_key(state, requests(state, *DELETE_OPS))
-    state = state.with_tables(**{t: scratch.keep(df, t) for t, df in tables.items()})
+    kept = run_all([lambda t=t, df=df: (t, scratch.keep(df, t)) for t, df in tables.items()])
+    state = state.with_tables(**dict(kept))
     deleted = scratch.keep(deleted, "deleted")
     refused = reduce(DataFrame.unionByName, rejects)
     outcomes = (

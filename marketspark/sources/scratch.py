@@ -8,6 +8,8 @@ twice, and a lost executor costs one step, not the whole lineage.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.session import new_output_dir
@@ -19,11 +21,13 @@ class Scratch:
         self._owned = folder is None
         self.folder = folder or new_output_dir(spark, f"{job}-work")
         self._n = 0
+        self._lock = threading.Lock()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return it read back from storage."""
-        self._n += 1
-        path = f"{self.folder}/{self._n:04d}-{name}"
+        with self._lock:
+            self._n += 1
+            path = f"{self.folder}/{self._n:04d}-{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
