@@ -15,6 +15,7 @@ from marketspark.operators import (
     reviews_sql,
     sellers_sql,
 )
+from marketspark.plans import snapshot_sql
 from oracle import compare, duck
 
 CASES = [
@@ -72,6 +73,7 @@ CASES = [
     ("key_violations", jobs.key_violations, quality_sql.KEY_VIOLATIONS),
     ("dangling_references", jobs.dangling_references, quality_sql.DANGLING_REFERENCES),
     ("integrity_report", jobs.integrity_report, integrity_sql.INTEGRITY_REPORT),
+    ("rebuild_snapshot", jobs.rebuild_snapshot, snapshot_sql.REBUILD_SNAPSHOT),
 ]
 
 
