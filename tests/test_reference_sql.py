@@ -15,6 +15,7 @@ from marketspark.operators import (
     reviews_sql,
     sellers_sql,
 )
+from marketspark.operators.changes import changes_sql
 from marketspark.plans import snapshot_sql
 from oracle import compare, duck
 
@@ -74,6 +75,13 @@ CASES = [
     ("dangling_references", jobs.dangling_references, quality_sql.DANGLING_REFERENCES),
     ("integrity_report", jobs.integrity_report, integrity_sql.INTEGRITY_REPORT),
     ("rebuild_snapshot", jobs.rebuild_snapshot, snapshot_sql.REBUILD_SNAPSHOT),
+    ("backfill_offers", jobs.backfill_offers, changes_sql.BACKFILL_OFFERS),
+    ("apply_fulfilments", jobs.apply_fulfilments, changes_sql.APPLY_FULFILMENTS),
+    ("apply_cart_updates", jobs.apply_cart_updates, changes_sql.APPLY_CART_UPDATES),
+    ("apply_restocks", jobs.apply_restocks, changes_sql.APPLY_RESTOCKS),
+    ("apply_listing_updates", jobs.apply_listing_updates, changes_sql.APPLY_LISTING_UPDATES),
+    ("apply_wish_adds", jobs.apply_wish_adds, changes_sql.APPLY_WISH_ADDS),
+    ("apply_deletes", jobs.apply_deletes, changes_sql.APPLY_DELETES),
 ]
 
 
