@@ -15,7 +15,7 @@ from marketspark.operators import (
     reviews_sql,
     sellers_sql,
 )
-from marketspark.operators.changes import changes_sql
+from marketspark.operators.changes import changes_sql, more_changes_sql
 from marketspark.plans import snapshot_sql
 from oracle import compare, duck
 
@@ -82,6 +82,16 @@ CASES = [
     ("apply_listing_updates", jobs.apply_listing_updates, changes_sql.APPLY_LISTING_UPDATES),
     ("apply_wish_adds", jobs.apply_wish_adds, changes_sql.APPLY_WISH_ADDS),
     ("apply_deletes", jobs.apply_deletes, changes_sql.APPLY_DELETES),
+    ("apply_new_listings", jobs.apply_new_listings, more_changes_sql.APPLY_NEW_LISTINGS),
+    ("apply_cart_adds", jobs.apply_cart_adds, more_changes_sql.APPLY_CART_ADDS),
+    ("apply_registrations", jobs.apply_registrations, more_changes_sql.APPLY_REGISTRATIONS),
+    ("apply_profile_updates", jobs.apply_profile_updates, more_changes_sql.APPLY_PROFILE_UPDATES),
+    ("apply_product_review_inserts", jobs.apply_product_review_inserts, more_changes_sql.APPLY_PRODUCT_REVIEW_INSERTS),
+    ("apply_product_review_upserts", jobs.apply_product_review_upserts, more_changes_sql.APPLY_PRODUCT_REVIEW_UPSERTS),
+    ("apply_balance_changes", jobs.apply_balance_changes, more_changes_sql.APPLY_BALANCE_CHANGES),
+    ("units_sold_stream", jobs.units_sold_stream, more_changes_sql.UNITS_SOLD_STREAM),
+    ("rating_stats_stream", jobs.rating_stats_stream, more_changes_sql.RATING_STATS_STREAM),
+    ("seller_sales_stream", jobs.seller_sales_stream, more_changes_sql.SELLER_SALES_STREAM),
 ]
 
 
