@@ -15,7 +15,7 @@ from marketspark.operators import (
     reviews_sql,
     sellers_sql,
 )
-from marketspark.operators.changes import changes_sql, more_changes_sql
+from marketspark.operators.changes import catalog_changes_sql, changes_sql, more_changes_sql
 from marketspark.plans import snapshot_sql
 from oracle import compare, duck
 
@@ -92,6 +92,10 @@ CASES = [
     ("units_sold_stream", jobs.units_sold_stream, more_changes_sql.UNITS_SOLD_STREAM),
     ("rating_stats_stream", jobs.rating_stats_stream, more_changes_sql.RATING_STATS_STREAM),
     ("seller_sales_stream", jobs.seller_sales_stream, more_changes_sql.SELLER_SALES_STREAM),
+    ("apply_new_products", jobs.apply_new_products, catalog_changes_sql.APPLY_NEW_PRODUCTS),
+    ("apply_product_edits", jobs.apply_product_edits, catalog_changes_sql.APPLY_PRODUCT_EDITS),
+    ("apply_seller_reviews", jobs.apply_seller_reviews, catalog_changes_sql.APPLY_SELLER_REVIEWS),
+    ("csv_round_trip", jobs.csv_round_trip, catalog_changes_sql.CSV_ROUND_TRIP),
 ]
 
 
