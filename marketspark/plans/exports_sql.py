@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the catalog export's rows."""
+
+from marketspark.operators.catalog_sql import PRODUCT_CATALOG, PRODUCT_RATING_STATS
+
+CATALOG_EXPORT = f"""
+SELECT c.*, s.avg_rating, s.review_count
+FROM ({PRODUCT_CATALOG}) c JOIN ({PRODUCT_RATING_STATS}) s ON s.product_id = c.id
+"""

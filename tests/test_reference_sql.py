@@ -16,7 +16,8 @@ from marketspark.operators import (
     sellers_sql,
 )
 from marketspark.operators.changes import catalog_changes_sql, changes_sql, more_changes_sql
-from marketspark.plans import snapshot_sql
+from marketspark.operators import checkout_sql
+from marketspark.plans import exports_sql, snapshot_sql
 from oracle import compare, duck
 
 CASES = [
@@ -96,6 +97,9 @@ CASES = [
     ("apply_product_edits", jobs.apply_product_edits, catalog_changes_sql.APPLY_PRODUCT_EDITS),
     ("apply_seller_reviews", jobs.apply_seller_reviews, catalog_changes_sql.APPLY_SELLER_REVIEWS),
     ("csv_round_trip", jobs.csv_round_trip, catalog_changes_sql.CSV_ROUND_TRIP),
+    ("catalog_export", jobs.catalog_export, exports_sql.CATALOG_EXPORT),
+    ("allocate_stock", jobs.allocate_stock, checkout_sql.ALLOCATE_STOCK),
+    ("price_orders", jobs.price_orders, checkout_sql.PRICE_ORDERS),
 ]
 
 
