@@ -76,13 +76,22 @@ def product_rating_stats(m: Marketplace) -> DataFrame:
     )
 
 
-def product_catalog(m: Marketplace) -> DataFrame:
-    """Every product with its category name ('' when none), catalog price and units sold."""
+def product_catalog(m: Marketplace, ids: DataFrame | None = None, available: bool | None = None) -> DataFrame:
+    """Every product with its category name ('' when none), catalog price and units sold.
+
+    ``ids`` (a DataFrame with an ``id`` column) looks products up by id;
+    ``available`` keeps only products whose flag is exactly that value.
+    """
     cats = m.categories.select(F.col("id").alias("category_id"), F.col("name").alias("_cat"))
     price = effective_price(m).withColumnRenamed("product_id", "id")
     sold = units_sold(m).withColumnRenamed("product_id", "id")
+    products = m.products
+    if ids is not None:
+        products = products.join(ids.select("id"), "id", "left_semi")
+    if available is not None:
+        products = products.where(F.col("available") == F.lit(available))
     return (
-        m.products.drop("price")
+        products.drop("price")
         .join(cats, "category_id", "left")
         .join(price, "id", "left")
         .join(sold, "id", "left")

@@ -34,9 +34,10 @@ def _matches(q: str | None):
     )
 
 
-def seller_directory(m: Marketplace, q: str | None = None) -> DataFrame:
+def seller_directory(m: Marketplace, q: str | None = None, limit: int | None = None) -> DataFrame:
     """Accounts holding offers that match ``q`` in a name or the email, with
-    distinct products listed and the overall seller count on every row."""
+    distinct products listed and the overall seller count on every row;
+    ``limit`` keeps the first rows by id."""
     listed = m.inventory.groupBy(F.col("seller_id").alias("id")).agg(
         F.countDistinct("product_id").alias("items_listed")
     )
@@ -47,6 +48,8 @@ def seller_directory(m: Marketplace, q: str | None = None) -> DataFrame:
         .crossJoin(F.broadcast(total))  # one row
         .select("id", full_name().alias("name"), "email", "items_listed", "total_sellers")
     )
+    if limit is not None:
+        return top_k(rows, [], [F.col("id").asc()], limit).withColumn("position", F.col("position").cast("long"))
     return number_rows(rows, [], [F.col("id").asc()])
 
 

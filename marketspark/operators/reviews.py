@@ -147,17 +147,31 @@ def seller_review_feed(m: Marketplace) -> DataFrame:
     )
 
 
-def review_eligibility(m: Marketplace) -> DataFrame:
-    """Distinct (buyer, seller) pairs with an order line between them, never oneself."""
+def review_eligibility(m: Marketplace, pairs: DataFrame | None = None) -> DataFrame:
+    """Distinct (buyer, seller) pairs with an order line between them, never oneself.
+
+    With ``pairs`` (user_id, seller_id), every given pair is answered:
+    has_purchased tells whether the buyer ordered from the seller in any
+    status, can_review adds that a buyer never reviews themself.
+    """
     orders = m.order_headers.select(F.col("id").alias("order_id"), "user_id")
-    pairs = (
+    bought = (
         m.table("order_lines").select("order_id", "seller_id")
         .join(orders, "order_id")
-        .where(F.col("user_id") != F.col("seller_id"))
         .select("user_id", "seller_id")
         .distinct()
     )
-    return pairs.withColumn("has_purchased", F.lit(True)).withColumn("can_review", F.lit(True))
+    if pairs is None:
+        eligible = bought.where(F.col("user_id") != F.col("seller_id"))
+        return eligible.withColumn("has_purchased", F.lit(True)).withColumn("can_review", F.lit(True))
+    answered = pairs.select("user_id", "seller_id").join(
+        bought.withColumn("_bought", F.lit(True)), ["user_id", "seller_id"], "left"
+    )
+    has = F.coalesce(F.col("_bought"), F.lit(False))
+    return answered.select(
+        "user_id", "seller_id", has.alias("has_purchased"),
+        (has & F.coalesce(F.col("user_id") != F.col("seller_id"), F.lit(False))).alias("can_review"),
+    )
 
 
 def lowest_reviews(m: Marketplace) -> DataFrame:
