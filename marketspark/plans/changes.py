@@ -94,14 +94,19 @@ def apply_change_batch(
     scratch = scratch or Scratch(m.spark, "changes")
     batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "requests")
     state = m.with_tables(change_requests=batch)
-    rejects: list[DataFrame] = []
+    # At most one row per op: which families have work in this batch.
+    present = {r["op"] for r in batch.select("op").distinct().collect()}
+    rejects: list[DataFrame] = [batch.limit(0).select("seq", "op", F.lit(None).cast("string").alias("reason"))]
     for wave in WAVES:
         start = state
-        results = run_all([lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in wave])
+        chains = [tuple(f for f in chain if present & set(f[2])) for chain in wave]
+        results = run_all([lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in chains if chain])
         for changed, refused in results:
             state = state.with_tables(**changed)
             rejects.extend(refused)
     tables, deleted = misc.delete_by_key(state, requests(state, *DELETE_OPS))
+    touched = {misc.DELETE_TARGETS[op][0] for op in DELETE_OPS if op in present}
+    tables = {t: df for t, df in tables.items() if t in touched}
     kept = run_all([lambda t=t, df=df: (t, scratch.keep(df, t)) for t, df in tables.items()])
     state = state.with_tables(**dict(kept))
     deleted = scratch.keep(deleted, "deleted")
@@ -121,10 +126,16 @@ def apply_change_batch(
 
 def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | None = None,
                        folder: str | None = None) -> tuple[str, dict[str, DataFrame]]:
-    """Apply a batch and publish the next snapshot with its outcomes."""
+    """Apply a batch and publish the next snapshot with its outcomes.
+
+    Tables no request of the batch changed are referenced from the snapshot
+    they came from rather than copied.
+    """
     scratch = Scratch(spark, "changes")
     state, outcomes = apply_change_batch(m, batch, scratch)
-    tables = {t.name: state.table(t.name) for t in STATE_TABLES}
-    result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder)
+    names = [t.name for t in STATE_TABLES]
+    unchanged = {n: state.stored_path(n) for n in names if state.stored_path(n) is not None}
+    tables = {n: state.table(n) for n in names if n not in unchanged}
+    result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder, unchanged)
     scratch.remove()
     return result

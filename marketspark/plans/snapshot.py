@@ -22,12 +22,20 @@ REJECTS = "rejects"
 
 
 def write_snapshot(
-    spark: SparkSession, job: str, tables: dict[str, DataFrame], folder: str | None = None
+    spark: SparkSession, job: str, tables: dict[str, DataFrame], folder: str | None = None,
+    unchanged: dict[str, str] | None = None,
 ) -> tuple[str, dict[str, DataFrame]]:
-    """Write ``tables`` to a fresh folder, publish it, and return the tables read back."""
+    """Write ``tables`` to a fresh folder, publish it, and return the tables read back.
+
+    ``unchanged`` maps tables the job did not touch to their existing files;
+    the manifest points at those files instead of copying them.
+    """
     folder = folder or new_output_dir(spark, job)
     written = {name: write_table(df, folder, name) for name, df in tables.items()}
-    publish(spark, folder, list(tables))
+    unchanged = unchanged or {}
+    publish(spark, folder, list(tables), unchanged)
+    for name, path in unchanged.items():
+        written[name] = read_table(spark, folder, name, path)
     return folder, written
 
 

@@ -15,14 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark.schema import TABLES
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a snapshot with its declared column types."""
+def table_location(folder: str, name: str) -> str:
+    """Where a table of a plain snapshot folder lives."""
     path = os.path.join(folder, f"{name}.parquet")
     # A local folder may hold the table without the suffix; remote stores always use it.
     local = folder.removeprefix("file:")
     if "://" not in local and not os.path.exists(os.path.join(local, f"{name}.parquet")):
         if os.path.exists(os.path.join(local, name)):
             path = os.path.join(folder, name)
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
+    """Read one table of a snapshot with its declared column types."""
+    path = path or table_location(folder, name)
     declared = TABLES.get(name)
     reader = spark.read
     if declared is not None:
@@ -41,10 +47,14 @@ class Marketplace:
     spark: SparkSession
     folder: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Marketplace":
-        return cls(spark, folder)
+        """A snapshot folder; a published snapshot's manifest says where each table lives."""
+        from marketspark.sources.sinks import manifest_paths
+
+        return cls(spark, folder, {}, manifest_paths(spark, folder))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Marketplace":
@@ -55,10 +65,16 @@ class Marketplace:
             return self.overrides[name]
         if self.folder is None:
             raise KeyError(f"table {name} is not part of this marketplace")
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, self.paths.get(name))
+
+    def stored_path(self, name: str) -> str | None:
+        """The files of a table that no operator has replaced, else None."""
+        if name in self.overrides or self.folder is None:
+            return None
+        return self.paths.get(name) or table_location(self.folder, name)
 
     def with_tables(self, **tables: DataFrame) -> "Marketplace":
-        return Marketplace(self.spark, self.folder, {**self.overrides, **tables})
+        return Marketplace(self.spark, self.folder, {**self.overrides, **tables}, self.paths)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.plans.changes import write_change_batch
-from marketspark.schema import STATE_TABLES
 from marketspark.session import new_output_dir
 from marketspark.sources.sinks import MANIFEST
-from marketspark.sources.tables import Marketplace, read_table
+from marketspark.sources.tables import Marketplace
 from marketspark.streaming.running import _children, _exists, read_stream
 
 _BATCH = re.compile(r"batch_id=(\d+)$")
@@ -58,10 +57,7 @@ class ChangeStream:
     def current(self, before: int | None = None) -> Marketplace:
         """The latest published snapshot (before batch ``before``), else the source."""
         done = [(b, p) for b, p in published(self.spark, self.snapshots) if before is None or b < before]
-        if done:
-            return Marketplace.load(self.spark, done[-1][1])
-        base = Marketplace.load(self.spark, self.source)
-        return base.with_tables(**{t.name: read_table(self.spark, self.source, t.name) for t in STATE_TABLES})
+        return Marketplace.load(self.spark, done[-1][1] if done else self.source)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if any(b == batch_id for b, _ in published(self.spark, self.snapshots)):
