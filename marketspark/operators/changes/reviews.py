@@ -105,7 +105,10 @@ def upsert_seller_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tupl
     """
     reqs = requests(m, "review_seller") if reqs is None else reqs
     r = reqs.withColumnRenamed("actor_id", "user_id").withColumn("_comment", blank_to_null("comment"))
-    eligible = review_eligibility(m).select(*SELLER_PAIR, F.lit(True).alias("_eligible"))
+    asked = r.select(*SELLER_PAIR).where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
+    eligible = (
+        review_eligibility(m, asked).where("can_review").select(*SELLER_PAIR, F.lit(True).alias("_eligible"))
+    )
     existing = (
         m.seller_reviews.where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(*SELLER_PAIR)

@@ -155,12 +155,12 @@ def review_eligibility(m: Marketplace, pairs: DataFrame | None = None) -> DataFr
     status, can_review adds that a buyer never reviews themself.
     """
     orders = m.order_headers.select(F.col("id").alias("order_id"), "user_id")
-    bought = (
-        m.table("order_lines").select("order_id", "seller_id")
-        .join(orders, "order_id")
-        .select("user_id", "seller_id")
-        .distinct()
-    )
+    lines = m.table("order_lines").select("order_id", "seller_id")
+    if pairs is not None:
+        # Only the asked-about buyers' orders and sellers' lines can matter.
+        orders = orders.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+        lines = lines.join(pairs.select("seller_id").distinct(), "seller_id", "left_semi")
+    bought = lines.join(orders, "order_id").select("user_id", "seller_id").distinct()
     if pairs is None:
         eligible = bought.where(F.col("user_id") != F.col("seller_id"))
         return eligible.withColumn("has_purchased", F.lit(True)).withColumn("can_review", F.lit(True))
