@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MANIFEST = "_manifest"
 
@@ -55,25 +54,8 @@ def manifest_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     return {r["table_name"]: r["path"] for r in rows}
 
 
-def is_published(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.json(os.path.join(folder, MANIFEST)).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def write_json(df: DataFrame, folder: str) -> str:
     """JSON records, one per row, with NULL fields written as explicit nulls."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
     return folder
 
-
-def read_json(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(folder)
-
-
-def reject_rows(df: DataFrame, table: str, key: list[str], reason) -> DataFrame:
-    """A reject list row: table, key as text, reason."""
-    key_text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key])
-    return df.select(F.lit(table).alias("table_name"), key_text.alias("row_key"), reason.alias("reason"))
