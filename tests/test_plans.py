@@ -18,7 +18,7 @@ READ_JOBS = [
     "seller_review_summary", "seller_review_feed", "review_eligibility", "existing_reviews", "cart_lines",
     "cart_totals", "candidate_sellers", "wishlist", "cart_stock_shortfall", "checkout_precheck", "allocate_stock",
     "price_orders", "row_rule_violations", "key_violations", "dangling_references", "integrity_report",
-    "approx_distinct_buyers", "approx_line_value_quantiles",
+    "approx_distinct_buyers", "approx_line_value_quantiles", "low_stock_offers",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"]
