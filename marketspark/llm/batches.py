@@ -14,13 +14,17 @@ SLICE_BYTES = 48 << 20
 
 
 def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch in halves until each is small or a single row."""
-    if batch.num_rows > 1 and batch.nbytes > most:
-        half = batch.num_rows // 2
-        yield from slices(batch.slice(0, half), most)
-        yield from slices(batch.slice(half), most)
-    elif batch.num_rows:
-        yield batch
+    """Cut a batch until each part is small or a single row; empty batches give nothing."""
+    cuts = [(0, batch.num_rows)]
+    while cuts:
+        start, end = cuts.pop()
+        part = batch.slice(start, end - start)
+        if end - start > 1 and part.nbytes > most:
+            half = (start + end) // 2
+            cuts += [(half, end), (start, half)]
+        elif end > start:
+            # Some Arrow text functions misread arrays that begin within a buffer, so parts are copies.
+            yield part if end - start == batch.num_rows else batch.take(pa.array(range(start, end)))
 
 
 def with_columns(
