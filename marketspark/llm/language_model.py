@@ -180,8 +180,8 @@ def learn_contexts(words: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.n
         if room > MOST_SYMBOLS:
             break
         least = found
-    kept = counts.where(level >= least).toPandas()
-    return kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64)
+    kept = counts.where(level >= least).toArrow()
+    return kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
 
 
 def _adapt(scores: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 Two sets of Jaccard similarity of at least 3/4 share a shingle among the first quarter of either,
 in any order common to all documents. Rare shingles come first, so few sets meet:
 
-1. Sets that meet in a shingle are compared with the smallest one there. What is linked with it
-   needs no further comparison.
+1. The smallest set at a shingle leads it. Each set is compared with the leader that it meets most
+   often; sets linked in this way need no further comparison with each other.
 2. Sets that meet but are not connected yet are dealt to tiles of neighbouring sizes. In a tile,
    bitmaps of hashed shingles bound each pair's overlap from above.
 3. Pairs within the bound are decided by intersecting their sorted shingle arrays.
@@ -34,6 +34,8 @@ LEAST = 75
 COMMON = 1000
 #: Bits in the signature of a set.
 BITS = 1024
+#: Bits of the filter that picks documents for exact comparison.
+FILTER_BITS = 1 << 23
 #: Sets on each side of a tile.
 TILE = 1000
 
@@ -162,29 +164,36 @@ def _within_bound(n: np.ndarray, bits: np.ndarray, m: np.ndarray, others: np.nda
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b): pairs of unconnected sets of a tile that their signatures leave possible."""
 
-    def compare(tile: pa.RecordBatch) -> pa.RecordBatch:
-        side, set_id, root, n = (tile.column(c).to_numpy() for c in ("side", "set_id", "root", "n"))
-        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), np.uint64).reshape(len(n), -1)
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        found = []
-        for i in left:
-            others = right[(root[right] != root[i]) & (n[right] * LEAST <= n[i] * 100)]
-            others = others[(n[others] > n[i]) | ((n[others] == n[i]) & (set_id[others] > set_id[i]))]
-            others = others[_within_bound(n[i], bits[i], n[others], bits[others])]
-            found.append((np.full(len(others), set_id[i]), set_id[others]))
-        pairs = [np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], ["a", "b"])
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        tile, side, set_id, root, n = (rows.column(c).to_numpy() for c in ("tile", "side", "set_id", "root", "n"))
+        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(n), BITS // 64)
+        found = [np.zeros((0, 2), np.int64)]
+        row, step = np.arange(len(n)), 1
+        while len(row):  # each row with the next one of its tile, then the one after, and so on
+            row = row[row + step < len(n)]
+            row = row[tile[row] == tile[row + step]]
+            other = row + step
+            less = (n[row] < n[other]) | ((n[row] == n[other]) & (set_id[row] < set_id[other]))
+            small, large = np.where(less, row, other), np.where(less, other, row)
+            open_ = (side[small] != 1) & (side[large] != 0) & (root[small] != root[large])
+            open_ &= n[large] * LEAST <= n[small] * 100
+            small, large = small[open_], large[open_]
+            near = _within_bound(n[small], bits[small], n[large], bits[large])
+            found.append(np.stack([set_id[small[near]], set_id[large[near]]], axis=1))
+            step += 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         tile = batch.column("tile").to_numpy()
-        starts = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]]) if len(tile) else []
-        for start, end in zip(starts, [*starts[1:], len(tile)]):
-            part = batch.slice(start, end - start)
-            if held and held[0].column("tile")[0] != part.column("tile")[0]:
-                yield compare(pa.concat_batches(held))
-                held = []
-            held.append(part)
+        last = int(np.searchsorted(tile, tile[-1]))  # the last tile may go on in the next batch
+        if last or (held and held[-1].column("tile")[0].as_py() != tile[0]):
+            yield compare(pa.concat_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
     if held:
         yield compare(pa.concat_batches(held))
 
@@ -195,9 +204,8 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> Da
     sets = sets.union(met.select("shingle", "member", "member_n")).distinct()
     rooted = sets.join(labels, sets["set_id"] == labels["node"], "left").drop("node")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    # Two sets alone have been compared already, and connected ones need no comparison.
     open_ = rooted.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("r"), F.max("root").alias("s"))
-    open_ = open_.where("size > 2 AND r <> s").select("shingle", F.ceil(F.col("size") / TILE).alias("blocks"))
+    open_ = open_.where("r <> s").select("shingle", F.ceil(F.col("size") / TILE).alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / LEAST) * (1 + 1e-9)))
     dealt = rooted.join(open_, "shingle").withColumns({"block": block, "band": band})
@@ -253,19 +261,28 @@ def _links(pairs: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFram
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles): the sorted arrays of the documents named in `wanted` (doc_id)."""
+    """(set_id, shingles): the sorted arrays of the documents named in `wanted` (doc_id), and a few more.
+
+    A bitmap of hashed ids, of one megabyte at most, picks the documents without a join of their texts.
+    """
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1  # these functions count from one
+    bits = wanted.groupBy(F.bitmap_bucket_number(hashed)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(hashed)))
+    shared = docs.sparkSession.sparkContext.broadcast({bucket: bytes(b) for bucket, b in bits.collect()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = np.zeros(FILTER_BITS, bool)
+        for bucket, held in shared.value.items():
+            block = np.unpackbits(np.frombuffer(held, np.uint8), bitorder="little")
+            chosen[(bucket - 1) * len(block) : bucket * len(block)] = block
         for batch in batches:
-            for part in slices(batch):
-                sets = _distinct(_sorted_sets(part.column(0), width))
+            for part in slices(batch.filter(pa.array(chosen[batch.column(0).to_numpy() - 1]))):
+                sets = _distinct(_sorted_sets(part.column(1), width))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(sets), pa.int64()), pa.array([s.tobytes() for s in sets.values()], pa.binary())],
                     ["set_id", "shingles"],
                 )
 
-    chosen = docs.join(wanted, "doc_id", "left_semi").select("text")
-    return chosen.mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return docs.select(hashed.alias("hashed"), "text").mapInArrow(run, "set_id long, shingles binary")
 
 
 def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -288,8 +305,8 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     signatures = first.select("set_id", "n", "bits")
     often = max(4, first.count() // COMMON)
     common = survey.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= often)
-    common = common.toPandas()
-    values, counts = common["shingle"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    common = common.toArrow()
+    values, counts = common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(values)
 
     keys = _first_shingles(present, (values[order], counts[order]), width)
@@ -301,7 +318,9 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     in_pairs = met.select(F.col("leader").alias("set_id")).union(met.select("member")).distinct()
     sets = scratch.keep(_shingle_sets(present, first.join(in_pairs, "set_id", "left_semi").select("doc_id"), width), "shingles")
 
-    pairs = met.select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
+    meetings = met.groupBy("member", "leader").agg(F.count("*").alias("n"))
+    led = meetings.groupBy("member").agg(F.max(F.struct("n", "leader")).alias("most"))
+    pairs = led.select(F.col("most.leader").alias("a"), F.col("member").alias("b"))
     links = scratch.keep(_links(pairs, sets, signatures), "links")
     labels = connected_components(links, scratch)
     more = scratch.keep(_links(_unconnected(met, labels, signatures.select("set_id", "bits")), sets, signatures), "links")
