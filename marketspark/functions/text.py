@@ -41,9 +41,12 @@ def parse_int(c: Column | str) -> Column:
 
 def parse_money(c: Column | str) -> Column:
     """Trimmed text read as a decimal number (exponents allowed), rounded half
-    away from zero to cents; NULL when unparsable or too large."""
-    exact = strip(c).try_cast("decimal(38,10)")
-    return F.round(exact, 2).try_cast(MONEY)
+    away from zero to cents; NULL when unparsable or too large.
+
+    An amount below zero stays below zero: it is at most -0.01."""
+    text = strip(c)
+    cents = text.try_cast("decimal(38,2)").try_cast(MONEY)
+    return F.when((cents == 0) & (text.try_cast("double") < 0), F.lit("-0.01").cast(MONEY)).otherwise(cents)
 
 
 def full_name(first: Column | str = "firstname", last: Column | str = "lastname") -> Column:
@@ -57,8 +60,17 @@ def short_name(first: Column | str = "firstname", last: Column | str = "lastname
     return F.when(last == "", first).otherwise(F.concat(first, F.lit(" "), F.substring(last, 1, 1), F.lit(".")))
 
 
+def contains(c: Column | str, q: str) -> Column:
+    """Whether q occurs in the text, whatever the case of either; false for NULL.
+
+    Both sides go to lower and then upper case, as letters such as the dotless i
+    have no lower case of their own to meet in."""
+    folded, pattern = (F.upper(F.lower(x)) for x in (col_of(c), F.lit(contains_pattern(q))))
+    return F.coalesce(F.like(folded, pattern), F.lit(False))
+
+
 def contains_pattern(q: str) -> str:
-    """An ILIKE pattern for 'q occurs anywhere'; % and _ in q stay wildcards,
+    """A LIKE pattern for 'q occurs anywhere'; % and _ in q stay wildcards,
     a backslash is matched literally."""
     return "%" + q.replace("\\", "\\\\") + "%"
 

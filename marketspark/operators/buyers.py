@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.money import line_value, wide
 from marketspark.functions.ranking import number_rows, top_k
-from marketspark.functions.text import contains_pattern, full_name
+from marketspark.functions.text import contains, full_name
 from marketspark.sources.tables import Marketplace
 
 UNKNOWN_SELLER = "Unknown Seller"
@@ -75,7 +75,7 @@ def purchase_history(
     if status and status != "all":
         rows = rows.where(F.col("status") == status)
     if search:
-        rows = rows.where(F.col("product_name").ilike(contains_pattern(search)))
+        rows = rows.where(contains("product_name", search))
     if date_from is not None:
         rows = rows.where(F.col("time_purchased") >= F.lit(_as_ts(date_from)))
     if date_to is not None:

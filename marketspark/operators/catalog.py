@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.ranking import number_rows, top_k
-from marketspark.functions.text import contains_pattern
+from marketspark.functions.text import contains
 from marketspark.schema import MONEY
 from marketspark.sources.tables import Marketplace
 
@@ -130,10 +130,9 @@ def search_products(
         rows = rows.where(F.col("available"))
     text = (q or "").strip()
     if text:
-        pattern = contains_pattern(text)
         rows = rows.where(
-            F.coalesce(F.col("name").ilike(pattern), F.lit(False))
-            | F.coalesce(F.col("description").ilike(pattern), F.lit(False))
+            contains("name", text)
+            | contains("description", text)
         )
     if category:
         rows = rows.where(F.col("category") == category)

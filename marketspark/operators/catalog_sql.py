@@ -1,13 +1,6 @@
 """Reference SQL (DuckDB dialect) for the catalog operators, over views named
 after the tables.  Tests run it next to the Spark plans and compare rows."""
 
-EFFECTIVE_PRICE = """
-SELECT p.id AS product_id,
-       COALESCE((SELECT MIN(i.seller_price) FROM inventory i
-                 WHERE i.product_id = p.id AND i.quantity > 0), p.price)::DECIMAL(12,2) AS price
-FROM products p
-"""
-
 UNITS_SOLD = """
 SELECT p.id AS product_id,
        COALESCE((SELECT SUM(l.quantity) FROM (SELECT DISTINCT * FROM order_lines) l
@@ -22,67 +15,11 @@ SELECT p.id AS product_id,
 FROM products p
 """
 
-PRODUCT_CATALOG = f"""
-SELECT p.id, p.name, ep.price, p.available, COALESCE(c.name, '') AS category, p.description,
-       p.image_url, p.creator_id, us.total_sold
-FROM products p
-LEFT JOIN categories c ON c.id = p.category_id
-JOIN ({EFFECTIVE_PRICE}) ep ON ep.product_id = p.id
-JOIN ({UNITS_SOLD}) us ON us.product_id = p.id
-"""
-
-SEARCH_PRODUCTS = f"""
-SELECT * FROM ({PRODUCT_CATALOG}) c
-WHERE c.available
-  AND (c.name ILIKE '%lamp%' OR COALESCE(c.description ILIKE '%lamp%', false))
-  AND c.price BETWEEN 20.00 AND 200.00
-"""
-
-_BROWSE_MATCHES = f"""
-SELECT c.*, s.avg_rating, s.review_count
-FROM ({PRODUCT_CATALOG}) c JOIN ({PRODUCT_RATING_STATS}) s ON s.product_id = c.id
-WHERE c.available
-  AND (c.name ILIKE '%lamp%' OR COALESCE(c.description ILIKE '%lamp%', false))
-  AND c.price BETWEEN 10.00 AND 300.00
-  AND ((s.avg_rating >= 4 AND s.avg_rating < 5) OR s.avg_rating = 5 OR s.review_count = 0)
-"""
-
-BROWSE_CATALOG = f"""
-SELECT id, name, price, available, category, description, image_url, creator_id, total_sold, avg_rating,
-       position::INTEGER AS position
-FROM (SELECT *, row_number() OVER (ORDER BY total_sold DESC, id) AS position FROM ({_BROWSE_MATCHES}))
-WHERE position <= 50
-"""
-
-BROWSE_MATCH_COUNT = f"""
-SELECT COUNT(*)::BIGINT AS total, GREATEST(1, CEIL(COUNT(*) / 50.0))::INTEGER AS total_pages
-FROM ({_BROWSE_MATCHES})
-"""
-
-TOP_PRICED_PRODUCTS = f"""
-SELECT id, name, price, available, position::INTEGER AS position FROM (
-  SELECT p.id, p.name, ep.price, p.available,
-         row_number() OVER (ORDER BY ep.price DESC, p.id) AS position
-  FROM products p JOIN ({EFFECTIVE_PRICE}) ep ON ep.product_id = p.id)
-WHERE position <= 10
-"""
-
-PRICE_CEILING = """
-SELECT GREATEST(COALESCE((SELECT MAX(price) FROM products), 0),
-                COALESCE((SELECT MAX(seller_price) FROM inventory), 0))::DECIMAL(12,2) AS max_price
-"""
-
 CATEGORY_NAMES = """
 SELECT name, (row_number() OVER (ORDER BY name, id))::INTEGER AS position
 FROM categories WHERE name IS NOT NULL AND name <> ''
 """
 
-FEATURED_PRODUCTS = f"""
-SELECT p.id, p.name, ep.price AS display_price
-FROM products p JOIN ({EFFECTIVE_PRICE}) ep ON ep.product_id = p.id
-WHERE p.available ORDER BY p.id LIMIT 5
-"""
-
 PRODUCT_OFFERS = """
 SELECT i.product_id, i.seller_id, i.quantity, i.seller_price,
        COALESCE(i.seller_price, p.price)::DECIMAL(12,2) AS display_price, a.firstname, a.lastname,
@@ -93,12 +30,3 @@ FROM inventory i JOIN accounts a ON a.id = i.seller_id LEFT JOIN products p ON p
 DEFAULT_SELLER = """
 SELECT product_id, MIN(seller_id) AS seller_id FROM inventory WHERE quantity > 0 GROUP BY product_id
 """
-
-ENTRY_RATED_SEARCH = f"""
-SELECT id, name, price, total_sold, avg_rating, position::INTEGER AS position FROM (
-  SELECT c.id, c.name, c.price, c.total_sold, s.avg_rating,
-         row_number() OVER (ORDER BY c.total_sold DESC, c.id) AS position
-  FROM ({PRODUCT_CATALOG}) c JOIN ({PRODUCT_RATING_STATS}) s ON s.product_id = c.id
-  WHERE c.available AND (c.name ILIKE '%widget%' OR COALESCE(c.description ILIKE '%widget%', false))
-    AND s.review_count > 0 AND s.avg_rating >= 3)
-"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.ranking import number_rows, top_k
-from marketspark.functions.text import contains_pattern, full_name
+from marketspark.functions.text import contains, full_name
 from marketspark.schema import MONEY
 from marketspark.sources.tables import Marketplace
 from marketspark.operators.sellers import creator_stats
@@ -26,11 +26,10 @@ def user_listing_counts(m: Marketplace) -> DataFrame:
 def _matches(q: str | None):
     if not q:
         return F.lit(True)
-    p = contains_pattern(q)
     return (
-        F.coalesce(F.col("firstname").ilike(p), F.lit(False))
-        | F.coalesce(F.col("lastname").ilike(p), F.lit(False))
-        | F.coalesce(F.col("email").ilike(p), F.lit(False))
+        contains("firstname", q)
+        | contains("lastname", q)
+        | contains("email", q)
     )
 
 

@@ -77,7 +77,9 @@ def dangling_rows(m: Marketplace, child: str, column: str, parent: str) -> DataF
     """Distinct child rows whose non-NULL ``column`` names no parent id."""
     parents = m.table(parent).select(F.col("id").alias(column))
     # Anti join first: only the few dangling rows reach the distinct.
-    return m.table(child).where(F.col(column).isNotNull()).join(parents, column, "left_anti").distinct()
+    rows = m.table(child)
+    missing = rows.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    return missing.select(*rows.columns).distinct()
 
 
 def dangling_references(m: Marketplace) -> DataFrame:
@@ -109,7 +111,7 @@ def integrity_report(m: Marketplace, tables: tuple[Table, ...] = STATE_TABLES) -
         size = copies.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
         refs = [dangling_rows(m, c, col, p) for c, col, p in REFERENCES if c == t.name]
         if refs:
-            dangling = reduce(DataFrame.union, refs).distinct().agg(F.count(F.lit(1)).alias("dangling_rows"))
+            dangling = reduce(DataFrame.unionByName, refs).distinct().agg(F.count(F.lit(1)).alias("dangling_rows"))
         else:
             dangling = m.spark.range(1).select(F.lit(0).cast("long").alias("dangling_rows"))
         # Two one-row aggregates.
@@ -128,8 +130,8 @@ def integrity_report(m: Marketplace, tables: tuple[Table, ...] = STATE_TABLES) -
         .join(keys, "table_name", "left")
         .select(
             "table_name",
-            F.col("rows").cast("long"),
-            F.col("repeated_rows").cast("long"),
+            F.coalesce("rows", zero).cast("long").alias("rows"),
+            F.coalesce("repeated_rows", zero).cast("long").alias("repeated_rows"),
             F.coalesce("rule_violations", zero).cast("long").alias("rule_violations"),
             F.coalesce("key_conflicts", zero).cast("long").alias("key_conflicts"),
             F.col("dangling_rows").cast("long"),

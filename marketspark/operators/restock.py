@@ -12,13 +12,14 @@ from marketspark.sources.tables import Marketplace
 
 def low_stock_offers(m: Marketplace, as_of: datetime, days: int = 30) -> DataFrame:
     """Offers holding less stock than the units they sold since midnight of
-    ``as_of - days`` (distinct lines of existing orders, any status).
+    ``as_of - days`` and before ``as_of`` (distinct lines of existing orders, any status).
 
     days_of_cover is stock divided by the average units sold per day over
     those ``days``.
     """
     start = datetime.combine((as_of - timedelta(days=days)).date(), datetime.min.time())
-    orders = m.order_headers.where(F.col("order_date") >= F.lit(start)).select(F.col("id").alias("order_id"))
+    orders = m.order_headers.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(as_of)))
+    orders = orders.select(F.col("id").alias("order_id"))
     sold = (
         m.lines.select("order_id", "seller_id", "product_id", "quantity")
         .join(orders, "order_id")

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from marketspark.functions.ranking import number_rows
 from marketspark.operators.catalog import effective_price, product_rating_stats, units_sold
 from marketspark.sources.tables import Marketplace
-from marketspark.functions.text import contains_pattern
+from marketspark.functions.text import contains
 
 
 def rated_search(m: Marketplace, word: str = "widget", min_rating: float = 3.0) -> DataFrame:
     """Available products whose name or description contains ``word`` (any
     case), with a mean rating of at least ``min_rating``, best sellers first,
     each at its catalog price."""
-    pattern = contains_pattern(word)
     hits = m.products.where(
         F.col("available")
         & (
-            F.coalesce(F.col("name").ilike(pattern), F.lit(False))
-            | F.coalesce(F.col("description").ilike(pattern), F.lit(False))
+            contains("name", word)
+            | contains("description", word)
         )
     ).select("id", "name")
     rated = product_rating_stats(m).where(F.col("avg_rating") >= min_rating)

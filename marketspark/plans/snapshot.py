@@ -101,7 +101,7 @@ def rebuild_snapshot(spark: SparkSession, source: str | None, folder: str | None
         summary.append(
             judged.agg(
                 F.lit(t.name).alias("table_name"),
-                F.sum("_copies").cast("long").alias("rows_in"),
+                F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_in"),
                 F.count_if(F.col("reason").isNull()).cast("long").alias("rows_written"),
                 F.count_if(F.col("reason").isNotNull()).cast("long").alias("rows_rejected"),
             )

@@ -56,6 +56,7 @@ def manifest_paths(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def write_json(df: DataFrame, folder: str) -> str:
     """JSON records, one per row, with NULL fields written as explicit nulls."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
     return folder
 
