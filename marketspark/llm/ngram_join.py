@@ -32,8 +32,12 @@ LEAST = 75
 #: A shingle counts as common when it is in one of so many documents. There are at most this many
 #: times the mean set size of them, so the list is safe to send to all executors.
 COMMON = 1000
-#: Bits in the signature of a set.
+#: Bits in the signature that a set brings to its tiles.
 BITS = 1024
+#: Pairs are looked at again by signatures with room for their sets, of this many bits at most.
+MOST_BITS = 1 << 16
+#: Steps of size, each by the least similarity, that one band of tiles spans.
+BAND = 6
 #: Bits of the filter that picks documents for exact comparison.
 FILTER_BITS = 1 << 23
 #: Sets on each side of a tile.
@@ -49,18 +53,23 @@ def _set_id(values: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())).view(np.int64))
 
 
-def _bitmap(values: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, bool)
-    bits[(values & np.uint64(BITS - 1)).astype(np.int64)] = True
+def _bitmap(values: np.ndarray, size: int = BITS) -> bytes:
+    bits = np.zeros(size, bool)
+    bits[(values & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def _fine_bitmap(values: np.ndarray) -> bytes:
+    """A bitmap of two to four bits for each shingle."""
+    return _bitmap(values, min(MOST_BITS, max(64, 1 << (2 * len(values)).bit_length())))
+
+
 def _distinct(sets: list[np.ndarray]) -> dict[int, np.ndarray]:
     return {_set_id(s): s for s in sets if len(s)}
 
 
 def _survey(docs: DataFrame, width: int) -> DataFrame:
-    """Rows (doc_id, n, set_id, bits) of documents, and rows (shingle, n) of locally common shingles."""
+    """Rows (doc_id, n, set_id, bits, fine) of documents, and rows (shingle, n) of locally common shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +89,13 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
                         pa.array([len(s) for s in sets] + counts.tolist(), pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets] + nothing, pa.int64()),
                         pa.array([_bitmap(s) if len(s) else None for s in sets] + nothing, pa.binary()),
+                        pa.array([_fine_bitmap(s) if len(s) else None for s in sets] + nothing, pa.binary()),
                         pa.array([None] * len(sets) + common.view(np.int64).tolist(), pa.int64()),
                     ],
-                    ["doc_id", "n", "set_id", "bits", "shingle"],
+                    ["doc_id", "n", "set_id", "bits", "fine", "shingle"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n long, set_id long, bits binary, shingle long")
+    return docs.mapInArrow(run, "doc_id long, n long, set_id long, bits binary, fine binary, shingle long")
 
 
 def _first_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], width: int) -> DataFrame:
@@ -207,11 +217,11 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> Da
     open_ = rooted.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("r"), F.max("root").alias("s"))
     open_ = open_.where("r <> s").select("shingle", F.ceil(F.col("size") / TILE).alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), "blocks")
-    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / LEAST) * (1 + 1e-9)))
-    dealt = rooted.join(open_, "shingle").withColumns({"block": block, "band": band})
-    # Similar sets lie in the same band of sizes or the next: a set goes to its own band's tiles as
-    # the smaller or the larger one (side 0, 1 or, where both blocks are its own, 2), and to those of
-    # the band below as the larger one.
+    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / LEAST) * (1 + 1e-9)))
+    dealt = rooted.join(open_, "shingle").withColumns({"block": block, "step": step, "band": F.floor(step / BAND)})
+    # Similar sets lie in the same step of sizes or the next: a set goes to its own band's tiles as
+    # the smaller or the larger one (side 0, 1 or, where both blocks are its own, 2), and from the
+    # lowest step of a band also to those of the band below, as the larger one.
     each = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     places = F.flatten(
         F.array(
@@ -220,7 +230,7 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> Da
                 F.when(j == F.col("block"), 2).otherwise(0).alias("side"))),
             F.transform(F.filter(each, lambda i: i != F.col("block")), lambda i: F.struct(
                 F.col("band").alias("band"), i.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"))),
-            F.transform(each, lambda i: F.struct(
+            F.transform(F.filter(each, lambda i: F.col("step") % BAND == 0), lambda i: F.struct(
                 (F.col("band") - 1).alias("band"), i.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"))),
         )
     )
@@ -234,16 +244,35 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> Da
     return tiles.mapInArrow(_compare_tiles, "a long, b long").distinct()
 
 
-def _links(pairs: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(a, b): the pairs that are similar, by signature first and then by exact intersection."""
+def _folded(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps of `size` bytes or a multiple, brought to `size` bytes: a hash keeps its low bits."""
+    whole = np.zeros((len(bitmaps), size), np.uint8)
+    for row, bitmap in zip(whole, bitmaps):
+        np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, size), axis=0, out=row)
+    return whole.view(np.uint64)
+
+
+def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """(a, b): the pairs whose fine signatures allow them to be similar."""
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m = batch.column(2).to_numpy(), batch.column(4).to_numpy()
-            bits, others = (
-                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(n), BITS // 64) for i in (3, 5)
-            )
-            yield batch.filter(pa.array(_within_bound(n, bits, m, others))).select([0, 1])
+            bits, others = batch.column(3).to_pylist(), batch.column(5).to_pylist()
+            size = np.fromiter((min(len(x), len(y)) for x, y in zip(bits, others)), np.int64, len(n))
+            near = np.zeros(len(n), bool)
+            for width in np.unique(size):
+                at = np.flatnonzero(size == width)
+                x, y = (_folded([side[i] for i in at], int(width)) for side in (bits, others))
+                near[at] = _within_bound(n[at], x, m[at], y)
+            yield batch.filter(pa.array(near)).select([0, 1])
+
+    signed = pairs.join(signatures.toDF("a", "n", "bits"), "a").join(signatures.toDF("b", "m", "others"), "b")
+    return signed.select("a", "b", "n", "bits", "m", "others").mapInArrow(run, "a long, b long")
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): the pairs that are similar, by intersecting their shingles."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,12 +283,17 @@ def _links(pairs: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFram
                 kept.append(100 * shared >= LEAST * (len(x) + len(y) - shared))
             yield batch.filter(pa.array(kept, pa.bool_())).select([0, 1])
 
-    signed = pairs.join(signatures.toDF("a", "n", "bits"), "a").join(signatures.toDF("b", "m", "others"), "b")
-    signed = signed.select("a", "b", "n", "bits", "m", "others").mapInArrow(possible, "a long, b long")
-    whole = signed.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    whole = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return whole.mapInArrow(similar, "a long, b long")
 
 
+def _between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(a, b, roots): the pairs that `labels` does not connect yet, with the two groups they would join."""
+    rooted = pairs.join(labels.toDF("a", "r"), "a", "left").join(labels.toDF("b", "s"), "b", "left")
+    r, s = F.coalesce("r", "a"), F.coalesce("s", "b")
+    return rooted.where(r != s).select("a", "b", F.struct(F.least(r, s), F.greatest(r, s)).alias("roots"))
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles): the sorted arrays of the documents named in `wanted` (doc_id), and a few more.
 
@@ -298,11 +332,11 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     present = docs.where("doc_id IS NOT NULL")
     survey = scratch.keep(_survey(present, width), "survey")
     members = survey.where("doc_id IS NOT NULL")
-    first = members.where("n > 0").groupBy("set_id")
-    first = scratch.keep(
-        first.agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "sets"
+    first = members.where("n > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "bits", "fine")]
     )
-    signatures = first.select("set_id", "n", "bits")
+    first = scratch.keep(first, "sets")
+    signatures = first.select("set_id", "n", "fine")
     often = max(4, first.count() // COMMON)
     common = survey.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= often)
     common = common.toArrow()
@@ -315,16 +349,27 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     met = scratch.keep(
         sorted_.mapInArrow(_meet, "shingle long, leader long, leader_n long, member long, member_n long"), "met"
     )
-    in_pairs = met.select(F.col("leader").alias("set_id")).union(met.select("member")).distinct()
-    sets = scratch.keep(_shingle_sets(present, first.join(in_pairs, "set_id", "left_semi").select("doc_id"), width), "shingles")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        return _shingle_sets(present, first.join(named, "set_id", "left_semi").select("doc_id"), width)
 
     meetings = met.groupBy("member", "leader").agg(F.count("*").alias("n"))
     led = meetings.groupBy("member").agg(F.max(F.struct("n", "leader")).alias("most"))
     pairs = led.select(F.col("most.leader").alias("a"), F.col("member").alias("b"))
-    links = scratch.keep(_links(pairs, sets, signatures), "links")
+    pairs = scratch.keep(_possible(pairs, signatures), "led")
+    links = scratch.keep(_links(pairs, scratch.keep(sets_of(pairs), "shingles")), "links")
+    labels = connected_components(links, scratch)
+
+    # One pair for each two groups comes first, as it often makes the others needless.
+    pairs = _unconnected(met, labels, first.select("set_id", "bits"))
+    pairs = scratch.keep(_possible(pairs, signatures), "unconnected")
+    sets = scratch.keep(sets_of(pairs), "shingles")
+    one = _between_groups(pairs, labels).groupBy("roots").agg(F.min(F.struct("a", "b")).alias("p")).select("p.a", "p.b")
+    links = scratch.keep(links.union(_links(one, sets)), "links")
     labels = connected_components(links, scratch)
-    more = scratch.keep(_links(_unconnected(met, labels, signatures.select("set_id", "bits")), sets, signatures), "links")
-    labels = connected_components(links.union(more), scratch)
+    rest = _between_groups(pairs, labels).select("a", "b")
+    labels = connected_components(links.union(_links(rest, sets)), scratch)
 
     rooted = first.select("set_id", "doc_id").join(labels, F.col("set_id") == F.col("node"), "left")
     rooted = scratch.keep(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "rooted")
