@@ -9,6 +9,9 @@ in any order common to all documents. Rare shingles come first, so few sets meet
    bitmaps of hashed shingles bound each pair's overlap from above.
 3. Pairs within the bound are decided by intersecting their sorted shingle arrays.
 
+Each set is first paired with the few others of its tile that look most like it, which connects large
+groups by few pairs. Tiles that had more pairs come again, for the sets still unconnected.
+
 Equal sets count once throughout. No pair within the limit is missed.
 """
 
@@ -38,6 +41,8 @@ BITS = 1024
 MOST_BITS = 1 << 16
 #: Steps of size, each by the least similarity, that one band of tiles spans.
 BAND = 6
+#: Pairs that each set of a tile may ask for before groups are known.
+PARTNERS = 8
 #: Bits of the filter that picks documents for exact comparison.
 FILTER_BITS = 1 << 23
 #: Sets on each side of a tile.
@@ -164,20 +169,34 @@ def _least_overlap(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return -(-(n + m) * LEAST // (100 + LEAST))
 
 
-def _within_bound(n: np.ndarray, bits: np.ndarray, m: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether pairs can be similar: a bit that only one set has is a shingle that the other lacks."""
+def _most_overlap(n: np.ndarray, bits: np.ndarray, m: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """What two sets can share at most: a bit that only one has is a shingle that the other lacks."""
     lacking = np.bitwise_count(bits & ~others).sum(axis=-1, dtype=np.int64)
     lacked = np.bitwise_count(others & ~bits).sum(axis=-1, dtype=np.int64)
-    return np.minimum(n - lacking, m - lacked) >= _least_overlap(n, m)
+    return np.minimum(n - lacking, m - lacked)
+
+
+def _likeliest(pairs: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray:
+    """Whether each pair (row, row) is among the `most` likeliest ones of either row."""
+    ends = pairs.T.ravel()
+    order = np.argsort(ends << 20 | np.tile(((1 - likeness) * 1e6).astype(np.int64), 2))
+    ends = ends[order]
+    rank = np.arange(len(ends)) - np.searchsorted(ends, ends)
+    chosen = np.zeros(len(pairs), bool)
+    chosen[order[rank < most] % max(len(pairs), 1)] = True
+    return chosen
+
 
+def _compare_tiles(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
+    """(a, b): pairs of unconnected sets of a tile that their signatures leave possible.
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b): pairs of unconnected sets of a tile that their signatures leave possible."""
+    With `most`, only the likeliest of each set, and rows (shingle) for the tiles that had more.
+    """
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         tile, side, set_id, root, n = (rows.column(c).to_numpy() for c in ("tile", "side", "set_id", "root", "n"))
         bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(n), BITS // 64)
-        found = [np.zeros((0, 2), np.int64)]
+        found, likeness = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
         row, step = np.arange(len(n)), 1
         while len(row):  # each row with the next one of its tile, then the one after, and so on
             row = row[row + step < len(n)]
@@ -188,11 +207,21 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             open_ = (side[small] != 1) & (side[large] != 0) & (root[small] != root[large])
             open_ &= n[large] * LEAST <= n[small] * 100
             small, large = small[open_], large[open_]
-            near = _within_bound(n[small], bits[small], n[large], bits[large])
-            found.append(np.stack([set_id[small[near]], set_id[large[near]]], axis=1))
+            shared = _most_overlap(n[small], bits[small], n[large], bits[large])
+            near = shared >= _least_overlap(n[small], n[large])
+            found.append(np.stack([small[near], large[near]], axis=1))
+            likeness.append(shared[near] / (n[small] + n[large])[near])
             step += 1
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs = np.concatenate(found)
+        again = np.zeros(0, np.int64)
+        if most is not None:
+            chosen = _likeliest(pairs, np.concatenate(likeness), most)
+            again = np.unique(rows.column("shingle").to_numpy()[pairs[~chosen, 0]])
+            pairs = pairs[chosen]
+        named = np.unique(set_id[pairs], axis=0)
+        columns = [[*named[:, i].tolist(), *[None] * len(again)] for i in (0, 1)]
+        columns.append([*[None] * len(named), *again.tolist()])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "shingle"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -208,8 +237,8 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield compare(pa.concat_batches(held))
 
 
-def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(a, b): pairs that meet in a shingle, are not connected yet and may be similar."""
+def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame, most: int | None) -> DataFrame:
+    """(a, b, shingle): what `_compare_tiles` finds among sets that meet in a shingle."""
     sets = met.select("shingle", F.col("leader").alias("set_id"), F.col("leader_n").alias("n"))
     sets = sets.union(met.select("shingle", "member", "member_n")).distinct()
     rooted = sets.join(labels, sets["set_id"] == labels["node"], "left").drop("node")
@@ -238,10 +267,10 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame) -> Da
         "shingle", "set_id", "root", F.col("n").cast("long").alias("n"), "bits", F.explode(places).alias("p")
     )
     tile = F.xxhash64("shingle", "p.band", "p.i", "p.j")
-    tiles = dealt.select(tile.alias("tile"), F.col("p.side").alias("side"), "set_id", "root", "n", "bits")
+    tiles = dealt.select(tile.alias("tile"), "shingle", F.col("p.side").alias("side"), "set_id", "root", "n", "bits")
     width = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = tiles.repartition(width, "tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(_compare_tiles, "a long, b long").distinct()
+    return tiles.mapInArrow(lambda rows: _compare_tiles(rows, most), "a long, b long, shingle long").distinct()
 
 
 def _folded(bitmaps: list[bytes], size: int) -> np.ndarray:
@@ -264,7 +293,7 @@ def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             for width in np.unique(size):
                 at = np.flatnonzero(size == width)
                 x, y = (_folded([side[i] for i in at], int(width)) for side in (bits, others))
-                near[at] = _within_bound(n[at], x, m[at], y)
+                near[at] = _most_overlap(n[at], x, m[at], y) >= _least_overlap(n[at], m[at])
             yield batch.filter(pa.array(near)).select([0, 1])
 
     signed = pairs.join(signatures.toDF("a", "n", "bits"), "a").join(signatures.toDF("b", "m", "others"), "b")
@@ -287,13 +316,6 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return whole.mapInArrow(similar, "a long, b long")
 
 
-def _between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(a, b, roots): the pairs that `labels` does not connect yet, with the two groups they would join."""
-    rooted = pairs.join(labels.toDF("a", "r"), "a", "left").join(labels.toDF("b", "s"), "b", "left")
-    r, s = F.coalesce("r", "a"), F.coalesce("s", "b")
-    return rooted.where(r != s).select("a", "b", F.struct(F.least(r, s), F.greatest(r, s)).alias("roots"))
-
-
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles): the sorted arrays of the documents named in `wanted` (doc_id), and a few more.
 
@@ -361,15 +383,12 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     links = scratch.keep(_links(pairs, scratch.keep(sets_of(pairs), "shingles")), "links")
     labels = connected_components(links, scratch)
 
-    # One pair for each two groups comes first, as it often makes the others needless.
-    pairs = _unconnected(met, labels, first.select("set_id", "bits"))
-    pairs = scratch.keep(_possible(pairs, signatures), "unconnected")
-    sets = scratch.keep(sets_of(pairs), "shingles")
-    one = _between_groups(pairs, labels).groupBy("roots").agg(F.min(F.struct("a", "b")).alias("p")).select("p.a", "p.b")
-    links = scratch.keep(links.union(_links(one, sets)), "links")
-    labels = connected_components(links, scratch)
-    rest = _between_groups(pairs, labels).select("a", "b")
-    labels = connected_components(links.union(_links(rest, sets)), scratch)
+    for most in (PARTNERS, None):
+        found = scratch.keep(_unconnected(met, labels, first.select("set_id", "bits"), most), "tiles")
+        pairs = scratch.keep(_possible(found.where("a IS NOT NULL").select("a", "b"), signatures), "pairs")
+        links = scratch.keep(links.union(_links(pairs, scratch.keep(sets_of(pairs), "shingles"))), "links")
+        labels = connected_components(links, scratch)
+        met = met.join(found.where("shingle IS NOT NULL").select("shingle").distinct(), "shingle", "left_semi")
 
     rooted = first.select("set_id", "doc_id").join(labels, F.col("set_id") == F.col("node"), "left")
     rooted = scratch.keep(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "rooted")
