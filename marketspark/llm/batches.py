@@ -28,11 +28,16 @@ def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.Record
 
 
 def with_columns(
-    df: DataFrame, source: str, made: str, prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]]
+    df: DataFrame,
+    source: str,
+    made: str,
+    prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    most: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns, declared by `made` as DDL, that a function makes of column `source`.
 
-    `prepare` is called once in each task and returns the function. All other columns pass unchanged. A column of the input that has the name of a new one is
+    `prepare` is called once in each task and returns the function, which gets slices of about `most`
+    bytes. All other columns pass unchanged. A column of the input that has the name of a new one is
     replaced.
     """
     fields = T._parse_datatype_string(made).fields
@@ -44,7 +49,7 @@ def with_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most):
                 columns = part.columns
                 yield pa.RecordBatch.from_arrays(
                     columns[:-1] + compute(columns[-1]), names + [f.name for f in fields]

@@ -28,7 +28,9 @@ CUT = regex.compile(
 SPANNING = r"[\t-\r\x{85}\pZ] ([\t-\r\x{85}\pZ]|\z)"
 NO_PAIR = np.iinfo(np.int64).max
 #: Cells of the largest matrix of pieces worked on at once.
-CELLS = 1 << 21
+CELLS = 1 << 19
+#: Bytes of text or ids worked on at once; their pieces take many times as much memory.
+PART_BYTES = 8 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -242,7 +244,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return with_columns(
-        docs, text, f"`{ids}` array<int>", lambda: _one(ByteBpe(shared.value).encode)
+        docs, text, f"`{ids}` array<int>", lambda: _one(ByteBpe(shared.value).encode), PART_BYTES
     )
 
 
@@ -250,7 +252,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str =
     """Add the text that a column of token ids stands for."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return with_columns(
-        docs, ids, f"`{text}` string", lambda: _one(ByteBpe(shared.value).decode)
+        docs, ids, f"`{text}` string", lambda: _one(ByteBpe(shared.value).decode), PART_BYTES
     )
 
 
