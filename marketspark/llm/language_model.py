@@ -112,8 +112,11 @@ class ByteTrie:
 
 
 def _number_words(docs: DataFrame) -> DataFrame:
-    """Blocks of documents (docs, held, starts, codes) and each block's words (code, word, n)."""
-    schema = "block long, code int, word binary, n long, docs array<long>, held array<boolean>, starts array<int>, codes binary"
+    """Blocks of documents (docs, held, starts, codes) and each block's words (code, word, n).
+
+    A block's numbers are stored as bytes: Arrow lists that are mostly NULL take Spark very long to write.
+    """
+    schema = "block long, code int, word binary, n long, docs binary, held binary, starts binary, codes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -125,16 +128,17 @@ def _number_words(docs: DataFrame) -> DataFrame:
                 size = len(words.vocabulary)
                 held = part.column(1).to_numpy(zero_copy_only=False)
                 learnt = np.repeat(~held, np.diff(words.starts))
+                ids = part.column(0)
+                marks = held.astype(np.uint8) + ids.is_null().to_numpy(zero_copy_only=False)
+                numbers = (ids.fill_null(0).to_numpy(), marks.astype(np.uint8), words.starts, words.codes.astype(np.int32))
                 counts = np.bincount(words.codes[learnt], minlength=size)
                 used = np.flatnonzero(np.bincount(words.codes, minlength=size))
                 for columns in (
-                    [[block], None, None, None, [part.column(0).to_pylist()], [held.tolist()],
-                     [words.starts.tolist()], [words.codes.astype(np.int32).tobytes()]],
+                    [[block], None, None, None, *([x.tobytes()] for x in numbers)],
                     [np.full(len(used), block), used.astype(np.int32),
                      words.vocabulary.cast(pa.binary()).take(pa.array(used)), counts[used], None, None, None, None],
-                ):
-                    types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()),
-                             pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary()]
+                ):
+                    types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), *[pa.binary()] * 4]
                     rows = len(columns[0])
                     arrays = [pa.nulls(rows, t) if c is None else pa.array(c, t) for c, t in zip(columns, types)]
                     yield pa.RecordBatch.from_arrays(arrays, names)
@@ -204,7 +208,8 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     values: list[np.ndarray] = []
 
     def summed() -> pa.RecordBatch:
-        starts = np.array(block["starts"], np.int64)
+        starts = np.frombuffer(block["starts"], np.int64)
+        marks = np.frombuffer(block["held"], np.uint8)  # 2: held out for want of a doc_id
         codes = np.frombuffer(block["codes"], np.int32)
         sums = []
         held = np.concatenate([*values, np.zeros((0, 4))])
@@ -217,8 +222,8 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums.append(np.diff(np.concatenate([[0], np.cumsum(of_word)])[starts]))
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(block["docs"], pa.int64()),
-                pa.array(block["held"], pa.bool_()),
+                pa.array(np.frombuffer(block["docs"], np.int64), mask=marks == 2),
+                pa.array(marks > 0),
                 pa.array(np.diff(starts)),
                 pa.array(np.rint(sums[0]).astype(np.int64)),
                 pa.array(sums[1]),
