@@ -20,22 +20,15 @@ def _at_least_one(value) -> F.Column:
     return F.when(n.isNull(), F.lit(1)).otherwise(F.greatest(n, F.lit(1))).cast("int")
 
 
-def add_to_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'cart_add' requests: (new cart_items, rejects).
-
-    Quantities add up per (buyer, product, seller).  A request without a
-    seller takes the product's default seller (lowest seller id with stock).
-    Existing lines keep their saved flag and time; new lines start unsaved at
-    the time of their first request.
-    """
-    reqs = requests(m, "cart_add") if reqs is None else reqs
+def judge_cart_adds(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'cart_add' requests with their seller, quantity and reason to reject them."""
     defaults = default_seller(m).select(F.col("product_id").alias("_pid"), F.col("seller_id").alias("_default"))
     r = reqs.join(defaults, reqs.product_id == defaults._pid, "left").drop("_pid")
     r = r.withColumn("_seller", F.coalesce("seller_id", "_default")).withColumn("_qty", _at_least_one("value"))
     r = exists_in(r, "actor_id", m.accounts, flag="_user_ok")
     r = exists_in(r, "product_id", m.products, flag="_product_ok")
     r = exists_in(r, "_seller", m.accounts, flag="_seller_ok")
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (~F.col("_user_ok"), "unknown_user"),
@@ -44,7 +37,18 @@ def add_to_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFram
             (~F.col("_seller_ok"), "unknown_seller"),
         ),
     )
-    accepted, rejects = split(judged)
+
+
+def add_to_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'cart_add' requests: (new cart_items, rejects).
+
+    Quantities add up per (buyer, product, seller).  A request without a
+    seller takes the product's default seller (lowest seller id with stock).
+    Existing lines keep their saved flag and time; new lines start unsaved at
+    the time of their first request.
+    """
+    reqs = requests(m, "cart_add") if reqs is None else reqs
+    accepted, rejects = split(judge_cart_adds(m, reqs))
     adds = accepted.groupBy(
         F.col("actor_id").alias("uid"), F.col("product_id").alias("pid"), F.col("_seller").alias("seller_id")
     ).agg(F.sum("_qty").alias("_add"), F.min_by("ts", "seq").alias("_first_ts"), F.min("seq").alias("seq"))
@@ -63,32 +67,35 @@ def add_to_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFram
     return existing.select(*CART_COLUMNS).unionByName(created), rejects
 
 
-def update_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'cart_update' requests: (new cart_items, rejects).
-
-    Mode 'quantity' sets max(1, n); mode 'saved' sets false for 'false' or '',
-    true otherwise.  Per line and field the highest seq wins; requests for
-    missing lines or with other modes change nothing.
-    """
-    reqs = requests(m, "cart_update") if reqs is None else reqs
-    key = ["uid", "pid", "seller_id"]
+def judge_cart_updates(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'cart_update' requests with the reason to reject them."""
     r = reqs.select(
         "seq", "op", "mode", "value",
         F.col("actor_id").alias("uid"), F.col("product_id").alias("pid"), "seller_id",
     )
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (~F.col("mode").isin("quantity", "saved") | F.col("mode").isNull(), "unknown_mode"),
             (F.col("uid").isNull() | F.col("pid").isNull() | F.col("seller_id").isNull(), "missing_key"),
         ),
-    )
-    accepted, rejects = split(judged)
+    ).withColumns({"_qty": _at_least_one("value"), "_saved": ~F.coalesce(F.col("value").isin("false", ""), F.lit(False))})
+
+
+def update_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'cart_update' requests: (new cart_items, rejects).
+
+    Mode 'quantity' sets max(1, n); mode 'saved' sets false for 'false' or '',
+    true otherwise.  Per line and field the highest seq wins; requests for
+    missing lines or with other modes change nothing.
+    """
+    reqs = requests(m, "cart_update") if reqs is None else reqs
+    accepted, rejects = split(judge_cart_updates(m, reqs))
+    key = ["uid", "pid", "seller_id"]
     is_qty = F.col("mode") == "quantity"
-    new_saved = ~F.coalesce(F.col("value").isin("false", ""), F.lit(False))
     latest = accepted.groupBy(*key).agg(
-        F.max_by(F.when(is_qty, _at_least_one("value")), F.when(is_qty, F.col("seq"))).alias("_qty"),
-        F.max_by(F.when(~is_qty, new_saved), F.when(~is_qty, F.col("seq"))).alias("_saved"),
+        F.max_by(F.when(is_qty, F.col("_qty")), F.when(is_qty, F.col("seq"))).alias("_qty"),
+        F.max_by(F.when(~is_qty, F.col("_saved")), F.when(~is_qty, F.col("seq"))).alias("_saved"),
     )
     out = m.cart_items.join(latest, key, "left").select(
         "id", *key,

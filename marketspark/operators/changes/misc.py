@@ -12,6 +12,17 @@ from marketspark.schema import TABLES
 from marketspark.sources.tables import Marketplace
 
 
+def judge_wish_adds(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'wish_add' requests with the reason to reject them."""
+    r = reqs.withColumnRenamed("actor_id", "uid").withColumnRenamed("product_id", "pid")
+    r = exists_in(r, "uid", m.accounts, flag="_user_ok")
+    r = exists_in(r, "pid", m.products, flag="_product_ok")
+    return r.withColumn(
+        "reason",
+        first_failure((~F.col("_user_ok"), "unknown_user"), (~F.col("_product_ok"), "unknown_product")),
+    )
+
+
 def add_wishes(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply 'wish_add' requests: (new wishes, rejects).
 
@@ -19,14 +30,7 @@ def add_wishes(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame
     latest accepted request; a new pair gets a new id.
     """
     reqs = requests(m, "wish_add") if reqs is None else reqs
-    r = reqs.withColumnRenamed("actor_id", "uid").withColumnRenamed("product_id", "pid")
-    r = exists_in(r, "uid", m.accounts, flag="_user_ok")
-    r = exists_in(r, "pid", m.products, flag="_product_ok")
-    judged = r.withColumn(
-        "reason",
-        first_failure((~F.col("_user_ok"), "unknown_user"), (~F.col("_product_ok"), "unknown_product")),
-    )
-    accepted, rejects = split(judged)
+    accepted, rejects = split(judge_wish_adds(m, reqs))
     latest = accepted.groupBy("uid", "pid").agg(F.max_by("ts", "seq").alias("_ts"), F.min("seq").alias("seq"))
     merged = m.wishes.join(latest, ["uid", "pid"], "full_outer")
     kept = merged.where(F.col("id").isNotNull()).select(

@@ -19,18 +19,12 @@ def _offer_key(reqs: DataFrame) -> DataFrame:
     return reqs.drop("seller_id").withColumnRenamed("actor_id", "seller_id")
 
 
-def restock(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'restock' requests: (new inventory, rejects).
-
-    Quantities add up per offer, creating it at 0 with no price if missing; the
-    latest given price (>= 0) replaces the offer's, no price keeps it.
-    Unavailable products may be restocked.
-    """
-    reqs = requests(m, "restock") if reqs is None else reqs
+def judge_restocks(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'restock' requests with quantity, price and the reason to reject them."""
     r = _offer_key(reqs).withColumn("_qty", parse_int("value")).withColumn("_price", parse_money("amount"))
     r = exists_in(r, "product_id", m.products, flag="_product_ok")
     r = exists_in(r, "seller_id", m.accounts, flag="_seller_ok")
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (F.col("_qty").isNull() | (F.col("_qty") <= 0), "bad_quantity"),
@@ -39,7 +33,17 @@ def restock(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, D
             (~F.col("_seller_ok"), "unknown_seller"),
         ),
     )
-    accepted, rejects = split(judged)
+
+
+def restock(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'restock' requests: (new inventory, rejects).
+
+    Quantities add up per offer, creating it at 0 with no price if missing; the
+    latest given price (>= 0) replaces the offer's, no price keeps it.
+    Unavailable products may be restocked.
+    """
+    reqs = requests(m, "restock") if reqs is None else reqs
+    accepted, rejects = split(judge_restocks(m, reqs))
     adds = accepted.groupBy(*KEY).agg(
         F.sum("_qty").alias("_add"),
         F.max_by("_price", F.when(F.col("_price").isNotNull(), F.col("seq"))).alias("_new_price"),
@@ -52,14 +56,8 @@ def restock(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, D
     return merged.select(*OFFER_COLUMNS), rejects
 
 
-def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'listing_add' requests: (new inventory, rejects).
-
-    Insert only.  Reasons, first that applies: bad quantity or price, unknown
-    product, unavailable product, offer exists (also when created by an
-    earlier request of the batch).
-    """
-    reqs = requests(m, "listing_add") if reqs is None else reqs
+def judge_new_listings(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'listing_add' requests with quantity, price and the reason to reject them."""
     qty = F.when(F.col("value").isNull(), F.lit(0)).otherwise(parse_int("value"))
     r = _offer_key(reqs).withColumn("_qty", qty).withColumn("_price", parse_money("amount"))
     products = m.products.select(F.col("id").alias("product_id"), F.col("available").alias("_available"),
@@ -68,7 +66,7 @@ def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFra
     held = m.inventory.select(*KEY, F.lit(True).alias("_held"))
     r = r.join(held, KEY, "left")
     bad_price = F.col("amount").isNotNull() & (F.col("_price").isNull() | (F.col("_price") < 0))
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (F.col("_qty").isNull() | (F.col("_qty") < 0) | bad_price, "bad_value"),
@@ -79,7 +77,17 @@ def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFra
             (F.col("seller_id").isNull(), "missing_seller"),
         ),
     )
-    passed, rejects = split(judged)
+
+
+def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'listing_add' requests: (new inventory, rejects).
+
+    Insert only.  Reasons, first that applies: bad quantity or price, unknown
+    product, unavailable product, offer exists (also when created by an
+    earlier request of the batch).
+    """
+    reqs = requests(m, "listing_add") if reqs is None else reqs
+    passed, rejects = split(judge_new_listings(m, reqs))
     # Among requests for one new offer, the earliest creates it; the rest find it taken.
     first = passed.groupBy(*KEY).agg(F.min("seq").alias("_first"))
     passed = passed.join(first, KEY)
@@ -91,22 +99,26 @@ def add_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFra
     return m.inventory.select(*OFFER_COLUMNS).unionByName(created), rejects
 
 
-def update_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'listing_update' requests: (new inventory, rejects).
-
-    Overwrites both quantity and price of existing offers (no price clears
-    it); the latest request per offer wins; missing offers stay missing.
-    """
-    reqs = requests(m, "listing_update") if reqs is None else reqs
+def judge_listing_updates(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'listing_update' requests with quantity, price and the reason to reject them."""
     r = _offer_key(reqs).withColumn("_qty", parse_int("value")).withColumn("_price", parse_money("amount"))
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (F.col("_qty").isNull() | (F.col("_qty") < 0), "bad_quantity"),
             (F.col("amount").isNotNull() & (F.col("_price").isNull() | (F.col("_price") < 0)), "bad_price"),
         ),
     )
-    accepted, rejects = split(judged)
+
+
+def update_listings(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'listing_update' requests: (new inventory, rejects).
+
+    Overwrites both quantity and price of existing offers (no price clears
+    it); the latest request per offer wins; missing offers stay missing.
+    """
+    reqs = requests(m, "listing_update") if reqs is None else reqs
+    accepted, rejects = split(judge_listing_updates(m, reqs))
     latest = accepted.groupBy(*KEY).agg(F.max_by(F.struct("_qty", "_price"), "seq").alias("_new"))
     out = m.inventory.join(latest, KEY, "left").select(
         *KEY,

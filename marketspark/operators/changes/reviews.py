@@ -26,15 +26,9 @@ def _product_review_requests(m: Marketplace, reqs: DataFrame) -> DataFrame:
     return exists_in(r, "user_id", m.accounts, flag="_user_ok")
 
 
-def upsert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'review_product' requests: (new product_reviews, rejects).
-
-    An accepted request replaces all reviews of its (product, user) pair by
-    one new review with a new id and the request's time; the latest accepted
-    request of a pair is the one left.  A rejected request keeps the old review.
-    """
-    reqs = requests(m, "review_product") if reqs is None else reqs
-    judged = _product_review_requests(m, reqs).withColumn(
+def judge_review_upserts(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'review_product' requests with the reason to reject them."""
+    return _product_review_requests(m, reqs).withColumn(
         "reason",
         first_failure(
             (_rating_bad(), "bad_rating"),
@@ -43,7 +37,17 @@ def upsert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tup
             (~F.col("_user_ok"), "unknown_user"),
         ),
     )
-    accepted, rejects = split(judged)
+
+
+def upsert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'review_product' requests: (new product_reviews, rejects).
+
+    An accepted request replaces all reviews of its (product, user) pair by
+    one new review with a new id and the request's time; the latest accepted
+    request of a pair is the one left.  A rejected request keeps the old review.
+    """
+    reqs = requests(m, "review_product") if reqs is None else reqs
+    accepted, rejects = split(judge_review_upserts(m, reqs))
     latest = accepted.groupBy(*PAIR).agg(F.max_by(F.struct("seq", "rating", "comment", "ts"), "seq").alias("_w"))
     created = latest.select(
         *PAIR, F.col("_w.seq").alias("seq"), F.col("_w.rating").alias("rating"),
@@ -54,16 +58,11 @@ def upsert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tup
     return kept.select(*PRODUCT_REVIEW_COLUMNS).unionByName(created), rejects
 
 
-def insert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply 'review_product_new' requests: (new product_reviews, rejects).
-
-    Insert only: a pair that already has a review, in the table or from an
-    earlier accepted request, is rejected.
-    """
-    reqs = requests(m, "review_product_new") if reqs is None else reqs
+def judge_review_inserts(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'review_product_new' requests with the reason to reject them."""
     reviewed = m.product_reviews.select(*PAIR).distinct().withColumn("_reviewed", F.lit(True))
     r = _product_review_requests(m, reqs).join(reviewed, PAIR, "left")
-    judged = r.withColumn(
+    return r.withColumn(
         "reason",
         first_failure(
             (F.col("product_id").isNull() | F.col("user_id").isNull(), "missing_key"),
@@ -74,7 +73,16 @@ def insert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tup
             (F.col("_reviewed").isNotNull(), "already_reviewed"),
         ),
     )
-    passed, rejects = split(judged)
+
+
+def insert_product_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply 'review_product_new' requests: (new product_reviews, rejects).
+
+    Insert only: a pair that already has a review, in the table or from an
+    earlier accepted request, is rejected.
+    """
+    reqs = requests(m, "review_product_new") if reqs is None else reqs
+    passed, rejects = split(judge_review_inserts(m, reqs))
     first = passed.groupBy(*PAIR).agg(F.min("seq").alias("_first"))
     passed = passed.join(first, PAIR)
     rejects = rejects.unionByName(
@@ -91,6 +99,24 @@ SELLER_PAIR = ["seller_id", "user_id"]
 MODES = ("upsert", "insert", "update")
 
 
+def judge_seller_reviews(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """'review_seller' requests with what makes them invalid whether or not the pair has a review."""
+    r = reqs.withColumnRenamed("actor_id", "user_id").withColumn("_comment", blank_to_null("comment"))
+    asked = r.select(*SELLER_PAIR).where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
+    eligible = (
+        review_eligibility(m, asked).where("can_review").select(*SELLER_PAIR, F.lit(True).alias("_eligible"))
+    )
+    creates = F.col("mode").isin("upsert", "insert")
+    return r.join(eligible, SELLER_PAIR, "left").withColumn(
+        "_invalid",
+        first_failure(
+            (_rating_bad(), "bad_rating"),
+            (~F.coalesce(F.col("mode").isin(*MODES), F.lit(False)), "unknown_mode"),
+            (creates & F.col("_eligible").isNull(), "not_eligible"),
+        ),
+    )
+
+
 def upsert_seller_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply 'review_seller' requests: (new seller_reviews, rejects).
 
@@ -104,26 +130,13 @@ def upsert_seller_reviews(m: Marketplace, reqs: DataFrame | None = None) -> tupl
     its seq compared with that first creation.
     """
     reqs = requests(m, "review_seller") if reqs is None else reqs
-    r = reqs.withColumnRenamed("actor_id", "user_id").withColumn("_comment", blank_to_null("comment"))
-    asked = r.select(*SELLER_PAIR).where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
-    eligible = (
-        review_eligibility(m, asked).where("can_review").select(*SELLER_PAIR, F.lit(True).alias("_eligible"))
-    )
     existing = (
         m.seller_reviews.where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(*SELLER_PAIR)
         .agg(F.min("id").alias("_review_id"))
     )
-    r = r.join(eligible, SELLER_PAIR, "left").join(existing, SELLER_PAIR, "left")
+    judged = judge_seller_reviews(m, reqs).join(existing, SELLER_PAIR, "left")
     creates = F.col("mode").isin("upsert", "insert")
-    judged = r.withColumn(
-        "_invalid",
-        first_failure(
-            (_rating_bad(), "bad_rating"),
-            (~F.coalesce(F.col("mode").isin(*MODES), F.lit(False)), "unknown_mode"),
-            (creates & F.col("_eligible").isNull(), "not_eligible"),
-        ),
-    )
     # First valid creating request of each pair that has no review yet.
     creation = (
         judged.where(F.col("_invalid").isNull() & creates & F.col("_review_id").isNull())

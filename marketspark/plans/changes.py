@@ -1,23 +1,12 @@
 """Apply a whole batch of change requests to a snapshot.
 
-Operation families are applied in a fixed order, each seeing the tables left
-by the families before it; within a family requests apply in seq order:
-
-accounts (register, profile_update, balance) -> products (create, edit) ->
-offers (listing_add, listing_update, restock) -> carts (cart_add,
-cart_update) -> wishes -> product reviews -> seller reviews -> fulfilments
--> owner-scoped deletes.
-
-Families that read none of each other's tables run side by side, in waves:
-account, product, seller-review and fulfilment changes first; then offers,
-wishes and product reviews, which need the new accounts and products; then
-carts, which also need the new offers; deletes last.  The result is the
-same as running the families one after another in the order above.
-
-Each family's new table and rejects are written once to the run's scratch
-folder before the next family reads them, so the plan never grows with the
-batch, nothing is computed twice, and a lost executor recomputes at most one
-family.
+Cart lines, offers, wishes and reviews take all their requests strictly in seq order, whatever
+their kinds (see ``operators/changes/replay.py``).  Accounts, products and order lines have no
+removals; there each kind of request applies in seq order, one kind after another.
+
+No request can name a row that the batch creates in another table, as new ids are in no request.  So
+the tables are changed side by side, each from the snapshot before the batch.  Every new table is
+written once to the run's scratch folder, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -27,50 +16,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators.changes import accounts, carts, misc, offers, products, reviews
-from marketspark.operators.changes.common import requests
+from marketspark.operators.changes import accounts, misc, products
+from marketspark.operators.changes.replay import OPS, replay
 from marketspark.plans.parallel import run_all
 from marketspark.plans.snapshot import write_snapshot
 from marketspark.schema import STATE_TABLES
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
-# Chains of (table changed, operator, ops it applies); chains of one wave are
-# independent of each other, waves run in order.
-WAVES = (
-    (
-        (
-            ("accounts", accounts.register_users, ("register",)),
-            ("accounts", accounts.update_profiles, ("profile_update",)),
-            ("accounts", accounts.apply_balance_changes, ("balance",)),
-        ),
-        (
-            ("products", products.create_products, ("product_create",)),
-            ("products", products.edit_products, ("product_edit",)),
-        ),
-        (("seller_reviews", reviews.upsert_seller_reviews, ("review_seller",)),),
-        (("order_lines", misc.fulfill_lines, ("fulfill",)),),
-    ),
+# Chains of (table changed, operator, ops it applies), independent of each other.
+CHAINS = (
     (
-        (
-            ("inventory", offers.add_listings, ("listing_add",)),
-            ("inventory", offers.update_listings, ("listing_update",)),
-            ("inventory", offers.restock, ("restock",)),
-        ),
-        (("wishes", misc.add_wishes, ("wish_add",)),),
-        (
-            ("product_reviews", reviews.upsert_product_reviews, ("review_product",)),
-            ("product_reviews", reviews.insert_product_reviews, ("review_product_new",)),
-        ),
+        ("accounts", accounts.register_users, ("register",)),
+        ("accounts", accounts.update_profiles, ("profile_update",)),
+        ("accounts", accounts.apply_balance_changes, ("balance",)),
     ),
     (
-        (
-            ("cart_items", carts.add_to_cart, ("cart_add",)),
-            ("cart_items", carts.update_cart, ("cart_update",)),
-        ),
+        ("products", products.create_products, ("product_create",)),
+        ("products", products.edit_products, ("product_edit",)),
     ),
+    (("order_lines", misc.fulfill_lines, ("fulfill",)),),
 )
-DELETE_OPS = tuple(misc.DELETE_TARGETS)
 
 
 def _run_chain(state: Marketplace, batch: DataFrame, chain, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
@@ -80,10 +46,17 @@ def _run_chain(state: Marketplace, batch: DataFrame, chain, scratch: Scratch) ->
     for table, operator, ops in chain:
         new_table, rejected = operator(state.with_tables(**changed), batch.where(F.col("op").isin(*ops)))
         changed[table] = scratch.keep(new_table, f"{ops[0]}-{table}")
+        rejected = rejected.select("seq", "reason", F.lit(None).cast("long").alias("deleted"))
         rejects.append(scratch.keep(rejected, f"{ops[0]}-rejects"))
     return changed, rejects
 
 
+def _replay(state: Marketplace, batch: DataFrame, table: str, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
+    """As `_run_chain`, for a table whose requests of all kinds apply in seq order."""
+    new_table, outcomes = replay(state, batch, table, scratch)
+    return {table: scratch.keep(new_table, table)}, [outcomes]
+
+
 def apply_change_batch(
     m: Marketplace, batch: DataFrame | None = None, scratch: Scratch | None = None
 ) -> tuple[Marketplace, DataFrame]:
@@ -94,34 +67,19 @@ def apply_change_batch(
     scratch = scratch or Scratch(m.spark, "changes")
     batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "requests")
     state = m.with_tables(change_requests=batch)
-    # At most one row per op: which families have work in this batch.
+    # At most one row per op: which tables have work in this batch.
     present = {r["op"] for r in batch.select("op").distinct().collect()}
-    rejects: list[DataFrame] = [batch.limit(0).select("seq", "op", F.lit(None).cast("string").alias("reason"))]
-    for wave in WAVES:
-        start = state
-        chains = [tuple(f for f in chain if present & set(f[2])) for chain in wave]
-        results = run_all([lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in chains if chain])
-        for changed, refused in results:
-            state = state.with_tables(**changed)
-            rejects.extend(refused)
-    tables, deleted = misc.delete_by_key(state, requests(state, *DELETE_OPS))
-    touched = {misc.DELETE_TARGETS[op][0] for op in DELETE_OPS if op in present}
-    tables = {t: df for t, df in tables.items() if t in touched}
-    kept = run_all([lambda t=t, df=df: (t, scratch.keep(df, t)) for t, df in tables.items()])
-    state = state.with_tables(**dict(kept))
-    deleted = scratch.keep(deleted, "deleted")
-    refused = reduce(DataFrame.unionByName, rejects)
-    outcomes = (
-        batch.select("seq", "op")
-        .join(refused.select("seq", "reason"), "seq", "left")
-        .join(deleted.select("seq", "deleted"), "seq", "left")
-        .select(
-            "seq", "op",
-            F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-            "reason", "deleted",
-        )
-    )
-    return state, outcomes
+    start = state
+    chains = [tuple(f for f in chain if present & set(f[2])) for chain in CHAINS]
+    work = [lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in chains if chain]
+    work += [lambda t=t: _replay(start, batch, t, scratch) for t, ops in OPS.items() if present & set(ops)]
+    told = [batch.limit(0).selectExpr("seq", "CAST(NULL AS string) AS reason", "CAST(NULL AS bigint) AS deleted")]
+    for changed, outcomes in run_all(work):
+        state = state.with_tables(**changed)
+        told.extend(outcomes)
+    outcomes = batch.select("seq", "op").join(reduce(DataFrame.unionByName, told), "seq", "left")
+    status = F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status")
+    return state, outcomes.select("seq", "op", status, "reason", "deleted")
 
 
 def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | None = None,

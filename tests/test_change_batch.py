@@ -1,50 +1,113 @@
-"""A whole change batch equals its families applied one after another."""
+"""A whole change batch equals its requests applied one at a time, all kinds mixed, in seq order."""
 
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
+import serial
 
 from marketspark import Marketplace
-from marketspark.operators.changes import accounts, carts, misc, offers, products, reviews
-from marketspark.operators.changes.common import requests
+from marketspark.operators.changes.replay import OPS
 from marketspark.plans.changes import apply_change_batch
-from marketspark.schema import STATE_TABLES
-from marketspark.sources.scratch import Scratch
-
-ORDER = [
-    ("accounts", accounts.register_users, ("register",)),
-    ("accounts", accounts.update_profiles, ("profile_update",)),
-    ("accounts", accounts.apply_balance_changes, ("balance",)),
-    ("products", products.create_products, ("product_create",)),
-    ("products", products.edit_products, ("product_edit",)),
-    ("inventory", offers.add_listings, ("listing_add",)),
-    ("inventory", offers.update_listings, ("listing_update",)),
-    ("inventory", offers.restock, ("restock",)),
-    ("cart_items", carts.add_to_cart, ("cart_add",)),
-    ("cart_items", carts.update_cart, ("cart_update",)),
-    ("wishes", misc.add_wishes, ("wish_add",)),
-    ("product_reviews", reviews.upsert_product_reviews, ("review_product",)),
-    ("product_reviews", reviews.insert_product_reviews, ("review_product_new",)),
-    ("seller_reviews", reviews.upsert_seller_reviews, ("review_seller",)),
-    ("order_lines", misc.fulfill_lines, ("fulfill",)),
-]
+from marketspark.schema import TABLES
+
+STEPS = {
+    "cart_add": ("cart_items", serial.cart_adds), "cart_update": ("cart_items", serial.cart_updates),
+    "restock": ("inventory", serial.restocks), "listing_add": ("inventory", serial.new_listings),
+    "listing_update": ("inventory", serial.listing_updates), "wish_add": ("wishes", serial.wish_adds),
+    "review_product": ("product_reviews", serial.review_upserts),
+    "review_product_new": ("product_reviews", serial.review_inserts),
+    "review_seller": ("seller_reviews", serial.seller_reviews),
+}
+IDS = ("id", "review_id")
+
+
+def replay(before, requests):
+    """The tables and the seqs rejected after the requests, each applied on its own.
+
+    A step sees only the rows of the accounts and products that its request names, for speed.
+    """
+    ops = [op for group in OPS.values() for op in group]
+    keys = {"cart_items": ("uid", "pid"), "inventory": ("seller_id", "product_id"), "wishes": ("uid", "pid"),
+            "product_reviews": ("user_id", "product_id"), "seller_reviews": ("user_id", "seller_id")}
+    state = {t: {} for t in keys}
+    for t, key in keys.items():
+        for row in before[t]:
+            state[t].setdefault(tuple(row[k] for k in key), []).append(dict(row))
+    offers = {}
+    for row in before["inventory"]:
+        offers.setdefault(row["product_id"], []).append(row)
+    eligible = serial.eligible_pairs(before)
+    accounts = {a["id"]: a for a in before["accounts"]}
+    products = {p["id"]: p for p in before["products"]}
+    wishes = {(w["id"], w["uid"]): w["pid"] for w in before["wishes"]}
+    rejected = set()
+    for r in serial.requests(requests, *ops):
+        table = next(t for t, group in OPS.items() if r["op"] in group)
+        other = r["seller_id"] if table == "seller_reviews" else r["product_id"]
+        if r["op"] == "wish_remove":
+            other = wishes.get((r["target_id"], r["actor_id"]))
+        key = (r["actor_id"], other)
+        t = {name: [] for name in TABLES}
+        t[table] = state[table].get(key, [])
+        t["accounts"] = [accounts[i] for i in {r["actor_id"], r["seller_id"]} if i in accounts]
+        t["products"] = [products[i] for i in {r["product_id"]} if i in products]
+        if r["op"] == "cart_add":
+            t["inventory"] = offers.get(r["product_id"], [])
+            t["accounts"] = before["accounts"]
+        if (r["actor_id"], r["seller_id"]) in eligible:
+            t["order_headers"] = [{"id": 1, "user_id": r["actor_id"]}]
+            t["order_lines"] = [{"order_id": 1, "seller_id": r["seller_id"]}]
+        if r["op"] in serial.DELETES:
+            state[table][key] = serial.deletes(t, [r])[0][table]
+            continue
+        result = STEPS[r["op"]][1](t, [r])
+        rows, refused = result if isinstance(result, tuple) else (result, [])
+        state[table][key] = rows
+        rejected |= set(refused)
+    return {t: [row for rows in groups.values() for row in rows] for t, groups in state.items()}, rejected
+
+
+def plain(rows, table):
+    columns = [c for c in TABLES[table].columns if c not in IDS]
+    return Counter(tuple(v.normalize() if isinstance(v := r[c], Decimal) else v for c in columns) for r in rows)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_batch_equals_families_in_order(spark, data_dir, scale):
-    m = Marketplace.load(spark, f"{data_dir}/{scale}")
-    state, outcomes = apply_change_batch(m)
-    serial = m
-    rejected = []
-    scratch = Scratch(spark, "serial-changes")
-    for table, operator, ops in ORDER:
-        new, rej = operator(serial, requests(serial, *ops))
-        rejected += [r["seq"] for r in rej.collect()]
-        serial = serial.with_tables(**{table: scratch.keep(new, table)})
-    tables, _ = misc.delete_by_key(serial, requests(serial, *misc.DELETE_TARGETS))
-    serial = serial.with_tables(**tables)
-    for t in STATE_TABLES:
-        assert Counter(state.table(t.name).collect()) == Counter(serial.table(t.name).collect()), t.name
-    assert sorted(r["seq"] for r in outcomes.where("status = 'rejected'").collect()) == sorted(rejected)
+def test_batch_equals_serial_replay(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    state, outcomes = apply_change_batch(Marketplace.load(spark, folder))
+    names = [*OPS, "accounts", "products", "order_headers", "order_lines"]
+    want, rejected = replay({t: serial.load(folder, t) for t in names}, serial.load(folder, "change_requests"))
+    for table, rows in want.items():
+        got, expected = plain(state.table(table).collect(), table), plain(rows, table)
+        assert got == expected, (table, list((got - expected).items())[:3], list((expected - got).items())[:3])
+    ops = [op for t in OPS for op in OPS[t] if op != "cart_update"]
+    refused = outcomes.where("status = 'rejected'").where(outcomes.op.isin(ops)).collect()
+    assert {r["seq"] for r in refused} == rejected
+
+
+def test_what_is_added_after_a_removal_stays(spark, data_dir):
+    m = Marketplace.load(spark, f"{data_dir}/sf0.001")
+    offer = m.inventory.where("seller_id = 3 AND quantity > 0").join(
+        m.products.where("available").selectExpr("id AS product_id"), "product_id").first()
+    user = m.accounts.where("id <> 3").first()["id"]
+    base = dict.fromkeys(m.change_requests.columns) | {"ts": datetime(2026, 1, 2), "product_id": offer["product_id"]}
+    cart = base | {"actor_id": user, "seller_id": 3}
+    shop = base | {"actor_id": 3}
+    steps = [
+        cart | {"op": "cart_add", "value": "4"}, cart | {"op": "cart_remove"}, cart | {"op": "cart_add", "value": "2"},
+        cart | {"op": "cart_update", "mode": "quantity", "value": "5"}, cart | {"op": "cart_add", "value": "1"},
+        shop | {"op": "listing_remove"}, shop | {"op": "listing_add", "value": "7", "amount": "1.5"},
+        shop | {"op": "restock", "value": "2147483647"}, shop | {"op": "restock", "value": "1"},
+    ]
+    rows = [tuple((step | {"seq": i})[c] for c in m.change_requests.columns) for i, step in enumerate(steps)]
+    state, outcomes = apply_change_batch(m, spark.createDataFrame(rows, m.change_requests.schema))
+    line = state.cart_items.where(f"uid = {user} AND seller_id = 3 AND pid = {offer['product_id']}").collect()
+    assert [r["quantity"] for r in line] == [6]
+    offers = state.inventory.where(f"seller_id = 3 AND product_id = {offer['product_id']}").collect()
+    assert [(r["quantity"], r["seller_price"]) for r in offers] == [(8, Decimal("1.50"))]
+    assert [(r["seq"], r["reason"]) for r in outcomes.where("status = 'rejected'").collect()] == [(7, "overflow")]
