@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import slices
@@ -202,8 +202,11 @@ def _adapt(scores: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndar
     return np.where(before == 0, scores, np.log10(np.maximum(mixed, 1e-300)))
 
 
-def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over documents of their words' (known, base, score); each block comes before its words."""
+def _sum_blocks(batches: Iterator[pa.RecordBatch], room: float) -> Iterator[pa.RecordBatch]:
+    """Sums over documents of their words' (known, base, score); each block comes before its words.
+
+    A word's base score follows from its count `c` and from `room`, what all smoothed counts add up to.
+    """
     block: dict | None = None
     values: list[np.ndarray] = []
 
@@ -212,12 +215,12 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(block["held"], np.uint8)  # 2: held out for want of a doc_id
         codes = np.frombuffer(block["codes"], np.int32)
         sums = []
-        held = np.concatenate([*values, np.zeros((0, 4))])
-        for k in (1, 2, 3):
+        code, count, score = np.concatenate([*values, np.zeros((0, 3))]).T
+        for value in (count > 0, np.log10((count + 0.1) / room), score):
             of_code = np.zeros(int(codes.max(initial=-1)) + 1)
-            of_code[held[:, 0].astype(np.int64)] = held[:, k]
+            of_code[code.astype(np.int64)] = value
             of_word = of_code[codes]
-            if k == 3:
+            if value is score:
                 of_word = _adapt(of_word, codes.astype(np.int64), starts)
             sums.append(np.diff(np.concatenate([[0], np.cumsum(of_word)])[starts]))
         return pa.RecordBatch.from_arrays(
@@ -234,14 +237,14 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         first = 0
-        for at in [*np.flatnonzero(batch.column("starts").is_valid().to_numpy(zero_copy_only=False)), batch.num_rows]:
+        for at in [*np.flatnonzero(batch.column("texts").is_valid().to_numpy(zero_copy_only=False)), batch.num_rows]:
             if at > first:
                 part = batch.slice(first, at - first)
-                values.append(np.stack([part.column(c).to_numpy() for c in ("code", "known", "base", "score")], axis=1))
+                values.append(np.stack([part.column(c).to_numpy() for c in ("code", "c", "score")], axis=1))
             if at < batch.num_rows:
                 if block:
                     yield summed()
-                block, values = batch.slice(at, 1).to_pylist()[0], []
+                block, values = batch.column("texts")[int(at)].as_py(), []
             first = at + 1
     if block:
         yield summed()
@@ -274,22 +277,20 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
             scores = trie.score(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "c", "score"])
 
-    def base(count: str) -> Column:
-        return F.log10((F.expr(count) + 0.1) / (total + 0.1 * (distinct + 1)))
-
+    room = total + 0.1 * (distinct + 1)
     ends = texts / total if total else 0.5
     ends = min(max(ends, 1e-9), 1 - 1e-9)
     scored = words.mapInArrow(score, "word binary, c long, score double").select(
-        "word", (F.col("c") > 0).cast("double").alias("known"), base("c").alias("base"),
-        (F.col("score") + float(np.log10(1 - ends))).alias("score"),
-    )
-    told = of_block.join(scored, "word").select("block", "code", "known", "base", "score")
-    held_blocks = blocks.where("code IS NULL").select("block", "docs", "held", "starts", "codes")
+        "word", "c", (F.col("score") + float(np.log10(1 - ends))).alias("score")
+    )
+    told = of_block.join(scored, "word").select("block", "code", "c", F.col("score").cast("float").alias("score"))
+    held_blocks = blocks.where("code IS NULL").select("block", F.struct("docs", "held", "starts", "codes").alias("texts"))
     together = held_blocks.unionByName(told, allowMissingColumns=True)
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = together.repartition(width, "block").sortWithinPartitions("block", F.col("code").isNotNull())
     sums = together.mapInArrow(
-        _sum_blocks, "doc_id long, held_out boolean, n_words long, n_known long, base double, score double"
+        lambda rows: _sum_blocks(rows, room),
+        "doc_id long, held_out boolean, n_words long, n_known long, base double, score double",
     )
     return sums.select(
         "doc_id",
@@ -297,6 +298,6 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
         (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_known") + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + base(f"{texts}L")).alias("base_score"),
+        (F.col("base") + float(np.log10((texts + 0.1) / room))).alias("base_score"),
         (F.col("score") + float(np.log10(ends))).alias("score"),
     )
