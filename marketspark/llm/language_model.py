@@ -172,8 +172,9 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield counted(words, weights)
 
 
-def learn_contexts(words: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
+def learn_contexts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts for a trie, from all words (word, c); frequent contexts are kept as far as MOST_SYMBOLS allows."""
+    scratch = Scratch(words.sparkSession, "contexts")
     counts = words.where("c > 0").select("word", "c").mapInArrow(_count_contexts, "key long, n long")
     counts = scratch.keep(counts.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
     # An eighth of an octave is fine enough; the levels are few whatever the corpus.
@@ -185,6 +186,7 @@ def learn_contexts(words: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.n
             break
         least = found
     kept = counts.where(level >= least).toArrow()
+    scratch.remove()
     return kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
 
 
@@ -269,7 +271,7 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     texts = docs.where(~held).count()
     total, distinct = total + texts, distinct + (texts > 0)
 
-    shared = docs.sparkSession.sparkContext.broadcast(learn_contexts(words, scratch))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_contexts(words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = ByteTrie(*shared.value)
