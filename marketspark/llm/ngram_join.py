@@ -376,17 +376,24 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
         named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         return _shingle_sets(present, first.join(named, "set_id", "left_semi").select("doc_id"), width)
 
+    def links_of(pairs: DataFrame) -> DataFrame:
+        # The arrays take about as much room as the texts, so they go once they are compared.
+        arrays = Scratch(docs.sparkSession, "shingles")
+        links = scratch.keep(_links(pairs, arrays.keep(sets_of(pairs), "shingles")), "links")
+        arrays.remove()
+        return links
+
     meetings = met.groupBy("member", "leader").agg(F.count("*").alias("n"))
     led = meetings.groupBy("member").agg(F.max(F.struct("n", "leader")).alias("most"))
     pairs = led.select(F.col("most.leader").alias("a"), F.col("member").alias("b"))
     pairs = scratch.keep(_possible(pairs, signatures), "led")
-    links = scratch.keep(_links(pairs, scratch.keep(sets_of(pairs), "shingles")), "links")
+    links = links_of(pairs)
     labels = connected_components(links, scratch)
 
     for most in (PARTNERS, None):
         found = scratch.keep(_unconnected(met, labels, first.select("set_id", "bits"), most), "tiles")
         pairs = scratch.keep(_possible(found.where("a IS NOT NULL").select("a", "b"), signatures), "pairs")
-        links = scratch.keep(links.union(_links(pairs, scratch.keep(sets_of(pairs), "shingles"))), "links")
+        links = links.union(links_of(pairs))
         labels = connected_components(links, scratch)
         met = met.join(found.where("shingle IS NOT NULL").select("shingle").distinct(), "shingle", "left_semi")
 
