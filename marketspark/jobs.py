@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import approx, buyers, carts, catalog, checkout, directory, quality, restock, reviews, sellers
+from marketspark.operators import approx, buyers, carts, catalog, checkout, directory, payouts, quality, restock, reviews, sellers
 from marketspark.operators.changes import accounts as change_accounts
 from marketspark.operators.changes import carts as change_carts
 from marketspark.operators.changes import misc as change_misc
@@ -449,3 +449,7 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_stock_offers(spark: SparkSession, folder: str) -> DataFrame:
     return restock.low_stock_offers(_m(spark, folder), as_of=AS_OF, days=30)
+
+
+def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    return payouts.seller_payouts(_m(spark, folder))

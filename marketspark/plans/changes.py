@@ -40,7 +40,7 @@ CHAINS = (
 
 
 def _run_chain(state: Marketplace, batch: DataFrame, chain, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
-    """Apply one chain of families; returns ({table: new table}, rejects)."""
+    """Apply one chain of operators; returns ({table: new table}, rejects)."""
     changed: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
     for table, operator, ops in chain:

@@ -16,7 +16,7 @@ from marketspark.operators import (
     sellers_sql,
 )
 from marketspark.operators.changes import catalog_changes_sql, changes_sql, more_changes_sql
-from marketspark.operators import checkout_sql, restock_sql
+from marketspark.operators import checkout_sql, payouts_sql, restock_sql
 from marketspark.plans import snapshot_sql
 from oracle import compare, duck
 
@@ -91,6 +91,7 @@ CASES = [
     ("allocate_stock", jobs.allocate_stock, checkout_sql.ALLOCATE_STOCK),
     ("price_orders", jobs.price_orders, checkout_sql.PRICE_ORDERS),
     ("low_stock_offers", jobs.low_stock_offers, restock_sql.LOW_STOCK_OFFERS),
+    ("seller_payouts", jobs.seller_payouts, payouts_sql.SELLER_PAYOUTS),
 ]
 
 
