@@ -11,7 +11,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import approx, buyers, carts, catalog, checkout, directory, payouts, quality, restock, reviews, sellers
+from marketspark.operators import (
+    approx,
+    buyers,
+    carts,
+    catalog,
+    checkout,
+    directory,
+    payouts,
+    quality,
+    restock,
+    reviews,
+    sellers,
+)
 from marketspark.operators.changes import accounts as change_accounts
 from marketspark.operators.changes import carts as change_carts
 from marketspark.operators.changes import misc as change_misc
