@@ -38,9 +38,10 @@ def effective_price(m: Marketplace, products: DataFrame | None = None) -> DataFr
     ``products`` restricts the answer to some products; the offers are then
     semi-joined to them before aggregating.
     """
-    products = m.products if products is None else products
     offers = m.inventory.where((F.col("quantity") > 0) & F.col("seller_price").isNotNull())
-    if products is not m.products:
+    if products is None:
+        products = m.products
+    else:
         offers = offers.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     cheapest = offers.groupBy("product_id").agg(F.min("seller_price").alias("_offer"))
     return (
