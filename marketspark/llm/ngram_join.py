@@ -138,15 +138,19 @@ def _first_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], widt
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shingle, leader, member, ...): each set beside the smallest one of similar size at its shingle.
 
-    Rows come sorted by shingle, size and set; only the last leader is carried from batch to batch.
+    A set that leads others while smaller ones of similar size stand at its shingle is led by the next
+    smaller one. Rows come sorted by shingle, size and set; only the last leader and the last set are
+    carried from batch to batch.
     """
     carried = [np.zeros(0, np.int64)] * 3
     for batch in batches:
+        told = len(carried[0])
         rows = [np.concatenate([c, x.to_numpy().astype(np.int64)]) for c, x in zip(carried, batch.columns)]
         shingle, set_id, n = rows
         if not len(shingle):
             continue
-        new = np.r_[True, shingle[1:] != shingle[:-1]]
+        begins = np.r_[True, shingle[1:] != shingle[:-1]]
+        new = begins.copy()
         while True:
             leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             outgrown = n * LEAST > n[leader] * 100
@@ -155,8 +159,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not first.any():
                 break
             new |= first
-        carried = [x[leader[-1:]] for x in rows]
+        carried = [x[np.unique([leader[-1], len(leader) - 1])] for x in rows]
+        before = np.maximum(np.arange(len(new)) - 1, 0)
+        leader = np.where(new & ~begins & (n * LEAST <= n[before] * 100), before, leader)
         kept = set_id != set_id[leader]
+        kept[:told] = False
         led = leader[kept]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (shingle[kept], set_id[led], n[led], set_id[kept], n[kept])],

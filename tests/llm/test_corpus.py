@@ -59,7 +59,11 @@ def vocabulary():
 
 
 def test_near_copies_equal_all_pairs(spark, texts):
-    sets = {}
+    # Texts that begin alike: the longest is near the second one but not the shortest.
+    nested = [
+        (20000 + 3 * i + k, " ".join(f"v{i}x{j}" for j in range(n))) for i in range(60) for k, n in enumerate((104, 105, 138))
+    ]
+    texts, sets = texts + nested, {}
     for doc, text in texts:
         w = words(text)
         sets[doc] = {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
