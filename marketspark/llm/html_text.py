@@ -19,7 +19,14 @@ from marketspark.llm.batches import with_columns
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never shown.
-UNSEEN = set("script style head title template noscript iframe object svg math canvas audio video datalist".split())
+UNSEEN = set("script style head title template noscript iframe object canvas audio video datalist".split())
+#: Parts of drawings and formulas that are not shown where they stand.
+UNDRAWN = {
+    "svg": set("defs desc metadata symbol clippath mask pattern marker".split()),
+    "math": {"annotation", "annotation-xml"},
+}
+#: Elements that can stand in a head; any other, and any text, begins the body.
+HEADED = set("base basefont bgsound link meta noframes noscript script style template title head html".split())
 #: Blocks that have a blank line around them, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 PLAIN = set(
@@ -77,20 +84,25 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEADED:
+            self._end({"head"}, set())  # the body may begin without its tag
         if tag in ENDS:
             self._end(*ENDS[tag])
-        elif self.open[-1].tag == "head" and tag not in UNSEEN and tag not in VOID:
-            self._end({"head"}, set())  # the body begins without its tag
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self.handle_starttag("tr", [])
         element = Element(tag, dict(attrs))
+        if any(self.counts[outer] and tag in tags for outer, tags in UNDRAWN.items()):
+            element.attributes["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
             self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes only void elements
+        drawn = tag in UNDRAWN or (any(self.counts[outer] for outer in UNDRAWN) and not self.counts["foreignobject"])
+        self.handle_starttag(tag, attrs)
+        if drawn and tag not in VOID:  # elsewhere a slash closes only void elements
+            self._end({tag}, set())
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -99,6 +111,8 @@ class TreeBuilder(HTMLParser):
             self._end({tag}, set() if tag in ("table", "body", "html") else {"table", "td", "th"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._end({"head"}, set())
         self.open[-1].children.append(data)
 
 
@@ -200,6 +214,8 @@ def page_text(html: str | None) -> str:
                 flow = Flow()
             elif tag == "pre":
                 kept += 1
+            elif tag == "text":  # labels of a drawing stand apart
+                flow.space = True
             steps.append((node, True))
             steps += [(child, False) for child in reversed(node.children)]
             continue
@@ -216,6 +232,8 @@ def page_text(html: str | None) -> str:
             flow.marks.pop()
         elif tag == "pre":
             kept -= 1
+        elif tag == "text":
+            flow.space = True
         if tag in SPACED or tag in PLAIN:
             flow.start_line(tag in SPACED and not (tag in ("ul", "ol") and lists))
     return flow.text()

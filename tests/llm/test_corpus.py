@@ -190,6 +190,11 @@ def test_page_layout():
         "<div hidden>no</div><table><tr><th>Name<th>N<tr><td>d<td>22</table><script>var t='</p>'</script>end"
     )
     assert html_text.page_text(page) == "- a\n- b\n  3. x\n\nOne two\n\nthree\nfour&\n\nName  N\nd     22\n\nend"
+    for start in ("<div>all of it</div>", "all of it", "<p>all of it", "<b>all</b> of it", "<table><td>all of it</table>"):
+        assert html_text.page_text(f"<html><head>\n<meta name=a>\n<title>T</title>\n{start}") == "all of it"
+    drawing = "<svg><title>T</title><path/><defs/><text>one</text><text>two</text><defs><text>no</text></defs></svg>"
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>"
+    assert html_text.page_text(f"{drawing} and {formula}<svg/>.") == "one two and x=2."
     assert html_text.page_text(None) == "" and html_text.page_text("<div>" * 20000 + "x") == "x"
 
 
