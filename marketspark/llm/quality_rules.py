@@ -4,7 +4,9 @@ A cutoff that drops junk also drops some good documents. For each stratum (langu
 cutoffs are tried from loose to strict on documents labelled good. An exact binomial test decides
 whether at most a share of `risk` of good documents is lost; the strictest cutoff before the first
 failure is taken. Testing in a fixed order needs no correction within a rule, and the error level is
-divided by the number of rules and strata. A stratum with too few labels gets no cutoff.
+divided by the number of rules and strata. A stratum with too few labels to show a loss of at most
+`risk` is held to the least share that its labels can show, up to `most_risk`; one with fewer labels
+still gets no cutoff.
 Everything runs as Spark SQL expressions.
 """
 
@@ -52,12 +54,12 @@ RULES = {
 #: Cutoffs tried for each rule, loosest first.
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.17, 0.14, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03]
 
-#: P(X <= k) for X ~ Binomial(n, risk), summed in logarithms.
+#: P(X <= k) for X ~ Binomial(n, r), summed in logarithms.
 BINOMIAL_TAIL = """
     exp(aggregate(
         if(k = 0, cast(array() AS array<bigint>), sequence(1L, greatest(k, 1L))),
-        struct(n * ln(1 - {risk}D) AS term, n * ln(1 - {risk}D) AS total),
-        (a, i) -> transform(array(a.term + ln((n - i + 1) / i * {risk}D / (1 - {risk}D))), t ->
+        struct(n * ln(1 - r) AS term, n * ln(1 - r) AS total),
+        (a, i) -> transform(array(a.term + ln((n - i + 1) / i * r / (1 - r))), t ->
             struct(t AS term, greatest(a.total, t) + ln(1 + exp(-abs(a.total - t))) AS total))[0],
         a -> a.total))
 """
@@ -80,11 +82,11 @@ def text_facts(docs: DataFrame) -> DataFrame:
     )
 
 
-def certified_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
+def certified_cutoffs(good: DataFrame, risk: float, most_risk: float, error: float) -> DataFrame:
     """(stratum, cutoffs): for each stratum a map from rule to cutoff, from facts of good documents.
 
     With probability 1 - `error`, no rule loses more than a share of `risk` of any stratum's good
-    documents.
+    documents, or of up to `most_risk` where a stratum has too few labels for that.
     """
     above = [
         F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
@@ -96,10 +98,11 @@ def certified_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
     tests = counts.crossJoin(F.broadcast(strata)).select("stratum", "strata", "n", F.explode("tests").alias("t"))
     tests = tests.select("stratum", "strata", "n", "t.rule", "t.cutoff", "t.k")
     level = F.lit(error / len(RULES)) / F.col("strata")
+    # What n labels show when a cutoff loses none of them; the margin is for rounding.
+    shown = 1 - F.pow(level * (1 - 1e-9), 1 / F.col("n"))
+    tests = tests.withColumn("r", F.greatest(F.lit(risk), F.least(F.lit(most_risk), shown)))
     # Above the expected count the test cannot pass, so the sum stays short.
-    passed = F.when(F.col("k") > F.col("n") * risk, False).otherwise(
-        F.expr(BINOMIAL_TAIL.format(risk=risk)) <= level
-    )
+    passed = F.when(F.col("k") > F.col("n") * F.col("r"), False).otherwise(F.expr(BINOMIAL_TAIL) <= level)
     tests = tests.withColumn("passed", passed)
     failed = F.max(F.when(~F.col("passed"), F.col("cutoff")))
     chosen = tests.groupBy("stratum", "rule").agg(failed.alias("failed"), F.collect_list("cutoff").alias("all"))
@@ -108,7 +111,9 @@ def certified_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
     return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.005, error: float = 0.05) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, risk: float = 0.005, most_risk: float = 0.02, error: float = 0.05
+) -> DataFrame:
     """Facts of every document with `base_failed` and `kept`.
 
     A document fails the base test with fewer than ten words or with more than a fifth of its words in
@@ -120,7 +125,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.005, error
     facts = text_facts(docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text"))
     facts = scratch.keep(facts, "facts")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = scratch.keep(certified_cutoffs(facts.join(good, "doc_id"), risk, error), "cutoffs")
+    cutoffs = scratch.keep(certified_cutoffs(facts.join(good, "doc_id"), risk, most_risk, error), "cutoffs")
     failed = F.lit(False)
     for rule, measure in RULES.items():
         failed = failed | F.coalesce(F.expr(f"{measure} > cutoffs['{rule}']"), F.lit(False))

@@ -162,6 +162,15 @@ def test_rule_facts_equal_direct_counts(spark, texts):
         assert found[doc] == (len(w), sum(map(len, w)), symbols, len(lines) - len(set(lines)), len(covered), failed)
 
 
+def test_few_labels_certify_a_cutoff(spark):
+    good = [(i, " ".join(f"word{i}x{j}" for j in range(12)), "de") for i in range(400)]
+    docs = spark.createDataFrame([*good, (900, "a# b# c# d# e# f# g# h# i# j# k# l#", "de")], f"{DOCS}, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good], "doc_id long, quality int")
+    dropped = {n: [r.doc_id for r in quality_rules.judge_quality(docs, labels.where(f"doc_id < {n}")).where("NOT kept").collect()]
+               for n in (100, 400)}
+    assert dropped == {100: [], 400: [900]}
+
+
 def test_edited_passages_are_found(spark):
     item = " ".join(f"item{i}" for i in range(40))
     edited = item.replace("item20", "other")
