@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.sources.scratch import Scratch
+
 VERSION = "WARC/1.1\r\n"
 #: Records end with two empty lines.
 END = "\r\n\r\n"
@@ -55,40 +57,46 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, captured:
     """Write (page_id, url, html) as WARC files to the new folder `path`.
 
     NULL html is an empty payload and NULL url an empty address. Of equal payloads of at least
-    `least_bytes`, that of the smallest page_id becomes the response.
+    `least_bytes`, that of the smallest page_id becomes the response. Every row is a capture of its own,
+    also where its page_id is NULL or repeated: record names hold a random part beside the page_id. It is
+    stored with the pages first, so that revisits name the response that is written.
     """
     pages = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
-    pages = pages.withColumn("digest", _base32_sha1(F.col("html")))
+    scratch = Scratch(pages.sparkSession, "captures")
+    capture = F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.uuid())
+    pages = scratch.keep(pages.withColumns({"digest": _base32_sha1(F.col("html")), "capture": capture}), "pages")
     repeated = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-    repeated = repeated.agg(F.min("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1").drop("n")
+    earliest = F.min(F.struct(F.col("page_id").isNull(), "page_id", "capture"))["capture"]
+    repeated = repeated.agg(earliest.alias("first_capture"), F.count("*").alias("n")).where("n > 1").drop("n")
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    pages = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
+    pages = pages.withColumn("salt", F.pmod(F.xxhash64("capture"), F.lit(SALTS)))
     pages = pages.join(repeated.withColumn("salt", salts), ["digest", "salt"], "left")
 
-    def name(page: str, part: str) -> Column:
-        return F.concat(F.lit("<urn:capture:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(f":{part}>"))
+    def name(capture: str, part: str) -> Column:
+        return F.concat(F.lit("<urn:capture:"), F.col(capture), F.lit(f":{part}>"))
 
     about = [("WARC-Date", F.lit(captured)), ("WARC-Target-URI", F.col("url"))]
-    concurrent = [*about, ("WARC-Concurrent-To", name("page_id", "response"))]
+    concurrent = [*about, ("WARC-Concurrent-To", name("capture", "response"))]
     digest = [*about, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))]
-    origin = [("WARC-Refers-To", name("first_page", "response")), ("WARC-Profile", F.lit(PROFILE))]
+    origin = [("WARC-Refers-To", name("first_capture", "response")), ("WARC-Profile", F.lit(PROFILE))]
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length("html").cast("string"), F.lit("\r\n\r\n"),
     )
     request = F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1\r\n\r\n"))
-    response = _record("response", name("page_id", "response"), digest, F.concat(http, "html"))
-    revisit = _record("revisit", name("page_id", "response"), [*digest, *origin], http)
+    response = _record("response", name("capture", "response"), digest, F.concat(http, "html"))
+    revisit = _record("revisit", name("capture", "response"), [*digest, *origin], http)
     records = [
-        _record("request", name("page_id", "request"), concurrent, request),
-        F.when(F.col("first_page") != F.col("page_id"), revisit).otherwise(response),
-        _record("metadata", name("page_id", "metadata"), concurrent, F.concat(F.lit("via: "), "url", F.lit("\r\n"))),
+        _record("request", name("capture", "request"), concurrent, request),
+        F.when(F.col("first_capture") != F.col("capture"), revisit).otherwise(response),
+        _record("metadata", name("capture", "metadata"), concurrent, F.concat(F.lit("via: "), "url", F.lit("\r\n"))),
     ]
     joined = pages.select(F.concat_ws(END, *records).alias("value"))
     joined.write.option("lineSep", END).option("compression", "gzip").text(path)
+    scratch.remove()
 
 
 def record_fields(headers: dict[str, str], block: bytes) -> dict[str, object]:

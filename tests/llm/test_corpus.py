@@ -193,6 +193,16 @@ def test_archives_round_trip(spark):
         assert found[page] == (len(data), digest, *kind)
 
 
+def test_every_page_is_a_capture(spark):
+    pages = [(None, "a", "x"), (None, "a", "x"), (None, "b", "yy"), (4, "c", "x"), (4, "c", "x"), (4, "d", "zzz"), (5, "e", "yy")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = warc.archive_pages(frame, new_output_dir(spark, "archives")).collect()
+    expected = [(None, 1, "revisit", 4)] * 2 + [(None, 2, "revisit", 5), (5, 2, "response", None)]
+    expected += [(4, 1, "response", None), (4, 1, "revisit", 4), (4, 3, "response", None)]
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_page_layout():
     page = (
         "<head><title>T</title><body><ul><li>a<li>b<ol start=3><li>x</ol></ul><p>One <b>two<p>three<br>four&amp;"
