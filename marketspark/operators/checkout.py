@@ -24,6 +24,7 @@ nothing.  Rounds are needed only where requests compete for the same stock.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -288,21 +289,20 @@ def merge_ledgers(a: Ledger, b: Ledger, scratch: Scratch, tag: str) -> Ledger:
 STATE = ("order_headers", "order_lines", "inventory", "accounts", "cart_items")
 
 
-def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, scratch: Scratch | None = None
-             ) -> CheckoutResult:
-    """Apply competing checkout requests in admission rounds.
+def checkout(m: Marketplace, reqs: DataFrame, scratch: Scratch | None = None) -> CheckoutResult:
+    """Apply competing checkout requests in admission rounds, until all are decided.
 
-    Outcomes carry seq, uid, round, status ('accepted', 'rejected' or
-    'deferred' after ``max_rounds``), reason, order_id and total.  Rounds
-    write only their verdicts and ledger entries (sized by the requests);
-    the state each round sees is the base tables plus the ledger so far.
+    Outcomes carry seq, uid, round, status ('accepted' or 'rejected'),
+    reason, order_id and total.  Rounds write only their verdicts and ledger
+    entries (sized by the requests); the state each round sees is the base
+    tables plus the ledger so far.
     """
     scratch = scratch or Scratch(m.spark, "checkout")
     open_reqs = scratch.keep(reqs.select("seq", "uid", "coupon", "ts"), "requests")
     ids = scratch.keep(id_bases(m, open_reqs), "ids")
     ledger = Ledger.empty(m.spark)
     outcomes = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         state = current_state(m, ledger)
         current = open_reqs
         verdicts, alloc, priced = judge(state, current)
@@ -334,17 +334,13 @@ def checkout(m: Marketplace, reqs: DataFrame, max_rounds: int = 50, scratch: Scr
             )
         )
         decided = scratch.keep(decided, f"r{round_no}-outcomes")
+        if decided.isEmpty() and not open_reqs.isEmpty():
+            raise ValueError("no open request can be decided; each needs a seq of its own")
         ledger = merge_ledgers(ledger, entries, scratch, f"r{round_no}")
         outcomes.append(decided)
         open_reqs = scratch.keep(open_reqs.join(decided.select("seq"), "seq", "left_anti"), f"r{round_no}-open")
         if open_reqs.isEmpty():
             break
-    else:
-        outcomes.append(
-            open_reqs.select("seq", "uid", F.lit(max_rounds + 1).alias("round"), F.lit("deferred").alias("status"),
-                             F.lit("max_rounds").alias("reason"), F.lit(None).cast("long").alias("order_id"),
-                             F.lit(None).cast("decimal(38,2)").alias("total"))
-        )
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)

@@ -10,8 +10,7 @@ from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
 
-def run_checkout_batch(spark: SparkSession, m: Marketplace, requests: DataFrame | None = None,
-                       max_rounds: int = 50) -> DataFrame:
+def run_checkout_batch(spark: SparkSession, m: Marketplace, requests: DataFrame | None = None) -> DataFrame:
     """Check out all requests competing for stock; returns the outcomes.
 
     Each round's state is written to the run's scratch folder, so a round
@@ -20,7 +19,7 @@ def run_checkout_batch(spark: SparkSession, m: Marketplace, requests: DataFrame
     """
     scratch = Scratch(spark, "checkout")
     requests = m.checkout_requests if requests is None else requests
-    result = checkout(m, requests, max_rounds=max_rounds, scratch=scratch)
+    result = checkout(m, requests, scratch=scratch)
     tables = {t: result.state.table(t) for t in STATE}
     _, written = write_snapshot(spark, "checkout-result", {**tables, "outcomes": result.outcomes})
     scratch.remove()
