@@ -19,6 +19,7 @@ from marketspark.llm import (
     ngram_join,
     quality_model,
     quality_rules,
+    source_mix,
     warc,
     word_pieces,
 )
@@ -85,3 +86,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as counts and digests."""
     return bpe.token_digests(_table(spark, folder, "documents"), _vocabulary(spark))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources by weight takes of each document."""
+    return source_mix.mix_sources(_table(spark, folder, "documents")).taken()
