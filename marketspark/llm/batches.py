@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: A batch is worked on in slices of about this many bytes, so that a run of very long texts
-#: does not multiply a worker's memory. A single longer row makes a slice of its own.
-SLICE_BYTES = 48 << 20
+#: does not multiply a worker's memory: words and shingles take many times the room of their text. A single longer row makes a slice of its own.
+SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

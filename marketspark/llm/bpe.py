@@ -28,9 +28,9 @@ CUT = regex.compile(
 SPANNING = r"[\t-\r\x{85}\pZ] ([\t-\r\x{85}\pZ]|\z)"
 NO_PAIR = np.iinfo(np.int64).max
 #: Cells of the largest matrix of pieces worked on at once.
-CELLS = 1 << 19
+CELLS = 1 << 18
 #: Bytes of text or ids worked on at once; their pieces take many times as much memory.
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -256,10 +256,28 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str =
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add the column `text` encoded (`token_ids`) and decoded again (`decoded`), in one step.
+
+    A worker thus holds the vocabulary once. See `encode` and `decode`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def prepare() -> Callable[[pa.Array], list[pa.Array]]:
+        coder = ByteBpe(shared.value)
+
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids = coder.encode(texts)
+            return [ids, coder.decode(ids)]
+
+        return there_and_back
+
+    return with_columns(docs, "text", "token_ids array<int>, decoded string", prepare, PART_BYTES)
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document the number of its tokens and digests of their ids and of the decoded text."""
-    encoded = encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", "token_ids")
-    return decode(encoded, vocabulary).select(
+    return round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

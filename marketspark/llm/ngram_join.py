@@ -76,29 +76,40 @@ def _distinct(sets: list[np.ndarray]) -> dict[int, np.ndarray]:
 def _survey(docs: DataFrame, width: int) -> DataFrame:
     """Rows (doc_id, n, set_id, bits, fine) of documents, and rows (shingle, n) of locally common shingles."""
 
+    names = ["doc_id", "n", "set_id", "bits", "fine", "shingle"]
+
+    def common(held: list[np.ndarray], docs: int) -> pa.RecordBatch:
+        # Half the global share, as a common shingle may be a little rarer here.
+        often = max(2, docs // (2 * COMMON))
+        counted = np.zeros(1 << 20, np.int64)
+        for part in held:
+            counted += np.bincount((part >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        held = [part[counted[(part >> np.uint64(44)).astype(np.int64)] >= often] for part in held]
+        found, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        found, counts = found[counts >= often], counts[counts >= often]
+        nothing = [pa.nulls(len(found), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())]
+        return pa.RecordBatch.from_arrays(
+            [nothing[0], pa.array(counts, pa.int64()), *nothing[1:], pa.array(found.view(np.int64))], names
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held = []
             for part in slices(batch):
                 sets = _sorted_sets(part.column(1), width)
-                held = np.concatenate([*_distinct(sets).values(), np.zeros(0, np.uint64)])
-                # Half the global share, as a common shingle may be a little rarer here.
-                often = max(2, len(sets) // (2 * COMMON))
-                slot = (held >> np.uint64(44)).astype(np.int64)
-                held = held[np.bincount(slot, minlength=1 << 20)[slot] >= often]
-                common, counts = np.unique(held, return_counts=True)
-                common, counts = common[counts >= often], counts[counts >= often]
-                nothing = [None] * len(common)
+                held.append(np.concatenate([*_distinct(sets).values(), np.zeros(0, np.uint64)]))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.concat_arrays([part.column(0), pa.array(nothing, pa.int64())]),
-                        pa.array([len(s) for s in sets] + counts.tolist(), pa.int64()),
-                        pa.array([_set_id(s) if len(s) else None for s in sets] + nothing, pa.int64()),
-                        pa.array([_bitmap(s) if len(s) else None for s in sets] + nothing, pa.binary()),
-                        pa.array([_fine_bitmap(s) if len(s) else None for s in sets] + nothing, pa.binary()),
-                        pa.array([None] * len(sets) + common.view(np.int64).tolist(), pa.int64()),
+                        part.column(0),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                        pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary()),
+                        pa.array([_fine_bitmap(s) if len(s) else None for s in sets], pa.binary()),
+                        pa.nulls(len(sets), pa.int64()),
                     ],
-                    ["doc_id", "n", "set_id", "bits", "fine", "shingle"],
+                    names,
                 )
+            yield common(held, batch.num_rows)
 
     return docs.mapInArrow(run, "doc_id long, n long, set_id long, bits binary, fine binary, shingle long")
 
