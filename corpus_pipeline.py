@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text back."""
     vocabulary = bpe.read_vocabulary(spark, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), vocabulary)
     return decoded.selectExpr("doc_id", "token_ids", "decoded = coalesce(text, '') AS exact")
 
 

@@ -395,7 +395,13 @@ def price_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkout_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.run_checkout_batch(spark, _m(spark, folder))
+    """Which requests became orders, and what they cost."""
+    return checkout_batch_outcomes(spark, folder).drop("balance", "lines")
+
+
+def checkout_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every checkout request in seq order, with the stock and balances that it left."""
+    return orders.write_checkouts(spark, _m(spark, folder))[1]["outcomes"]
 
 
 # Approximate statistics

@@ -1,38 +1,16 @@
-"""Checkout: judge, allocate, price and apply many checkout requests at once.
+"""Judge checkout requests alone, each against one snapshot: balance, stock and price.
 
-``checkout_precheck``, ``allocate_stock`` and ``price_orders`` judge each
-request alone against one snapshot.  ``checkout`` resolves competition
-between requests for the same stock in rounds:
-
-1. every open request is judged against the current state; per buyer, the
-   requests before the buyer's first passing one are rejected (final), the
-   first passing one becomes a candidate, later ones wait;
-2. the candidates' demand is summed per offer in seq order, and a candidate
-   is admitted when all its lines fit (the lowest seq always fits, so every
-   round makes progress);
-3. admitted requests become orders, stock and balances move, carts empty;
-   an admitted buyer's later requests are rejected as 'empty_cart', which is
-   all they could ever see.
-
-Within a round stock only falls and other buyers' balances only rise, so an
-admitted request stays valid.  The result equals a serial run ordered by
-round, then the round's rejections, then its admissions by seq (each
-followed by its buyer's empty-cart rejections).  A rejected request changes
-nothing.  Rounds are needed only where requests compete for the same stock.
+Requests that compete for stock are settled in ``operators/settlement.py``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.money import coupon_discount, floored_total, wide
 from marketspark.operators.carts import cart_value
-from marketspark.schema import MONEY, TABLES
-from marketspark.sources.scratch import Scratch
+from marketspark.schema import MONEY
 from marketspark.sources.tables import Marketplace
 
 
@@ -64,61 +42,70 @@ def _request_lines(m: Marketplace, reqs: DataFrame) -> DataFrame:
     return reqs.select("seq", "uid").join(items, "uid").join(products, "product_id")
 
 
-def allocate_stock(m: Marketplace, reqs: DataFrame) -> DataFrame:
-    """One row per (request, cart line): the seller and price each line takes.
+def _pick_single(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """(seq, line_id, seller, price) of lines that share their product with no other line of the request.
 
-    Lines are taken by line id; a line takes its own seller's offer if the
-    remaining stock covers it, else the lowest seller id whose remaining stock
-    does.  Lines are never split.  Only lines of the same product can compete,
-    so each (request, product) group is folded on its own over that product's
-    offers.  If any line finds no seller the whole request is
-    'insufficient_stock'.
+    Most take their own seller's offer, by one join; only the others look at all offers of the product.
     """
-    lines = _request_lines(m, reqs)
-    demanded = lines.select("product_id").distinct()
-    offers = (
-        m.inventory.join(demanded, "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("seller_id", "quantity"))).alias("_stock"),
-            F.map_from_entries(F.collect_list(F.struct("seller_id", "seller_price"))).alias("_prices"),
-        )
+    own = stock.withColumnRenamed("_seller", "_own")
+    tried = lines.join(own, ["product_id", "_own"], "left")
+    covered = F.coalesce(F.col("_stock") >= F.col("quantity"), F.lit(False))
+    first = F.min(F.struct("_seller", "_offer_price"))
+    others = tried.where(~covered).select("seq", "line_id", "product_id", "quantity").join(stock, "product_id")
+    others = others.where("_stock >= quantity").groupBy("seq", "line_id").agg(first.alias("_first"))
+    return tried.where(covered).select("seq", "line_id", F.col("_own").alias("_chosen"), "_offer_price").unionByName(
+        others.select("seq", "line_id", F.col("_first._seller").alias("_chosen"), "_first._offer_price")
     )
-    groups = lines.groupBy("seq", "product_id").agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "_own", "quantity", "_list"))).alias("_lines")
+
+
+def _pick_repeated(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """As `_pick_single`, for lines of one product in one request: each sees what the ones before it left."""
+    offers = stock.join(lines.select("product_id").distinct(), "product_id", "left_semi").groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_seller", "_stock"))).alias("_stock"),
+        F.map_from_entries(F.collect_list(F.struct("_seller", "_offer_price"))).alias("_prices"),
     )
-    groups = groups.join(offers, "product_id", "left").withColumn(
-        "_stock", F.coalesce("_stock", F.create_map().cast("map<bigint,int>"))
+    groups = lines.groupBy("seq", "product_id").agg(
+        F.sort_array(F.collect_list(F.struct("line_id", "_own", "quantity"))).alias("_lines")
     )
+    groups = groups.join(offers, "product_id")
 
     def take(acc, line):
-        stock = acc["stock"]
-        want = line["quantity"]
-        own_left = F.element_at(stock, line["_own"])
-        own_ok = F.coalesce(own_left >= want, F.lit(False))
+        stock, want = acc["stock"], line["quantity"]
+        own_covers = F.coalesce(F.element_at(stock, line["_own"]) >= want, F.lit(False))
         others = F.filter(F.map_entries(stock), lambda e: e["value"] >= want)
-        chosen = F.when(own_ok, line["_own"]).otherwise(F.array_min(others)["key"])
-        new_stock = F.when(
-            chosen.isNull(), stock
-        ).otherwise(
-            F.transform_values(stock, lambda k, v: F.when(k == chosen, v - want).otherwise(v))
-        )
+        chosen = F.when(own_covers, line["_own"]).otherwise(F.array_min(others)["key"])
+        left = F.transform_values(stock, lambda k, v: F.when(k == chosen, v - want).otherwise(v))
         pick = F.struct(line["line_id"].alias("line_id"), chosen.alias("seller_id"))
-        return F.struct(new_stock.alias("stock"), F.array_append(acc["picks"], pick).alias("picks"))
+        return F.struct(left.alias("stock"), F.array_append(acc["picks"], pick).alias("picks"))
 
-    start = F.struct(
-        F.col("_stock").alias("stock"),
-        F.array().cast("array<struct<line_id:bigint,seller_id:bigint>>").alias("picks"),
-    )
-    folded = groups.select("seq", "product_id", "_prices", F.aggregate("_lines", start, take)["picks"].alias("_picks"))
-    picks = folded.select("seq", "product_id", "_prices", F.explode("_picks").alias("p")).select(
+    nothing = F.array().cast("array<struct<line_id:bigint,seller_id:bigint>>")
+    start = F.struct(F.col("_stock").alias("stock"), nothing.alias("picks"))
+    picks = groups.select("seq", "_prices", F.explode(F.aggregate("_lines", start, take)["picks"]).alias("p"))
+    return picks.where("p.seller_id IS NOT NULL").select(
         "seq", F.col("p.line_id").alias("line_id"), F.col("p.seller_id").alias("_chosen"),
         F.element_at("_prices", F.col("p.seller_id")).alias("_offer_price"),
     )
-    rows = lines.join(picks, ["seq", "line_id"])
-    failed = rows.groupBy("seq").agg(F.max(F.col("_chosen").isNull().cast("int")).alias("_failed"))
+
+
+def allocate_stock(m: Marketplace, reqs: DataFrame) -> DataFrame:
+    """One row per (request, cart line): the seller and price each line takes.
+
+    Lines are taken by line id; a line takes its own seller's offer if the
+    remaining stock covers it, else the lowest seller id whose remaining stock
+    does.  Lines are never split.  Only lines of the same product can compete.
+    If any line finds no seller the whole request is 'insufficient_stock'.
+    """
+    lines = _request_lines(m, reqs)
+    stock = m.inventory.select(
+        "product_id", F.col("seller_id").alias("_seller"), F.col("quantity").alias("_stock"), F.col("seller_price").alias("_offer_price")
+    )
+    of_product = Window.partitionBy("seq", "product_id")
+    counted = lines.withColumn("_n", F.count(F.lit(1)).over(of_product))
+    picks = _pick_single(counted.where("_n = 1"), stock).unionByName(_pick_repeated(counted.where("_n > 1"), stock))
+    rows = lines.join(picks, ["seq", "line_id"], "left")
+    failed = rows.groupBy("seq").agg(F.max(F.col("_chosen").isNull()).alias("_failed"))
     rows = rows.join(failed, "seq")
-    ok = F.col("_failed") == 0
+    ok = ~F.col("_failed")
     return rows.select(
         "seq",
         "line_id",
@@ -144,204 +131,3 @@ def price_orders(m: Marketplace, reqs: DataFrame, allocations: DataFrame) -> Dat
         wide(balance - F.col("total")).alias("new_balance"),
         F.when(balance < F.col("total"), F.lit("insufficient_balance_after_select")).alias("reason"),
     )
-
-
-@dataclass
-class CheckoutResult:
-    state: Marketplace
-    outcomes: DataFrame
-
-
-def judge(m: Marketplace, reqs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(verdicts, allocations, prices) of requests judged alone against ``m``.
-
-    verdicts: seq, uid, reason (NULL when the request passes all checks).
-    """
-    pre = checkout_precheck(m, reqs).select("seq", "uid", F.col("reason").alias("_pre"))
-    alloc = allocate_stock(m, reqs)
-    stock_fail = alloc.groupBy("seq").agg(F.max("reason").alias("_stock"))
-    priced = price_orders(m, reqs, alloc)
-    verdicts = (
-        pre.join(stock_fail, "seq", "left")
-        .join(priced.select("seq", F.col("reason").alias("_price")), "seq", "left")
-        .select("seq", "uid", F.coalesce("_pre", "_stock", "_price").alias("reason"))
-    )
-    return verdicts, alloc, priced
-
-
-def admit(candidates: DataFrame, alloc: DataFrame, m: Marketplace) -> DataFrame:
-    """Requests (seq) whose lines all fit when demand is summed per offer in seq order."""
-    lines = alloc.join(candidates.select("seq"), "seq", "left_semi")
-    per_offer = lines.groupBy("seq", "seller_id", "product_id").agg(F.sum("quantity").alias("_want"))
-    stock = m.inventory.select("seller_id", "product_id", F.col("quantity").alias("_stock"))
-    w = Window.partitionBy("seller_id", "product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    fits = per_offer.join(stock, ["seller_id", "product_id"], "left").withColumn(
-        "_fits", F.sum("_want").over(w) <= F.coalesce("_stock", F.lit(0))
-    )
-    verdict = fits.groupBy("seq").agg(F.min(F.col("_fits").cast("int")).alias("_all"))
-    return verdict.where(F.col("_all") == 1).select("seq")
-
-
-@dataclass
-class Ledger:
-    """Everything accepted so far, kept apart from the base tables.
-
-    All of it grows with the number of accepted requests, not with the size
-    of the tables, so rounds never rewrite a whole table.
-    """
-
-    orders: DataFrame  # new order headers
-    lines: DataFrame  # new order lines
-    used: DataFrame  # seller_id, product_id, used: stock taken
-    moves: DataFrame  # id, delta: balance changes
-    emptied: DataFrame  # uid: buyers whose carts were checked out
-
-    @classmethod
-    def empty(cls, spark) -> "Ledger":
-        return cls(
-            spark.createDataFrame([], TABLES["order_headers"].schema),
-            spark.createDataFrame([], TABLES["order_lines"].schema),
-            spark.createDataFrame([], "seller_id bigint, product_id bigint, used bigint"),
-            spark.createDataFrame([], "id bigint, delta decimal(38,2)"),
-            spark.createDataFrame([], "uid bigint"),
-        )
-
-
-def current_state(base: Marketplace, ledger: Ledger) -> Marketplace:
-    """The base tables with the ledger applied (lazily)."""
-    inventory = base.inventory.join(ledger.used, ["seller_id", "product_id"], "left").select(
-        "seller_id", "product_id",
-        (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int").alias("quantity"), "seller_price",
-    )
-    accounts = base.accounts.join(ledger.moves, "id", "left").withColumn(
-        "balance",
-        F.when(F.col("delta").isNull(), F.col("balance")).otherwise(
-            (F.coalesce("balance", F.lit(0)) + F.col("delta")).cast(MONEY)
-        ),
-    )
-    return base.with_tables(
-        order_headers=base.order_headers.select(*TABLES["order_headers"].columns).unionByName(ledger.orders),
-        order_lines=base.order_lines.select(*TABLES["order_lines"].columns).unionByName(ledger.lines),
-        inventory=inventory.select(*TABLES["inventory"].columns),
-        accounts=accounts.select(*TABLES["accounts"].columns),
-        cart_items=base.cart_items.join(ledger.emptied, "uid", "left_anti").select(*TABLES["cart_items"].columns),
-    )
-
-
-def id_bases(base: Marketplace, reqs: DataFrame) -> DataFrame:
-    """One row: highest order and line ids, lowest request seq and cart line id.
-
-    New order ids are offset by request seq and new line ids by cart line id;
-    both are unique, so ids never collide across rounds.
-    """
-    # Four one-row aggregates.
-    return (
-        base.order_headers.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top_order"))
-        .crossJoin(base.order_lines.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top_line")))
-        .crossJoin(reqs.agg(F.min("seq").alias("_low_seq")))
-        .crossJoin(base.cart_items.agg(F.min("id").alias("_low_line")))
-    )
-
-
-def round_ledger(admitted: DataFrame, reqs: DataFrame, alloc: DataFrame, priced: DataFrame,
-                 ids: DataFrame) -> tuple[Ledger, DataFrame]:
-    """The ledger entries of one round's admitted requests, and (seq, order_id, total)."""
-    heads = (
-        admitted.join(reqs.select("seq", "uid", "ts"), "seq")
-        .join(priced.select("seq", "total"), "seq")
-        .crossJoin(F.broadcast(ids))
-        .withColumn("order_id", (F.col("_top_order") + 1 + F.col("seq") - F.col("_low_seq")).cast("long"))
-    )
-    orders = heads.select(
-        F.col("order_id").alias("id"), F.col("uid").alias("user_id"), F.col("ts").alias("order_date"),
-        F.lit("pending").alias("status"), F.col("total").cast(MONEY).alias("total_amount"),
-    )
-    lines = (
-        alloc.join(heads.select("seq", "order_id"), "seq")
-        .crossJoin(F.broadcast(ids))
-        .select(
-            (F.col("_top_line") + 1 + F.col("line_id") - F.col("_low_line")).cast("long").alias("id"),
-            "order_id", "product_id", "seller_id", "quantity", "price",
-            F.lit("pending").alias("fulfillment_status"),
-            F.lit(None).cast("timestamp_ntz").alias("fulfilled_date"),
-        )
-    )
-    used = lines.groupBy("seller_id", "product_id").agg(F.sum("quantity").cast("long").alias("used"))
-    debits = heads.select(F.col("uid").alias("id"), (-F.col("total")).cast("decimal(38,2)").alias("delta"))
-    credits = lines.select(F.col("seller_id").alias("id"),
-                           (F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("delta"))
-    moves = debits.unionByName(credits)
-    return Ledger(orders, lines, used, moves, heads.select("uid")), heads.select("seq", "order_id", "total")
-
-
-def merge_ledgers(a: Ledger, b: Ledger, scratch: Scratch, tag: str) -> Ledger:
-    return Ledger(
-        scratch.keep(a.orders.unionByName(b.orders), f"{tag}-orders"),
-        scratch.keep(a.lines.unionByName(b.lines), f"{tag}-lines"),
-        scratch.keep(a.used.unionByName(b.used).groupBy("seller_id", "product_id")
-                     .agg(F.sum("used").cast("long").alias("used")), f"{tag}-used"),
-        scratch.keep(a.moves.unionByName(b.moves).groupBy("id")
-                     .agg(F.sum("delta").cast("decimal(38,2)").alias("delta")), f"{tag}-moves"),
-        scratch.keep(a.emptied.unionByName(b.emptied).distinct(), f"{tag}-emptied"),
-    )
-
-
-STATE = ("order_headers", "order_lines", "inventory", "accounts", "cart_items")
-
-
-def checkout(m: Marketplace, reqs: DataFrame, scratch: Scratch | None = None) -> CheckoutResult:
-    """Apply competing checkout requests in admission rounds, until all are decided.
-
-    Outcomes carry seq, uid, round, status ('accepted' or 'rejected'),
-    reason, order_id and total.  Rounds write only their verdicts and ledger
-    entries (sized by the requests); the state each round sees is the base
-    tables plus the ledger so far.
-    """
-    scratch = scratch or Scratch(m.spark, "checkout")
-    open_reqs = scratch.keep(reqs.select("seq", "uid", "coupon", "ts"), "requests")
-    ids = scratch.keep(id_bases(m, open_reqs), "ids")
-    ledger = Ledger.empty(m.spark)
-    outcomes = []
-    for round_no in count(1):
-        state = current_state(m, ledger)
-        current = open_reqs
-        verdicts, alloc, priced = judge(state, current)
-        alloc = scratch.keep(alloc, f"r{round_no}-allocations")
-        # Per buyer, requests before the first passing one fail against this
-        # round's state and are rejected now; the first passing one competes
-        # for stock; later ones wait.
-        first_pass = verdicts.where(F.col("reason").isNull()).groupBy("uid").agg(F.min("seq").alias("_first"))
-        verdicts = scratch.keep(verdicts.join(first_pass, "uid", "left"), f"r{round_no}-verdicts")
-        before_first = F.col("_first").isNull() | (F.col("seq") < F.col("_first"))
-        refused = verdicts.where(F.col("reason").isNotNull() & before_first)
-        admitted = scratch.keep(admit(verdicts.where(F.col("seq") == F.col("_first")), alloc, state),
-                                f"r{round_no}-admitted")
-        entries, made = round_ledger(admitted, current, alloc, price_orders(state, current, alloc), ids)
-        # Once a buyer's request is admitted the cart is empty, so the buyer's
-        # later open requests can only find an empty cart.
-        admitted_at = admitted.join(current.select("seq", "uid"), "seq").select("uid", F.col("seq").alias("_at"))
-        emptied = (
-            current.join(admitted_at, "uid").where(F.col("seq") > F.col("_at"))
-            .select("seq", "uid", F.lit("empty_cart").alias("reason"))
-        )
-        decided = refused.select("seq", "uid", "reason").unionByName(emptied).select(
-            "seq", "uid", F.lit(round_no).alias("round"), F.lit("rejected").alias("status"), "reason",
-            F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("decimal(38,2)").alias("total"),
-        ).unionByName(
-            made.join(current.select("seq", "uid"), "seq").select(
-                "seq", "uid", F.lit(round_no).alias("round"), F.lit("accepted").alias("status"),
-                F.lit(None).cast("string").alias("reason"), "order_id", "total",
-            )
-        )
-        decided = scratch.keep(decided, f"r{round_no}-outcomes")
-        if decided.isEmpty() and not open_reqs.isEmpty():
-            raise ValueError("no open request can be decided; each needs a seq of its own")
-        ledger = merge_ledgers(ledger, entries, scratch, f"r{round_no}")
-        outcomes.append(decided)
-        open_reqs = scratch.keep(open_reqs.join(decided.select("seq"), "seq", "left_anti"), f"r{round_no}-open")
-        if open_reqs.isEmpty():
-            break
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    return CheckoutResult(current_state(m, ledger), result)

@@ -92,7 +92,7 @@ def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | N
     scratch = Scratch(spark, "changes")
     state, outcomes = apply_change_batch(m, batch, scratch)
     names = [t.name for t in STATE_TABLES]
-    unchanged = {n: state.stored_path(n) for n in names if state.stored_path(n) is not None}
+    unchanged = {n: state.stored_paths(n) for n in names if state.stored_paths(n) is not None}
     tables = {n: state.table(n) for n in names if n not in unchanged}
     result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder, unchanged)
     scratch.remove()

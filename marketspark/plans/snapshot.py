@@ -15,7 +15,7 @@ from marketspark.operators.quality import key_text, rule_findings
 from marketspark.schema import REFERENCES, STATE_TABLES, Table
 from marketspark.session import new_output_dir
 from marketspark.sources.scratch import Scratch
-from marketspark.sources.sinks import publish, write_table
+from marketspark.sources.sinks import publish, table_path, write_table
 from marketspark.sources.tables import read_table
 
 REJECTS = "rejects"
@@ -23,19 +23,23 @@ REJECTS = "rejects"
 
 def write_snapshot(
     spark: SparkSession, job: str, tables: dict[str, DataFrame], folder: str | None = None,
-    unchanged: dict[str, str] | None = None,
+    unchanged: dict[str, list[str]] | None = None, added: dict[str, DataFrame] | None = None,
 ) -> tuple[str, dict[str, DataFrame]]:
     """Write ``tables`` to a fresh folder, publish it, and return the tables read back.
 
-    ``unchanged`` maps tables the job did not touch to their existing files;
-    the manifest points at those files instead of copying them.
+    ``unchanged`` maps tables that keep all their rows to their existing files;
+    the manifest points at those files instead of copying them.  ``added`` has
+    the new rows of those that gained some; only these are written.
     """
     folder = folder or new_output_dir(spark, job)
     written = {name: write_table(df, folder, name) for name, df in tables.items()}
-    unchanged = unchanged or {}
-    publish(spark, folder, list(tables), unchanged)
-    for name, path in unchanged.items():
-        written[name] = read_table(spark, folder, name, path)
+    kept = dict(unchanged or {})
+    for name, rows in (added or {}).items():
+        write_table(rows, folder, f"{name}-added")
+        kept[name] = [*kept[name], table_path(folder, f"{name}-added")]
+    publish(spark, folder, list(tables), kept)
+    for name, paths in kept.items():
+        written[name] = read_table(spark, folder, name, paths)
     return folder, written
 
 

@@ -29,29 +29,32 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, folder: str, tables: list[str], paths: dict[str, str] | None = None) -> None:
+def publish(spark: SparkSession, folder: str, tables: list[str], paths: dict[str, list[str]] | None = None) -> None:
     """Mark a snapshot complete by writing its manifest last.
 
-    ``paths`` names tables the snapshot shares, unchanged, with an earlier
-    one; their files are referenced, not copied, so the earlier snapshot
-    must be kept while a later one points into it.
+    ``paths`` names the places of tables that share files with an earlier
+    snapshot: unchanged tables, and those that only gained rows.  The files are
+    referenced, not copied, so the earlier snapshot must be kept while a later
+    one points into it.
     """
-    paths = paths or {}
-    rows = [(t, paths.get(t) or table_path(folder, t)) for t in [*tables, *[p for p in paths if p not in tables]]]
+    paths = {**{t: [table_path(folder, t)] for t in tables}, **(paths or {})}
+    rows = [(t, path) for t, places in paths.items() for path in places]
     spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode("errorifexists").json(
         os.path.join(folder, MANIFEST)
     )
 
 
-def manifest_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Table paths of a published snapshot (empty for a plain folder of tables)."""
+def manifest_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where each table of a published snapshot lies (empty for a plain folder of tables)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, MANIFEST))
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return {}
-    # One row per table.
-    rows = spark.read.schema("table_name string, path string").json(os.path.join(folder, MANIFEST)).collect()
-    return {r["table_name"]: r["path"] for r in rows}
+    # A row per table and for each time it gained rows.
+    places: dict[str, list[str]] = {}
+    for row in spark.read.schema("table_name string, path string").json(os.path.join(folder, MANIFEST)).collect():
+        places.setdefault(row["table_name"], []).append(row["path"])
+    return places
 
 
 def write_json(df: DataFrame, folder: str) -> str:

@@ -26,14 +26,14 @@ def table_location(folder: str, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, paths: list[str] | None = None) -> DataFrame:
     """Read one table of a snapshot with its declared column types."""
-    path = path or table_location(folder, name)
+    paths = paths or [table_location(folder, name)]
     declared = TABLES.get(name)
     reader = spark.read
     if declared is not None:
         reader = reader.schema(declared.schema)
-    return reader.parquet(path)
+    return reader.parquet(*paths)
 
 
 @dataclass
@@ -47,7 +47,7 @@ class Marketplace:
     spark: SparkSession
     folder: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
-    paths: dict[str, str] = field(default_factory=dict)
+    paths: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Marketplace":
@@ -67,11 +67,11 @@ class Marketplace:
             raise KeyError(f"table {name} is not part of this marketplace")
         return read_table(self.spark, self.folder, name, self.paths.get(name))
 
-    def stored_path(self, name: str) -> str | None:
+    def stored_paths(self, name: str) -> list[str] | None:
         """The files of a table that no operator has replaced, else None."""
         if name in self.overrides or self.folder is None:
             return None
-        return self.paths.get(name) or table_location(self.folder, name)
+        return self.paths.get(name) or [table_location(self.folder, name)]
 
     def with_tables(self, **tables: DataFrame) -> "Marketplace":
         return Marketplace(self.spark, self.folder, {**self.overrides, **tables}, self.paths)

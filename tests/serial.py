@@ -430,10 +430,11 @@ def _coupon(code) -> bool:
     return code is not None and code.strip().upper() == "SAVE10"
 
 
-def replay_checkout(t, requests_in_order):
-    """Apply checkout requests one at a time in the given order.
+def replay_checkout(t, requests):
+    """Apply checkout requests one at a time in seq order.
 
-    Returns ({seq: (status, reason)}, stock {(seller, product): qty}, balances {id: balance}).
+    Returns outcomes {seq: (status, reason, total, balance, lines)}, stock {(seller, product): qty},
+    balances {id: balance} and the cart lines left.
     """
     products = {p["id"]: p for p in t["products"]}
     stock = {(i["seller_id"], i["product_id"]): i["quantity"] for i in t["inventory"]}
@@ -442,21 +443,18 @@ def replay_checkout(t, requests_in_order):
     carts = {}
     for c in t["cart_items"]:
         carts.setdefault(c["uid"], []).append(c)
-    out = {}
-    for req in requests_in_order:
-        uid = req["uid"]
-        lines = sorted((c for c in carts.get(uid, []) if c["pid"] in products), key=lambda c: c["id"])
-        balance = balances.get(uid) or Decimal("0")
+    zero = Decimal("0.00")
+
+    def judge(req, lines, balance):
+        """(reason, picks, total, stock afterwards)"""
         if not lines:
-            out[req["seq"]] = ("rejected", "empty_cart")
-            continue
-        estimate = Decimal("0")
+            return "empty_cart", None, None, stock
+        estimate = zero
         for c in lines:
             p = prices.get((c["seller_id"], c["pid"]))
             estimate += (p if p is not None else products[c["pid"]]["price"]) * c["quantity"]
         if balance < estimate:
-            out[req["seq"]] = ("rejected", "insufficient_balance")
-            continue
+            return "insufficient_balance", None, None, stock
         left = dict(stock)
         picks = []
         for c in lines:
@@ -465,27 +463,32 @@ def replay_checkout(t, requests_in_order):
                 chosen = c["seller_id"]
             else:
                 options = sorted(s for (s, p), q in left.items() if p == c["pid"] and q >= c["quantity"])
-                chosen = options[0] if options else None
-            if chosen is None:
-                picks = None
-                break
+                if not options:
+                    return "insufficient_stock", None, None, stock
+                chosen = options[0]
             left[(chosen, c["pid"])] -= c["quantity"]
             price = prices[(chosen, c["pid"])]
-            picks.append((chosen, c["pid"], c["quantity"], price if price is not None else products[c["pid"]]["price"]))
-        if picks is None:
-            out[req["seq"]] = ("rejected", "insufficient_stock")
-            continue
-        subtotal = sum((q * p for _, _, q, p in picks), Decimal("0"))
-        discount = (subtotal * Decimal("0.10")).quantize(CENT, rounding=ROUND_HALF_UP) if _coupon(req["coupon"]) \
-            else Decimal("0")
-        total = max(Decimal("0"), subtotal - discount)
+            picks.append((c["id"], c["pid"], chosen, c["quantity"], price if price is not None else products[c["pid"]]["price"]))
+        subtotal = sum((q * p for *_, q, p in picks), zero)
+        rate = Decimal("0.10") if _coupon(req["coupon"]) else zero
+        total = max(zero, subtotal - (subtotal * rate).quantize(CENT, rounding=ROUND_HALF_UP))
         if balance < total:
-            out[req["seq"]] = ("rejected", "insufficient_balance_after_select")
-            continue
-        stock = left
-        balances[uid] = balance - total
-        for seller, _, q, p in picks:
-            balances[seller] = (balances.get(seller) or Decimal("0")) + q * p
-        carts[uid] = []
-        out[req["seq"]] = ("accepted", None)
-    return out, stock, balances
+            return "insufficient_balance_after_select", None, None, stock
+        return None, picks, total, left
+
+    out = {}
+    for req in sorted(requests, key=lambda r: r["seq"]):
+        uid = req["uid"]
+        lines = sorted((c for c in carts.get(uid, []) if c["pid"] in products), key=lambda c: c["id"])
+        reason, picks, total, stock = judge(req, lines, balances.get(uid) or zero)
+        told = None
+        if reason is None:
+            changes = [(uid, -total)] + [(seller, q * p) for _, _, seller, q, p in picks]
+            for account, delta in changes:
+                if account in balances:
+                    balances[account] = (balances[account] or zero) + delta
+            carts[uid] = []
+            told = [(*pick, stock[pick[2], pick[1]], balances.get(pick[2])) for pick in picks]
+        status = "accepted" if reason is None else "rejected"
+        out[req["seq"]] = (status, reason, total, balances.get(uid) or zero, told)
+    return out, stock, balances, [c["id"] for cart in carts.values() for c in cart]
