@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators import (
     approx,
+    baskets,
     buyers,
     carts,
     catalog,
@@ -471,3 +472,23 @@ def low_stock_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_payouts(spark: SparkSession, folder: str) -> DataFrame:
     return payouts.seller_payouts(_m(spark, folder))
+
+
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product page, the five products most often bought in the same order."""
+    return baskets.frequently_bought_together(_m(spark, folder))
+
+
+def purchase_history_sorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each order line stands under every sort of its buyer's history page."""
+    return buyers.purchase_history_sorts(_m(spark, folder))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers of each first month order again later."""
+    return buyers.buyer_retention(_m(spark, folder))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers to remind of what they left in the cart a week ago or earlier."""
+    return carts.abandoned_carts(_m(spark, folder), as_of=AS_OF)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.money import line_value, wide
-from marketspark.functions.ranking import number_rows, top_k
+from marketspark.functions.ranking import HOT_KEY_ROWS, number_rows, top_k
 from marketspark.functions.text import contains, full_name
+from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
 UNKNOWN_SELLER = "Unknown Seller"
@@ -32,6 +33,28 @@ def _line_status(c: str = "fulfillment_status"):
     return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit("pending")).otherwise(F.col(c))
 
 
+# What each sort of the history page compares: values as stored, not as displayed.
+HISTORY_SORTS = {
+    "date": "order_date",
+    "amount": "total_amount",
+    "name": "product_name",
+    "status": "fulfillment_status",
+    "quantity": "quantity",
+    "seller": "firstname",
+}
+
+
+def _history_lines(m: Marketplace) -> DataFrame:
+    """Distinct lines of known orders and products, with the seller's name where there is one."""
+    lines = m.lines.select(
+        F.col("id").alias("line_id"), "order_id", "product_id", "seller_id", "quantity", "price",
+        "fulfillment_status", "fulfilled_date",
+    )
+    products = m.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    sellers = m.accounts.select(F.col("id").alias("seller_id"), "firstname", "lastname")
+    return lines.join(_orders(m), "order_id").join(products, "product_id").join(sellers, "seller_id", "left")
+
+
 def purchase_history(
     m: Marketplace,
     status: str | None = None,
@@ -39,21 +62,19 @@ def purchase_history(
     date_from: date | datetime | None = None,
     date_to: date | datetime | None = None,
     seller: str | int | None = None,
+    sort: str = "date",
+    descending: bool = True,
 ) -> DataFrame:
     """Every buyer's order lines with product, seller and order facts.
 
     Optional filters: line status ('all' disables), product-name substring,
     inclusive order-date bounds (a date bound means its midnight), and seller id
     (a non-integer seller matches nothing).  position numbers each buyer's rows
-    newest order first, ties by line id.
+    by ``sort``, one of ``HISTORY_SORTS`` (any other means date), newest order
+    first unless asked otherwise; ties by line id.
     """
-    lines = m.lines.select(
-        F.col("id").alias("line_id"), "order_id", "product_id", "seller_id", "quantity", "price",
-        "fulfillment_status", "fulfilled_date",
-    )
-    products = m.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    sellers = m.accounts.select(F.col("id").alias("seller_id"), "firstname", "lastname")
-    rows = lines.join(_orders(m), "order_id").join(products, "product_id").join(sellers, "seller_id", "left")
+    rows = _history_lines(m)
+    key = F.col(HISTORY_SORTS.get(sort, "order_date"))
     item_total = line_value("price", "quantity")
     named = F.coalesce((F.col("firstname") != "") & (F.col("lastname") != ""), F.lit(False))
     rows = rows.select(
@@ -71,6 +92,7 @@ def purchase_history(
         "seller_id",
         F.when(named, full_name()).otherwise(F.lit(UNKNOWN_SELLER)).alias("seller_name"),
         F.col("fulfilled_date").alias("fulfillment_date"),
+        key.alias("_sort"),
     )
     if status and status != "all":
         rows = rows.where(F.col("status") == status)
@@ -85,10 +107,56 @@ def purchase_history(
             rows = rows.where(F.col("seller_id") == int(str(seller).strip()))
         except ValueError:
             rows = rows.where(F.lit(False))
-    return number_rows(
-        rows, ["user_id"], [F.col("time_purchased").desc(), F.col("line_id").asc()],
-        bounded_by=m.table("order_lines"),
-    ).withColumn("position", F.col("position").cast("int"))
+    order = F.col("_sort").desc_nulls_first() if descending else F.col("_sort").asc_nulls_last()
+    numbered = number_rows(rows, ["user_id"], [order, F.col("line_id").asc()], bounded_by=m.table("order_lines"))
+    return numbered.drop("_sort").withColumn("position", F.col("position").cast("int"))
+
+
+def purchase_history_sorts(m: Marketplace, large: int = HOT_KEY_ROWS) -> DataFrame:
+    """user_id, line_id and the line's position under every sort of the history page, both ways.
+
+    One distribution by buyer serves all twelve positions: a descending position
+    follows from the ascending one and the number of equal values.  Buyers with
+    more than ``large`` lines are numbered across many tasks instead.
+    """
+    stored = {name: F.col(column).alias(name) for name, column in HISTORY_SORTS.items()}
+    scratch = Scratch(m.spark, "history-sorts")
+    rows = scratch.keep(_history_lines(m).select("user_id", "line_id", *stored.values()), "lines")
+    sizes = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.join(sizes, "user_id")
+    positions = [f"{name}_{way}" for name in stored for way in ("asc", "desc")]
+    usual = rows.where(F.col("_n") <= large)
+    for name in stored:
+        value = F.col(name).asc_nulls_last()
+        by_value = Window.partitionBy("user_id").orderBy(value)
+        usual = usual.withColumn(f"{name}_asc", F.row_number().over(Window.partitionBy("user_id").orderBy(value, "line_id")))
+        below = F.rank().over(by_value) - 1
+        equal = F.count(F.lit(1)).over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
+        usual = usual.withColumn(f"{name}_desc", F.col("_n") - 2 * below - equal + F.col(f"{name}_asc"))
+    told = usual.select("user_id", "line_id", *[F.col(p).cast("int") for p in positions])
+    big = rows.where(F.col("_n") > large)
+    if big.isEmpty():
+        return told
+    for name in stored:
+        for way, value in (("asc", F.col(name).asc_nulls_last()), ("desc", F.col(name).desc_nulls_first())):
+            big = number_rows(big, ["user_id"], [value, F.col("line_id").asc()], f"{name}_{way}", hot_rows=large)
+    return told.unionByName(big.select("user_id", "line_id", *[F.col(p).cast("int") for p in positions]))
+
+
+def buyer_retention(m: Marketplace) -> DataFrame:
+    """Per month of first order (cohort) and later month: buyers who ordered, their share and what they spent."""
+    months = m.order_headers.groupBy("user_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("total_amount").alias("spent")
+    )
+    # A buyer has one row per month by now.
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    cells = months.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_buyers"), wide(F.sum("spent")).alias("spent"))
+    sizes = cells.where("month = cohort").select("cohort", F.col("active_buyers").alias("cohort_size"))
+    since = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    return cells.join(sizes, "cohort").select(
+        "cohort", "month", since.cast("int").alias("months_since"), "cohort_size", "active_buyers",
+        (F.col("active_buyers") / F.col("cohort_size")).alias("retention"), "spent",
+    )
 
 
 def _as_ts(v: date | datetime) -> datetime:

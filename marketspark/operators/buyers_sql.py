@@ -106,3 +106,36 @@ SELECT user_id, seller_id, firstname || ' ' || lastname AS name,
 FROM (SELECT DISTINCT o.user_id, l.seller_id, a.firstname, a.lastname
       FROM order_lines l JOIN order_headers o ON o.id = l.order_id JOIN accounts a ON a.id = l.seller_id)
 """
+
+_SORTS = {
+    "date": "o.order_date",
+    "amount": "o.total_amount",
+    "name": "p.name",
+    "status": "l.fulfillment_status",
+    "quantity": "l.quantity",
+    "seller": "a.firstname",
+}
+
+PURCHASE_HISTORY_SORTS = f"""
+SELECT o.user_id, l.id AS line_id,
+       {", ".join(
+           f"(row_number() OVER (PARTITION BY o.user_id ORDER BY {column} {order}, l.id))::INTEGER AS {name}_{way}"
+           for name, column in _SORTS.items()
+           for way, order in (("asc", "ASC NULLS LAST"), ("desc", "DESC NULLS FIRST"))
+       )}
+FROM {_LINES} l
+JOIN order_headers o ON o.id = l.order_id
+JOIN products p ON p.id = l.product_id
+LEFT JOIN accounts a ON a.id = l.seller_id
+"""
+
+BUYER_RETENTION = """
+WITH firsts AS (SELECT user_id, date_trunc('month', MIN(order_date))::DATE AS cohort FROM order_headers GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*)::BIGINT AS cohort_size FROM firsts GROUP BY 1)
+SELECT f.cohort, date_trunc('month', o.order_date)::DATE AS month,
+       date_diff('month', f.cohort, date_trunc('month', o.order_date)::DATE)::INTEGER AS months_since,
+       ANY_VALUE(s.cohort_size) AS cohort_size, COUNT(DISTINCT o.user_id)::BIGINT AS active_buyers,
+       COUNT(DISTINCT o.user_id) / ANY_VALUE(s.cohort_size) AS retention, SUM(o.total_amount)::DECIMAL(38,2) AS spent
+FROM order_headers o JOIN firsts f USING (user_id) JOIN sizes s USING (cohort)
+GROUP BY 1, 2, 3
+"""

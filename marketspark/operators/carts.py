@@ -6,6 +6,8 @@ price; stock is ignored until checkout.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from marketspark.schema import MONEY
 from marketspark.sources.tables import Marketplace
 
 
-def cart_lines(m: Marketplace, saved: bool | None = None) -> DataFrame:
+def cart_lines(m: Marketplace, saved: bool | None = None, kept: tuple[str, ...] = ()) -> DataFrame:
     """Cart lines of known products at the chosen seller's price, else list price.
 
-    ``saved`` True/False keeps saved-for-later or active lines only.
+    ``saved`` True/False keeps saved-for-later or active lines only; ``kept``
+    names further columns of the cart to pass on.
     """
     items = m.cart_items if saved is None else m.cart_items.where(F.col("saved") == F.lit(saved))
     products = m.products.select(F.col("id").alias("pid"), "name", F.col("price").alias("_list"), "image_url")
@@ -29,7 +32,7 @@ def cart_lines(m: Marketplace, saved: bool | None = None) -> DataFrame:
         .select(
             "id", "uid", "pid", "seller_id", "name",
             F.coalesce("seller_price", "_list").cast(MONEY).alias("price"),
-            "quantity", "saved", "image_url",
+            "quantity", "saved", "image_url", *kept,
         )
     )
 
@@ -96,3 +99,23 @@ def cart_stock_shortfall(m: Marketplace) -> DataFrame:
         F.coalesce(F.col("_max") >= F.col("quantity"), F.lit(False)).alias("any_covers"),
         F.coalesce("_sum", F.lit(0)).cast("long").alias("total_stock"),
     )
+
+
+def abandoned_carts(m: Marketplace, as_of: datetime, age: timedelta = timedelta(days=7)) -> DataFrame:
+    """Accounts with active cart lines older than ``age`` and no order since they were added.
+
+    Whether an order came after a line depends on the buyer's latest one alone.
+    """
+    active = cart_lines(m, saved=False, kept=("time_added",))
+    latest = m.order_headers.groupBy(F.col("user_id").alias("uid")).agg(F.max("order_date").alias("_latest"))
+    since = F.coalesce(F.col("_latest") >= F.col("time_added"), F.lit(False))
+    left = F.coalesce(F.col("time_added") < F.lit(as_of - age), F.lit(False)) & ~since
+    carts = active.join(latest, "uid", "left").groupBy("uid").agg(
+        F.count_if(left).alias("abandoned_lines"),
+        F.min(F.when(left, F.col("time_added"))).alias("abandoned_since"),
+        wide(F.sum(F.col("price") * F.col("quantity"))).alias("cart_value"),
+    )
+    buyers = m.accounts.select(F.col("id").alias("uid"), "email", "firstname")
+    return carts.where("abandoned_lines > 0").join(buyers, "uid").select(
+        "uid", "email", "firstname", "abandoned_lines", "abandoned_since", "cart_value"
+    )

@@ -58,3 +58,21 @@ SELECT seq, uid, estimate, balance,
        CASE WHEN n = 0 THEN 'empty_cart' WHEN balance < estimate THEN 'insufficient_balance' END AS reason
 FROM e
 """
+
+ABANDONED_CARTS = """
+WITH active AS (
+  SELECT c.*, COALESCE(i.seller_price, p.price) AS price
+  FROM cart_items c JOIN products p ON p.id = c.pid
+  LEFT JOIN inventory i ON i.product_id = c.pid AND i.seller_id = c.seller_id
+  WHERE NOT c.saved),
+marked AS (
+  SELECT *, COALESCE(time_added < TIMESTAMP '2025-12-25 00:00:00', FALSE) AND NOT EXISTS (
+    SELECT 1 FROM order_headers o WHERE o.user_id = active.uid AND o.order_date >= active.time_added) AS abandoned
+  FROM active)
+SELECT uid, ANY_VALUE(a.email) AS email, ANY_VALUE(a.firstname) AS firstname,
+       COUNT(*) FILTER (WHERE abandoned)::BIGINT AS abandoned_lines,
+       MIN(time_added) FILTER (WHERE abandoned) AS abandoned_since,
+       SUM(m.price * quantity)::DECIMAL(38,2) AS cart_value
+FROM marked m JOIN accounts a ON a.id = m.uid
+GROUP BY uid HAVING COUNT(*) FILTER (WHERE abandoned) > 0
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from marketspark import jobs
 from marketspark.operators import (
+    baskets_sql,
     buyers_sql,
     carts_sql,
     catalog_sql,
@@ -92,6 +93,10 @@ CASES = [
     ("price_orders", jobs.price_orders, checkout_sql.PRICE_ORDERS),
     ("low_stock_offers", jobs.low_stock_offers, restock_sql.LOW_STOCK_OFFERS),
     ("seller_payouts", jobs.seller_payouts, payouts_sql.SELLER_PAYOUTS),
+    ("frequently_bought_together", jobs.frequently_bought_together, baskets_sql.FREQUENTLY_BOUGHT_TOGETHER),
+    ("purchase_history_sorts", jobs.purchase_history_sorts, buyers_sql.PURCHASE_HISTORY_SORTS),
+    ("buyer_retention", jobs.buyer_retention, buyers_sql.BUYER_RETENTION),
+    ("abandoned_carts", jobs.abandoned_carts, carts_sql.ABANDONED_CARTS),
 ]
 
 
