@@ -1,90 +1,36 @@
 """Apply a whole batch of change requests to a snapshot.
 
-Cart lines, offers, wishes and reviews take all their requests strictly in seq order, whatever
-their kinds (see ``operators/changes/replay.py``).  Accounts, products and order lines have no
-removals; there each kind of request applies in seq order, one kind after another.
-
-No request can name a row that the batch creates in another table, as new ids are in no request.  So
-the tables are changed side by side, each from the snapshot before the batch.  Every new table is
-written once to the run's scratch folder, so a lost executor recomputes at most one.
+All requests apply in seq order, whatever their kinds; see ``operators/changes/replay.py``.  Every new
+table is written once to the run's scratch folder, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketspark.operators.changes import accounts, misc, products
-from marketspark.operators.changes.replay import OPS, replay
-from marketspark.plans.parallel import run_all
+from marketspark.operators.changes.replay import replay
 from marketspark.plans.snapshot import write_snapshot
 from marketspark.schema import STATE_TABLES
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
-# Chains of (table changed, operator, ops it applies), independent of each other.
-CHAINS = (
-    (
-        ("accounts", accounts.register_users, ("register",)),
-        ("accounts", accounts.update_profiles, ("profile_update",)),
-        ("accounts", accounts.apply_balance_changes, ("balance",)),
-    ),
-    (
-        ("products", products.create_products, ("product_create",)),
-        ("products", products.edit_products, ("product_edit",)),
-    ),
-    (("order_lines", misc.fulfill_lines, ("fulfill",)),),
-)
-
-
-def _run_chain(state: Marketplace, batch: DataFrame, chain, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
-    """Apply one chain of operators; returns ({table: new table}, rejects)."""
-    changed: dict[str, DataFrame] = {}
-    rejects: list[DataFrame] = []
-    for table, operator, ops in chain:
-        new_table, rejected = operator(state.with_tables(**changed), batch.where(F.col("op").isin(*ops)))
-        changed[table] = scratch.keep(new_table, f"{ops[0]}-{table}")
-        rejected = rejected.select("seq", "reason", F.lit(None).cast("long").alias("deleted"))
-        rejects.append(scratch.keep(rejected, f"{ops[0]}-rejects"))
-    return changed, rejects
-
-
-def _replay(state: Marketplace, batch: DataFrame, table: str, scratch: Scratch) -> tuple[dict, list[DataFrame]]:
-    """As `_run_chain`, for a table whose requests of all kinds apply in seq order."""
-    new_table, outcomes = replay(state, batch, table, scratch)
-    return {table: scratch.keep(new_table, table)}, [outcomes]
-
 
 def apply_change_batch(
     m: Marketplace, batch: DataFrame | None = None, scratch: Scratch | None = None
 ) -> tuple[Marketplace, DataFrame]:
     """(new state, outcomes) after applying every request of ``batch``.
 
-    outcomes: seq, op, status ('applied' or 'rejected'), reason, deleted.
+    outcomes: seq, op, status ('applied', 'ignored' or 'rejected'), reason, deleted.
     """
     scratch = scratch or Scratch(m.spark, "changes")
-    batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "requests")
-    state = m.with_tables(change_requests=batch)
-    # At most one row per op: which tables have work in this batch.
-    present = {r["op"] for r in batch.select("op").distinct().collect()}
-    start = state
-    chains = [tuple(f for f in chain if present & set(f[2])) for chain in CHAINS]
-    work = [lambda chain=chain: _run_chain(start, batch, chain, scratch) for chain in chains if chain]
-    work += [lambda t=t: _replay(start, batch, t, scratch) for t, ops in OPS.items() if present & set(ops)]
-    told = [batch.limit(0).selectExpr("seq", "CAST(NULL AS string) AS reason", "CAST(NULL AS bigint) AS deleted")]
-    for changed, outcomes in run_all(work):
-        state = state.with_tables(**changed)
-        told.extend(outcomes)
-    outcomes = batch.select("seq", "op").join(reduce(DataFrame.unionByName, told), "seq", "left")
-    status = F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status")
-    return state, outcomes.select("seq", "op", status, "reason", "deleted")
+    batch = scratch.keep((m.change_requests if batch is None else batch).dropDuplicates(["seq"]), "batch")
+    tables, outcomes, _ = replay(m, batch, scratch)
+    return m.with_tables(change_requests=batch, **tables), outcomes
 
 
 def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | None = None,
                        folder: str | None = None) -> tuple[str, dict[str, DataFrame]]:
-    """Apply a batch and publish the next snapshot with its outcomes.
+    """Apply a batch and publish the next snapshot with its outcomes and rejects.
 
     Tables no request of the batch changed are referenced from the snapshot
     they came from rather than copied.
@@ -94,6 +40,8 @@ def write_change_batch(spark: SparkSession, m: Marketplace, batch: DataFrame | N
     names = [t.name for t in STATE_TABLES]
     unchanged = {n: state.stored_paths(n) for n in names if state.stored_paths(n) is not None}
     tables = {n: state.table(n) for n in names if n not in unchanged}
-    result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes}, folder, unchanged)
+    outcomes = scratch.keep(outcomes, "outcomes")
+    rejects = outcomes.where("status = 'rejected'").select("seq", "op", "reason")
+    result = write_snapshot(spark, "changes", {**tables, "outcomes": outcomes, "rejects": rejects}, folder, unchanged)
     scratch.remove()
     return result

@@ -492,3 +492,214 @@ def replay_checkout(t, requests):
         status = "accepted" if reason is None else "rejected"
         out[req["seq"]] = (status, reason, total, balances.get(uid) or zero, told)
     return out, stock, balances, [c["id"] for cart in carts.values() for c in cart]
+
+
+def replay_batch(t, reqs):
+    """Apply requests of all kinds one at a time in seq order.
+
+    Returns ({table: rows}, {seq: (status, reason)}); new rows have the id None.
+    """
+    accounts = {a["id"]: dict(a) for a in t["accounts"]}
+    products = {p["id"]: dict(p) for p in t["products"]}
+    lines = {line["id"]: dict(line) for line in t["order_lines"]}
+    tables = {"accounts": list(accounts.values()), "products": list(products.values()), "order_lines": list(lines.values())}
+    keys = {"cart_items": ("uid", "pid", "seller_id"), "inventory": ("seller_id", "product_id"), "wishes": ("uid", "pid"),
+            "product_reviews": ("product_id", "user_id"), "seller_reviews": ("seller_id", "user_id")}
+    groups = {name: {} for name in keys}
+    for name, key in keys.items():
+        for row in t[name]:
+            groups[name].setdefault(tuple(row[k] for k in key), []).append(dict(row))
+    offers = {}
+    for (seller, product), rows in groups["inventory"].items():
+        offers.setdefault(product, {})[seller] = rows
+    wishes = {w["id"]: w for w in t["wishes"]}
+    eligible = eligible_pairs(t)
+    held = {"email": {}, "name": {}}
+    for field, rows in (("email", t["accounts"]), ("name", t["products"])):
+        for row in rows:
+            held[field].setdefault(row[field], set()).add(row["id"])
+    most = 2**31 - 1
+
+    def claim(field, text, row):
+        if held[field].get(text, set()) - {row}:
+            return False
+        held[field].setdefault(text, set()).add(row)
+        return True
+
+    def apply(r):
+        op, actor, product, seller, rating = r["op"], r["actor_id"], r["product_id"], r["seller_id"], r["rating"]
+        number = parse_int(r["value"])
+        price = parse_money(r["amount"])
+        bad_price = r["amount"] is not None and (price is None or price < 0)
+        known, sold = actor in accounts, product in products
+        if op in DELETES:
+            name = DELETES[op][0]
+            if op == "wish_remove":
+                wish = wishes.get(r["target_id"])
+                if wish is None or wish["uid"] != actor:
+                    return "ignored"
+                rows = groups[name].get((actor, wish["pid"]), [])
+                gone = [x for x in rows if x["id"] == r["target_id"]]
+            else:
+                key = {"cart_remove": (actor, product, seller), "listing_remove": (actor, product),
+                       "review_product_delete": (product, actor), "review_seller_delete": (seller, actor)}[op]
+                rows = groups[name].get(key, []) if None not in key else []
+                gone = list(rows)
+            rows[:] = [x for x in rows if x not in gone]
+            return None if gone else "ignored"
+        if op == "cart_add":
+            if not known or not sold or (seller is not None and seller not in accounts):
+                return "missing"
+            if seller is None:
+                stocked = [s for s, rows in offers.get(product, {}).items() if any(x["quantity"] > 0 for x in rows)]
+                seller = min(stocked, default=None)
+                if seller not in accounts:
+                    return "missing"
+            n = 1 if number is None else max(1, number)
+            rows = groups["cart_items"].setdefault((actor, product, seller), [])
+            if not rows:
+                rows.append({"id": None, "uid": actor, "pid": product, "seller_id": seller, "quantity": n, "saved": False, "time_added": r["ts"]})
+                return None
+            if any(x["quantity"] + n > most for x in rows):
+                return "refused"
+            for x in rows:
+                x["quantity"] += n
+            return None
+        if op == "cart_update":
+            rows = groups["cart_items"].get((actor, product, seller), [])
+            if not rows or r["mode"] not in ("quantity", "saved"):
+                return "ignored"
+            for x in rows:
+                if r["mode"] == "quantity":
+                    x["quantity"] = 1 if number is None else max(1, number)
+                else:
+                    x["saved"] = r["value"] not in ("false", "")
+            return None
+        if op in ("restock", "listing_add", "listing_update"):
+            if op == "listing_add" and r["value"] is None:
+                number = 0
+            if number is None or number < (op == "restock") or bad_price:
+                return "invalid"
+            rows = groups["inventory"].get((actor, product), [])
+            if op == "listing_update":
+                for x in rows:
+                    x.update(quantity=number, seller_price=price)
+                return None if rows else "ignored"
+            if not known or not sold:
+                return "missing"
+            if op == "listing_add":
+                if products[product]["available"] is not True:
+                    return "refused"
+                if rows:
+                    return "taken"
+            if not rows:
+                rows = groups["inventory"].setdefault((actor, product), rows)
+                offers.setdefault(product, {})[actor] = rows
+                rows.append({"seller_id": actor, "product_id": product, "quantity": number, "seller_price": price})
+                return None
+            if any(x["quantity"] + number > most for x in rows):
+                return "refused"
+            for x in rows:
+                x["quantity"] += number
+                x["seller_price"] = x["seller_price"] if price is None else price
+            return None
+        if op in ("product_create", "product_edit"):
+            name, description, image, price, category = _clean_product(t, r)
+            new = {"name": name, "description": description, "image_url": image, "price": price, "category_id": category}
+            if not name or price is None or price < 0:
+                return "invalid"
+            if op == "product_create":
+                if not claim("name", name, ("new", r["seq"])):
+                    return "taken"
+                tables["products"].append({"id": None, "available": True, "creator_id": actor, **new})
+                return None
+            if not sold:
+                return "missing"
+            if products[product]["creator_id"] not in (None, actor):
+                return "refused"
+            if not claim("name", name, product):
+                return "taken"
+            products[product].update(new)
+            return None
+        if op in ("review_product", "review_product_new"):
+            if rating is None or not 1 <= rating <= 5 or blank(r["comment"]):
+                return "invalid"
+            if not known or not sold:
+                return "missing"
+            rows = groups["product_reviews"].setdefault((product, actor), [])
+            if rows and op == "review_product_new":
+                return "taken"
+            rows[:] = [{"review_id": None, "product_id": product, "user_id": actor, "rating": rating, "comment": r["comment"], "date_reviewed": r["ts"]}]
+            return None
+        if op == "review_seller":
+            mode = r["mode"]
+            if rating is None or not 1 <= rating <= 5 or mode not in ("upsert", "insert", "update"):
+                return "invalid"
+            rows = groups["seller_reviews"].get((seller, actor), []) if None not in (seller, actor) else []
+            if mode == "update" and not rows:
+                return "missing"
+            if mode != "update" and (actor, seller) not in eligible:
+                return "refused"
+            if mode == "insert" and rows:
+                return "taken"
+            if not rows:
+                rows = groups["seller_reviews"].setdefault((seller, actor), rows)
+                rows.append({"id": None, "seller_id": seller, "user_id": actor})
+            comment = None if blank(r["comment"]) else r["comment"]
+            min(rows, key=lambda x: x["id"] or 0).update(rating=rating, comment=comment, date_reviewed=r["ts"])
+            return None
+        if op == "wish_add":
+            if not known or not sold:
+                return "missing"
+            rows = groups["wishes"].setdefault((actor, product), [])
+            if not rows:
+                rows.append({"id": None, "uid": actor, "pid": product})
+            for x in rows:
+                x["time_added"] = r["ts"]
+            return None
+        if op == "fulfill":
+            line = lines.get(r["target_id"])
+            if line is None or line["seller_id"] != actor:
+                return "missing" if line is None else "refused"
+            line.update(fulfillment_status="fulfilled", fulfilled_date=r["ts"])
+            return None
+        if op in ("register", "profile_update"):
+            email, first, last = strip(r["email"]), strip(r["firstname"]), strip(r["lastname"])
+            new = {"email": email, "firstname": first, "lastname": last, "address": strip(r["address"]) or None}
+            if not email or not first or not last:
+                return "invalid"
+            if op == "register":
+                if blank(r["password_hash"]) or not EMAIL.fullmatch(email):
+                    return "invalid"
+                if not claim("email", email, ("new", r["seq"])):
+                    return "taken"
+                tables["accounts"].append({"id": None, "password": r["password_hash"], "balance": Decimal(0), **new})
+                return None
+            if not known:
+                return "missing"
+            if not claim("email", email, actor):
+                return "taken"
+            accounts[actor].update(new)
+            return None
+        if op == "balance":
+            exact = exact_number(r["amount"])
+            if exact is None or exact <= 0 or price is None or r["mode"] not in ("deposit", "withdraw"):
+                return "invalid"
+            if not known:
+                return "missing"
+            balance = (accounts[actor]["balance"] or Decimal(0)) + (price if r["mode"] == "deposit" else -price)
+            if balance >= Decimal("1e10") or r["mode"] == "withdraw" and balance < 0:
+                return "refused"
+            accounts[actor]["balance"] = balance
+            return None
+        return "invalid"
+
+    outcomes = {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        if r["seq"] not in outcomes:
+            reason = apply(r)
+            status = "applied" if reason is None else "ignored" if reason == "ignored" else "rejected"
+            outcomes[r["seq"]] = (status, reason if status == "rejected" else None)
+    for name, rows in groups.items():
+        tables[name] = [x for group in rows.values() for x in group]
+    return tables, outcomes

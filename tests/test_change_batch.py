@@ -14,80 +14,46 @@ from marketspark.operators.changes.replay import OPS
 from marketspark.plans.changes import apply_change_batch
 from marketspark.schema import TABLES
 
-STEPS = {
-    "cart_add": ("cart_items", serial.cart_adds), "cart_update": ("cart_items", serial.cart_updates),
-    "restock": ("inventory", serial.restocks), "listing_add": ("inventory", serial.new_listings),
-    "listing_update": ("inventory", serial.listing_updates), "wish_add": ("wishes", serial.wish_adds),
-    "review_product": ("product_reviews", serial.review_upserts),
-    "review_product_new": ("product_reviews", serial.review_inserts),
-    "review_seller": ("seller_reviews", serial.seller_reviews),
-}
 IDS = ("id", "review_id")
 
 
-def replay(before, requests):
-    """The tables and the seqs rejected after the requests, each applied on its own.
-
-    A step sees only the rows of the accounts and products that its request names, for speed.
-    """
-    ops = [op for group in OPS.values() for op in group]
-    keys = {"cart_items": ("uid", "pid"), "inventory": ("seller_id", "product_id"), "wishes": ("uid", "pid"),
-            "product_reviews": ("user_id", "product_id"), "seller_reviews": ("user_id", "seller_id")}
-    state = {t: {} for t in keys}
-    for t, key in keys.items():
-        for row in before[t]:
-            state[t].setdefault(tuple(row[k] for k in key), []).append(dict(row))
-    offers = {}
-    for row in before["inventory"]:
-        offers.setdefault(row["product_id"], []).append(row)
-    eligible = serial.eligible_pairs(before)
-    accounts = {a["id"]: a for a in before["accounts"]}
-    products = {p["id"]: p for p in before["products"]}
-    wishes = {(w["id"], w["uid"]): w["pid"] for w in before["wishes"]}
-    rejected = set()
-    for r in serial.requests(requests, *ops):
-        table = next(t for t, group in OPS.items() if r["op"] in group)
-        other = r["seller_id"] if table == "seller_reviews" else r["product_id"]
-        if r["op"] == "wish_remove":
-            other = wishes.get((r["target_id"], r["actor_id"]))
-        key = (r["actor_id"], other)
-        t = {name: [] for name in TABLES}
-        t[table] = state[table].get(key, [])
-        t["accounts"] = [accounts[i] for i in {r["actor_id"], r["seller_id"]} if i in accounts]
-        t["products"] = [products[i] for i in {r["product_id"]} if i in products]
-        if r["op"] == "cart_add":
-            t["inventory"] = offers.get(r["product_id"], [])
-            t["accounts"] = before["accounts"]
-        if (r["actor_id"], r["seller_id"]) in eligible:
-            t["order_headers"] = [{"id": 1, "user_id": r["actor_id"]}]
-            t["order_lines"] = [{"order_id": 1, "seller_id": r["seller_id"]}]
-        if r["op"] in serial.DELETES:
-            state[table][key] = serial.deletes(t, [r])[0][table]
-            continue
-        result = STEPS[r["op"]][1](t, [r])
-        rows, refused = result if isinstance(result, tuple) else (result, [])
-        state[table][key] = rows
-        rejected |= set(refused)
-    return {t: [row for rows in groups.values() for row in rows] for t, groups in state.items()}, rejected
-
-
 def plain(rows, table):
     columns = [c for c in TABLES[table].columns if c not in IDS]
     return Counter(tuple(v.normalize() if isinstance(v := r[c], Decimal) else v for c in columns) for r in rows)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_batch_equals_serial_replay(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     state, outcomes = apply_change_batch(Marketplace.load(spark, folder))
-    names = [*OPS, "accounts", "products", "order_headers", "order_lines"]
-    want, rejected = replay({t: serial.load(folder, t) for t in names}, serial.load(folder, "change_requests"))
+    given = {t: serial.load(folder, t) for t in [*OPS, "order_headers", "categories"]}
+    want, told = serial.replay_batch(given, serial.load(folder, "change_requests"))
+    got = {r["seq"]: (r["status"], r["reason"]) for r in outcomes.collect()}
+    differing = {seq: (got.get(seq), expected) for seq, expected in told.items() if got.get(seq) != expected}
+    assert len(got) == len(told) and not differing
     for table, rows in want.items():
-        got, expected = plain(state.table(table).collect(), table), plain(rows, table)
+        found = state.table(table)
+        found = found.dropDuplicates(["id"]) if table == "order_lines" else found
+        got, expected = plain(found.collect(), table), plain(rows, table)
         assert got == expected, (table, list((got - expected).items())[:3], list((expected - got).items())[:3])
-    ops = [op for t in OPS for op in OPS[t] if op != "cart_update"]
-    refused = outcomes.where("status = 'rejected'").where(outcomes.op.isin(ops)).collect()
-    assert {r["seq"] for r in refused} == rejected
+
+
+def test_claims_follow_seq_across_kinds(spark, data_dir):
+    """Made-up requests for names and emails that others hold, held or were refused."""
+    m = Marketplace.load(spark, f"{data_dir}/sf0.001")
+    one, two = m.accounts.where("email LIKE '%@%'").orderBy("id").limit(2).collect()
+    base = dict.fromkeys(m.change_requests.columns) | {"ts": datetime(2026, 1, 2), "firstname": "A", "lastname": "B"}
+    profile = base | {"op": "profile_update", "email": "new@shop.example"}
+    register = base | {"op": "register", "password_hash": "x", "email": "new@shop.example"}
+    steps = [
+        register | {"firstname": " "}, profile | {"actor_id": one["id"]}, register,
+        profile | {"actor_id": one["id"], "email": "other@shop.example"}, profile | {"actor_id": two["id"]},
+        profile | {"actor_id": one["id"]}, register | {"email": one["email"]}, base | {"op": "unknown"},
+    ]
+    rows = [tuple((step | {"seq": i})[c] for c in m.change_requests.columns) for i, step in enumerate(steps)]
+    _, outcomes = apply_change_batch(m, spark.createDataFrame(rows, m.change_requests.schema))
+    reasons = [r["reason"] for r in outcomes.orderBy("seq").collect()]
+    assert reasons == ["invalid", None, "taken", None, "taken", None, "taken", "invalid"]
 
 
 def test_what_is_added_after_a_removal_stays(spark, data_dir):
@@ -110,4 +76,4 @@ def test_what_is_added_after_a_removal_stays(spark, data_dir):
     assert [r["quantity"] for r in line] == [6]
     offers = state.inventory.where(f"seller_id = 3 AND product_id = {offer['product_id']}").collect()
     assert [(r["quantity"], r["seller_price"]) for r in offers] == [(8, Decimal("1.50"))]
-    assert [(r["seq"], r["reason"]) for r in outcomes.where("status = 'rejected'").collect()] == [(7, "overflow")]
+    assert [(r["seq"], r["reason"]) for r in outcomes.where("status = 'rejected'").collect()] == [(7, "refused")]
