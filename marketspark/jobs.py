@@ -31,7 +31,7 @@ from marketspark.operators.changes import misc as change_misc
 from marketspark.operators.changes import offers as change_offers
 from marketspark.operators.changes import products as change_products
 from marketspark.operators.changes import reviews as change_reviews
-from marketspark.plans import changes, exports, orders, search, seed, snapshot
+from marketspark.plans import changes, exports, orders, search, seed, snapshot, versions
 from marketspark.sources.tables import Marketplace
 from marketspark.streaming import aggregates as stream_aggregates
 from marketspark.streaming import changes as stream_changes
@@ -438,10 +438,31 @@ def change_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_change_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each change request, with the number of rows that removals deleted."""
     _, written = changes.write_change_batch(spark, _m(spark, folder))
     return written["outcomes"]
 
 
+def apply_change_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each change request of the batch was applied, ignored or rejected, and why."""
+    return apply_change_batch(spark, folder).drop("deleted")
+
+
+def offer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price and stock level that offers had during the change batch."""
+    return versions.offer_history(_m(spark, folder))
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the catalog records to export again after the change batch."""
+    return versions.catalog_changes(_m(spark, folder))
+
+
+def snapshot_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that checkouts and then changes insert, delete and update in each table."""
+    return versions.snapshot_versions(spark, _m(spark, folder))
+
+
 # Exports
 
 

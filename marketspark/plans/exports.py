@@ -1,17 +1,17 @@
 """Nested JSON exports: the catalog, product detail pages, seller dashboards and
-public profiles, each written as one JSON record per entity.
+public profiles.
 
-Lists inside a record (a product's reviews, a seller's received reviews) are
-split into chunks of at most ``CHUNK`` entries; a popular product becomes
-several records (``part`` 0, 1, ...) rather than one record that has to fit
-in one task's memory.  Every entry is exported; nothing is capped.
+A product's offers and reviews, and the reviews that a seller received, come in
+parts of ``PART`` entries: each part is a record of its own with all other
+fields, numbered from 1 out of ``parts``.  So no record outgrows a task,
+however popular its subject, and every entry is exported once.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators import buyers, catalog, directory, reviews, sellers
@@ -19,7 +19,7 @@ from marketspark.session import new_output_dir
 from marketspark.sources.sinks import write_json
 from marketspark.sources.tables import Marketplace
 
-CHUNK = 1000
+PART = 100
 
 
 def catalog_records(m: Marketplace) -> DataFrame:
@@ -37,97 +37,86 @@ def export(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(records.schema).json(folder)
 
 
-def _chunked(df: DataFrame, key: str, position: str, fields: list[str], name: str) -> DataFrame:
-    """(key, part, name) where name is a position-ordered array of at most CHUNK entries."""
-    parted = df.withColumn("part", ((F.col(position) - 1) / CHUNK).cast("int"))
-    return parted.groupBy(key, "part").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col(position).alias("_pos"), *fields))),
-            lambda e: e.dropFields("_pos"),
-        ).alias(name)
-    )
+def _in_parts(df: DataFrame, key: str, fields: list[Column | str], name: str) -> DataFrame:
+    """(key, part, name): the entries of each key by ``position``, ``PART`` to a part."""
+    parted = df.withColumn("part", (F.floor((F.col("position") - 1) / PART) + 1).cast("int"))
+    entries = F.sort_array(F.collect_list(F.struct("position", F.struct(*fields).alias("entry"))))
+    return parted.groupBy(key, "part").agg(entries.getField("entry").alias(name))
+
+
+def _join_parts(head: DataFrame, key: str, lists: list[DataFrame]) -> DataFrame:
+    """Each row of ``head`` once for every part that some list has, with [] where a list has ended."""
+    numbers = head.select(key, F.lit(1).alias("part"))
+    for entries in lists:
+        numbers = numbers.unionByName(entries.select(key, "part"))
+    last = numbers.groupBy(key).agg(F.max("part").alias("parts"))
+    rows = head.join(last, key).withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+    for entries in lists:
+        name = entries.columns[-1]
+        empty = F.array().cast(entries.schema[name].dataType)
+        rows = rows.join(entries, [key, "part"], "left").withColumn(name, F.coalesce(name, empty))
+    return rows
 
 
 def product_detail_records(m: Marketplace) -> DataFrame:
-    """Per product (and chunk of its lists): catalog fields, rating, creator,
-    offers by seller id and reviews newest first."""
-    head = catalog_records(m)
-    creators = m.accounts.select(
-        F.col("id").alias("creator_id"),
-        F.struct(F.col("id"), "firstname", "lastname").alias("creator"),
-    )
-    head = head.join(creators, "creator_id", "left")
-    offer_fields = ["seller_id", "quantity", "seller_price", "display_price", "firstname", "lastname"]
-    offers = _chunked(catalog.product_offers(m).withColumnRenamed("product_id", "id"), "id", "position",
-                      offer_fields, "offers")
-    review_fields = ["review_id", "user_id", "rating", "comment", "date_reviewed", "firstname", "lastname"]
-    feed = _chunked(reviews.product_reviews_feed(m).withColumnRenamed("product_id", "id"), "id", "position",
-                    review_fields, "reviews")
-    parts = offers.select("id", "part").unionByName(feed.select("id", "part")).unionByName(
-        head.select("id", F.lit(0).alias("part"))
-    ).distinct()
-    empty_offers = F.array().cast(offers.schema["offers"].dataType)
-    empty_reviews = F.array().cast(feed.schema["reviews"].dataType)
-    return (
-        parts.join(head, "id")
-        .join(offers, ["id", "part"], "left")
-        .join(feed, ["id", "part"], "left")
-        .select(
-            "id", "part", *[c for c in head.columns if c != "id"],
-            F.coalesce("offers", empty_offers).alias("offers"),
-            F.coalesce("reviews", empty_reviews).alias("reviews"),
-        )
+    """Per product and part: catalog fields, ratings, creator, offers by seller id and reviews newest first."""
+    people = F.struct("id", "firstname", "lastname")
+    creators = m.accounts.select(F.col("id").alias("creator_id"), people.alias("creator"))
+    head = catalog_records(m).join(creators, "creator_id", "left")
+    offers = catalog.product_offers(m).withColumnRenamed("product_id", "id")
+    shown = F.col("display_price").alias("seller_price")
+    offers = _in_parts(offers, "id", ["seller_id", "quantity", shown, "firstname", "lastname"], "offers")
+    feed = reviews.product_reviews_feed(m).withColumnRenamed("product_id", "id")
+    feed = _in_parts(feed, "id", ["user_id", "rating", "comment", "date_reviewed", "firstname", "lastname"], "reviews")
+    return _join_parts(head, "id", [offers, feed]).select(
+        "id", "part", "parts", *catalog.CATALOG_COLUMNS[1:], "avg_rating", "review_count", "creator", "offers", "reviews"
     )
 
 
 def seller_dashboard_records(m: Marketplace, as_of: datetime, days: int = 30, k: int = 10) -> DataFrame:
     """Per seller (an account with offers or sold lines): top products,
     daily sales since ``as_of - days``, fulfilment breakdown and stock figures."""
-    sellers_ids = (
-        m.inventory.select("seller_id").union(m.table("order_lines").select("seller_id")).distinct()
-        .join(m.accounts.select(F.col("id").alias("seller_id")), "seller_id")
-    )
-    top = sellers.seller_top_products(m, k).groupBy("seller_id").agg(
-        # At most k entries per seller.
-        F.sort_array(F.collect_list(F.struct("rank", "product_id", "name", "total_sold", "order_count", "revenue")))
-        .alias("top_products")
-    )
-    timeline = sellers.seller_sales_timeline(m, as_of, days).groupBy("seller_id").agg(
-        F.sort_array(F.collect_list(F.struct("date", "order_count", "items_sold", "revenue"))).alias("sales")
-    )
-    breakdown = sellers.seller_fulfillment_breakdown(m).groupBy("seller_id").agg(
-        F.collect_list(F.struct("status", "count", "value")).alias("fulfillment")
-    )
+    ids = m.inventory.select("seller_id").union(m.order_lines.select("seller_id")).distinct()
+    ids = ids.join(m.accounts.select(F.col("id").alias("seller_id")), "seller_id", "left_semi")
+
+    def listed(rows: DataFrame, order: Column, fields: list[Column | str], name: str) -> DataFrame:
+        # At most k products, a row a day, and a few statuses per seller.
+        entries = F.sort_array(F.collect_list(F.struct(order.alias("order"), F.struct(*fields).alias("entry"))))
+        return rows.groupBy("seller_id").agg(entries.getField("entry").alias(name))
+
+    sales = ["order_count", "revenue"]
+    lists = [
+        listed(sellers.seller_top_products(m, k), F.col("rank"),
+               [F.col("product_id").alias("id"), "name", "total_sold", *sales], "top_products"),
+        listed(sellers.seller_sales_timeline(m, as_of, days), F.col("date"),
+               ["date", "order_count", "items_sold", "revenue"], "sales_timeline"),
+        listed(sellers.seller_fulfillment_breakdown(m), F.struct(F.col("status").isNull(), "status"),
+               ["status", "count", "value"], "fulfillment_stats"),
+    ]
     stock = sellers.seller_inventory_stats(m).select(
-        "seller_id", F.struct("total_products", "total_inventory", "avg_quantity", "out_of_stock").alias("inventory")
-    )
-    return (
-        sellers_ids.join(top, "seller_id", "left")
-        .join(timeline, "seller_id", "left")
-        .join(breakdown, "seller_id", "left")
-        .join(stock, "seller_id", "left")
+        "seller_id", F.struct("total_products", "total_inventory", "avg_quantity", "out_of_stock").alias("inventory_stats")
     )
+    rows = ids.join(stock, "seller_id", "left")
+    for entries in lists:
+        name = entries.columns[-1]
+        rows = rows.join(entries, "seller_id", "left").withColumn(name, F.coalesce(name, F.array().cast(entries.schema[name].dataType)))
+    return rows.select("seller_id", "top_products", "sales_timeline", "fulfillment_stats", "inventory_stats")
 
 
 def public_profile_records(m: Marketplace) -> DataFrame:
-    """Per account (and chunk of received reviews): buyer summary for everyone;
-    creator statistics and received seller reviews only for sellers."""
+    """Per account and part: buyer summary for everyone; creator statistics and
+    the reviews received, newest first, for sellers only."""
     people = m.accounts.select(F.col("id").alias("user_id"), "firstname", "lastname")
-    summary = buyers.purchase_summary(m).select("user_id", F.struct(
-        "total_orders", "total_items", "total_spent", "total_spent_dedup", "fulfilled_orders", "pending_orders",
-        "fulfilled_pct").alias("buyer_summary"))
+    summary = buyers.purchase_summary(m)
+    summary = summary.select("user_id", F.struct(*[c for c in summary.columns if c != "user_id"]).alias("buyer_summary"))
+    stats = sellers.creator_stats(m)
+    stats = stats.select("user_id", F.struct(*[c for c in stats.columns if c != "user_id"]).alias("seller_stats"))
     flags = directory.seller_flags(m)
-    stats = sellers.creator_stats(m).select("user_id", F.struct(
-        "product_count", "order_count", "items_sold", "total_revenue", "avg_rating", "review_count",
-        "fulfillment_rate").alias("_stats"))
-    feed = reviews.seller_review_feed(m).withColumnRenamed("seller_id", "user_id")
-    got = _chunked(feed, "user_id", "position", ["id", "rating", "comment", "date_reviewed", "reviewer_id",
-                                                  "reviewer_name"], "reviews")
-    head = people.join(summary, "user_id", "left").join(flags, "user_id", "left").join(stats, "user_id", "left")
-    parts = got.select("user_id", "part").unionByName(head.select("user_id", F.lit(0).alias("part"))).distinct()
-    empty = F.array().cast(got.schema["reviews"].dataType)
-    return parts.join(head, "user_id").join(got, ["user_id", "part"], "left").select(
-        "user_id", "part", "firstname", "lastname", "is_seller", "buyer_summary",
-        F.when(F.col("is_seller"), F.col("_stats")).alias("seller_stats"),
-        F.when(F.col("is_seller"), F.coalesce("reviews", empty)).otherwise(empty).alias("reviews"),
+    of_sellers = flags.where("is_seller").select("user_id")
+    head = people.join(summary, "user_id", "left").join(flags, "user_id", "left")
+    head = head.join(stats.join(of_sellers, "user_id", "left_semi"), "user_id", "left")
+    feed = reviews.seller_review_feed(m).withColumnRenamed("seller_id", "user_id").join(of_sellers, "user_id", "left_semi")
+    got = _in_parts(feed, "user_id", ["id", "rating", "comment", "date_reviewed", "reviewer_id", "reviewer_name"], "reviews")
+    return _join_parts(head, "user_id", [got]).select(
+        "user_id", "part", "parts", "firstname", "lastname", "is_seller", "buyer_summary", "seller_stats", "reviews"
     )
