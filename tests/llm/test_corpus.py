@@ -54,6 +54,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def vocabulary():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of vocabularies")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
@@ -147,6 +149,55 @@ def test_base_scores_equal_direct_sums(spark, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def plain_score(text, contexts):
+    """The log10 probability of a text's bytes, from symbol counts by context, with escapes and exclusion."""
+    data, result = b"\n" * 5 + " ".join(words(text)).encode() + b"\n", 0.0
+    for i in range(5, len(data)):
+        excluded = set()
+        for order in range(5, -1, -1):
+            counts = contexts.get(data[i - order : i])
+            if counts is None:
+                continue
+            left = {symbol: n for symbol, n in counts.items() if symbol not in excluded}
+            total = sum(left.values())
+            if data[i] in left:
+                result += math.log10((left[data[i]] - 0.5) / total)
+                break
+            if left:
+                result += math.log10(len(left) / 2 / total)
+            excluded = set(counts)
+        else:
+            result -= math.log10(256 - len(excluded))
+    return result
+
+
+def test_scores_equal_a_plain_model(spark, texts):
+    rows = texts[:60] + [(9000, texts[20][1]), (None, "never learnt"), (9010, "\x01 漢字 zz")]
+    contexts = defaultdict(Counter)
+    for doc, text in rows:
+        data = b"\n" * 5 + " ".join(words(text)).encode() + b"\n"
+        for i in range(5, len(data)):
+            for order in range(6):
+                if doc is not None and doc % 10:
+                    contexts[data[i - order : i]][data[i]] += 1
+    docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", score int").repartition(3)
+    scored = {r.doc_id: r.score for r in language_model.score_texts(docs, "doc_id % 10 = 0").collect()}
+    assert len(scored) == len(rows)
+    for doc, text in rows:
+        assert scored[doc] == pytest.approx(plain_score(text, contexts), rel=1e-5)
+    assert language_model.score_texts(docs.limit(0), "doc_id % 10 = 0").count() == 0
+
+
+def test_word_order_counts(spark):
+    pick = random.Random(8)
+    sentence = "the cat sat on a mat while rain fell over the quiet town and nobody went out"
+    shuffled = sentence.split()
+    pick.shuffle(shuffled)
+    rows = [(i, sentence) for i in range(1, 9)] + [(10, sentence), (20, " ".join(shuffled))]
+    scored = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, DOCS), "doc_id % 10 = 0").collect()}
+    assert scored[20] < 2 * scored[10] < 0
+
+
 def test_rule_facts_equal_direct_counts(spark, texts):
     rows = texts + [(7001, " \x0b a b c d e f a b c d e f x\r\n"), (7002, "a a a a a a a\n\n \nf"), (7003, "x\n y\nx\n#<>")]
     docs = spark.createDataFrame([(*r, "en") for r in rows], f"{DOCS}, lang string")
