@@ -183,6 +183,12 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], [n for n, _ in fields])
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """One row after the other: a batch may hold the texts of many blocks, too much to copy at once."""
+    for i in range(batch.num_rows):
+        yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def _make_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """A row (bucket -1) with the texts of each block, then rows with its keys for each bucket."""
     number = TaskContext.get().partitionId() << 32
@@ -239,7 +245,7 @@ def _answer(batches: Iterator[pa.RecordBatch], shared: tuple[np.ndarray, np.ndar
 
     held: list[tuple] = []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for row in _rows(batch):
             if held and held[0][1] != row[1]:
                 yield answers(held)
                 held = []
@@ -278,7 +284,7 @@ def _score_blocks(batches: Iterator[pa.RecordBatch], buckets: int, room: float)
 
     text, answers = None, []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for row in _rows(batch):
             if row[1] < 0:
                 if text:
                     yield scored(text, answers)
