@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,12 +109,14 @@ def update_profiles(m: Marketplace, reqs: DataFrame | None = None) -> tuple[Data
 
 
 BALANCE_TYPE = "decimal(38,2)"
+MOST_MONEY = Decimal("9999999999.99")
 
 
 def apply_balance_changes(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply 'balance' requests: (new accounts, rejects).
 
-    Deposits add; a withdrawal above the balance just before it is refused.
+    Deposits add; a withdrawal above the balance just before it is refused, and
+    so is a deposit that the column cannot hold.
     Whether a withdrawal succeeds depends on which earlier ones did, so each
     account's valid requests of the batch are folded in seq order with
     ``aggregate`` over a sorted array; memory is bounded by one account's
@@ -149,7 +153,7 @@ def apply_balance_changes(m: Marketplace, reqs: DataFrame | None = None) -> tupl
                 F.lit(False).alias("applied"),
             ),
             lambda acc, x: F.when(
-                x["out"] & (x["_amount"] > acc["bal"]),
+                F.when(x["out"], x["_amount"] > acc["bal"]).otherwise(acc["bal"] + x["_amount"] > F.lit(MOST_MONEY)),
                 F.struct(acc["bal"].alias("bal"), F.array_append(acc["refused"], x["seq"]).alias("refused"),
                          acc["applied"].alias("applied")),
             ).otherwise(

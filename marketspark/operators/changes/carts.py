@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.text import parse_int
 from marketspark.operators.catalog import default_seller
-from marketspark.operators.changes.common import exists_in, first_failure, new_ids, requests, split
+from marketspark.operators.changes.common import exists_in, first_failure, new_ids, refuse_overflow, requests, split
 from marketspark.schema import TABLES
 from marketspark.sources.tables import Marketplace
 
@@ -49,10 +49,11 @@ def add_to_cart(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFram
     """
     reqs = requests(m, "cart_add") if reqs is None else reqs
     accepted, rejects = split(judge_cart_adds(m, reqs))
-    adds = accepted.groupBy(
-        F.col("actor_id").alias("uid"), F.col("product_id").alias("pid"), F.col("_seller").alias("seller_id")
-    ).agg(F.sum("_qty").alias("_add"), F.min_by("ts", "seq").alias("_first_ts"), F.min("seq").alias("seq"))
     key = ["uid", "pid", "seller_id"]
+    accepted = accepted.select("seq", "op", "ts", "_qty", *[F.col(c).alias(k) for c, k in zip(("actor_id", "product_id", "_seller"), key)])
+    accepted, overflows = refuse_overflow(accepted, key, m.cart_items)
+    rejects = rejects.unionByName(overflows)
+    adds = accepted.groupBy(*key).agg(F.sum("_qty").alias("_add"), F.min_by("ts", "seq").alias("_first_ts"), F.min("seq").alias("seq"))
     merged = m.cart_items.join(adds, key, "full_outer")
     existing = merged.where(F.col("id").isNotNull()).select(
         "id", *key,

@@ -63,3 +63,33 @@ def new_ids(existing: DataFrame, id_col: str, new_rows: DataFrame, seq_col: str
     return new_rows.crossJoin(F.broadcast(bounds)).withColumn(
         id_col, (F.col("_top") + 1 + F.col(seq_col) - F.col("_low")).cast("long")
     ).drop("_top", "_low")
+
+
+MOST = 2**31 - 1  # of an int column
+
+
+def refuse_overflow(accepted: DataFrame, key: list[str], table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejects): additions of ``_qty`` to ``quantity``, without those that would overflow it.
+
+    Only rows whose additions overflow in sum are gone through in seq order.
+    """
+    sums = accepted.groupBy(*key).agg(F.sum("_qty").alias("_sum")).join(table.select(*key, "quantity"), key, "left")
+    start = F.coalesce("quantity", F.lit(0)).cast("long")
+    over = sums.select(*key, start.alias("_start")).where(start + F.col("_sum") > MOST)
+    steps = accepted.join(over, key).groupBy(*key).agg(
+        F.first("_start").alias("_start"),
+        F.sort_array(F.collect_list(F.struct("seq", "op", F.col("_qty").cast("long").alias("n")))).alias("_steps"),
+    )
+    none = F.array().cast("array<struct<seq:bigint,op:string>>")
+
+    def step(state, ask):
+        fits = state["n"] + ask["n"] <= MOST
+        refused = F.array_append(state["refused"], F.struct(ask["seq"].alias("seq"), ask["op"].alias("op")))
+        return F.struct(
+            F.when(fits, state["n"] + ask["n"]).otherwise(state["n"]).alias("n"),
+            F.when(fits, state["refused"]).otherwise(refused).alias("refused"),
+        )
+
+    folded = F.aggregate("_steps", F.struct(F.col("_start").alias("n"), none.alias("refused")), step)
+    refused = steps.select(F.explode(folded.getField("refused")).alias("r")).select("r.seq", "r.op", F.lit("overflow").alias("reason"))
+    return accepted.join(refused.select("seq"), "seq", "left_anti"), refused

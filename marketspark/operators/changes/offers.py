@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import parse_int, parse_money
-from marketspark.operators.changes.common import exists_in, first_failure, requests, split
+from marketspark.operators.changes.common import exists_in, first_failure, refuse_overflow, requests, split
 from marketspark.schema import TABLES
 from marketspark.sources.tables import Marketplace
 
@@ -44,6 +44,8 @@ def restock(m: Marketplace, reqs: DataFrame | None = None) -> tuple[DataFrame, D
     """
     reqs = requests(m, "restock") if reqs is None else reqs
     accepted, rejects = split(judge_restocks(m, reqs))
+    accepted, overflows = refuse_overflow(accepted, KEY, m.inventory)
+    rejects = rejects.unionByName(overflows)
     adds = accepted.groupBy(*KEY).agg(
         F.sum("_qty").alias("_add"),
         F.max_by("_price", F.when(F.col("_price").isNotNull(), F.col("seq"))).alias("_new_price"),

@@ -27,17 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import blank_to_null, is_blank, parse_int, parse_money, strip
-from marketspark.operators.changes.accounts import EMAIL_SHAPE
-from marketspark.operators.changes.common import first_failure
+from marketspark.operators.changes.accounts import EMAIL_SHAPE, MOST_MONEY
+from marketspark.operators.changes.common import MOST, first_failure
 from marketspark.operators.reviews import review_eligibility
 from marketspark.plans.parallel import run_all
 from marketspark.schema import MONEY, STATE_TABLES, TABLES
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
 
-MOST = 2**31 - 1  # of an int column
-MOST_MONEY = Decimal("9999999999.99")
-
 # Why a request is refused, in the order in which the kinds are tested.
 INVALID, MISSING, REFUSED, TAKEN = "invalid", "missing", "refused", "taken"
 IGNORED = "ignored"  # not refused, but there is nothing for it to change
