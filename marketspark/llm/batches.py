@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,14 @@ from pyspark.sql import types as T
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker outlives its task, and so would what it holds."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch until each part is small or a single row; empty batches give nothing."""
     cuts = [(0, batch.num_rows)]
@@ -25,6 +34,7 @@ def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.Record
         elif end > start:
             # Some Arrow text functions misread arrays that begin within a buffer, so parts are copies.
             yield part if end - start == batch.num_rows else batch.take(pa.array(range(start, end)))
+            release_memory()
 
 
 def with_columns(

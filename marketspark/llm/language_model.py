@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.batches import slices
+from marketspark.llm.batches import release_memory, slices
 from marketspark.llm.words import Words, mix, split_words
 from marketspark.sources.scratch import Scratch
 
@@ -189,29 +189,35 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield tuple(column[i].as_py() for column in batch.columns)
 
 
+def _block_rows(part: pa.RecordBatch, number: int, buckets: int) -> list[pa.RecordBatch]:
+    """A row (bucket -1) with the texts of a block, and rows with its keys for each bucket."""
+    words = split_words(part.column(2))
+    texts = _plain(words)
+    held = part.column(1).to_numpy(zero_copy_only=False)
+    ids = part.column(0)
+    marks = held.astype(np.uint8) + ids.is_null().to_numpy(zero_copy_only=False)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    told = (pa.compress(joined, "zstd", asbytes=True), sizes.tobytes(), ids.fill_null(0).to_numpy().tobytes())
+    first = _batch([(number, -1, None, None, *told, marks.astype(np.uint8).tobytes())], BLOCK)
+    del joined
+    block = Block(words, texts, buckets)
+    keys, counts = block.keys[block.order], block.counts(~held)[block.order]
+    cuts = np.flatnonzero(np.r_[True, np.diff(block.bucket) > 0, True])
+    rows = [
+        (number, int(block.bucket[a]), keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), *[None] * 4)
+        for a, b in zip(cuts[:-1], cuts[1:])
+    ]
+    return [first, _batch(rows, BLOCK)]
+
+
 def _make_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row (bucket -1) with the texts of each block, then rows with its keys for each bucket."""
+    """The rows of all blocks."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in slices(batch, BLOCK_BYTES):
             number += 1
-            words = split_words(part.column(2))
-            texts = _plain(words)
-            held = part.column(1).to_numpy(zero_copy_only=False)
-            ids = part.column(0)
-            marks = held.astype(np.uint8) + ids.is_null().to_numpy(zero_copy_only=False)
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py().encode()
-            sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-            told = (pa.compress(joined, "zstd", asbytes=True), sizes.tobytes(), ids.fill_null(0).to_numpy().tobytes())
-            yield _batch([(number, -1, None, None, *told, marks.astype(np.uint8).tobytes())], BLOCK)
-            block = Block(words, texts, buckets)
-            keys, counts = block.keys[block.order], block.counts(~held)[block.order]
-            cuts = np.flatnonzero(np.r_[True, np.diff(block.bucket) > 0, True])
-            rows = [
-                (number, int(block.bucket[a]), keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), *[None] * 4)
-                for a, b in zip(cuts[:-1], cuts[1:])
-            ]
-            yield _batch(rows, BLOCK)
+            yield from _block_rows(part, number, buckets)
 
 
 def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,9 +255,12 @@ def _answer(batches: Iterator[pa.RecordBatch], shared: tuple[np.ndarray, np.ndar
             if held and held[0][1] != row[1]:
                 yield answers(held)
                 held = []
+                release_memory()
             held.append(row)
     if held:
         yield answers(held)
+        held = []
+        release_memory()
 
 
 def _score_blocks(batches: Iterator[pa.RecordBatch], buckets: int, room: float) -> Iterator[pa.RecordBatch]:
@@ -288,11 +297,14 @@ def _score_blocks(batches: Iterator[pa.RecordBatch], buckets: int, room: float)
             if row[1] < 0:
                 if text:
                     yield scored(text, answers)
+                    release_memory()
                 text, answers = row, []
             else:
                 answers.append(row[6:])
     if text:
         yield scored(text, answers)
+        text, answers = None, []
+        release_memory()
 
 
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
