@@ -54,6 +54,12 @@ def _find(sorted_: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_[at] == keys, at, -1)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for numbers this many, faster than numpy's own way by hashing."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, at = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(at, counts, len(distinct))
@@ -143,8 +149,8 @@ class Block:
             found.append(coded.dictionary.to_numpy())
             self.parts.append((lengths, coded.indices.to_numpy()))
         self.words, self.hashes = words, words.hashes() | WORD
-        used = np.unique(words.codes)  # the vocabulary may hold an empty string that is no word
-        keys = np.unique(np.concatenate([*found, self.hashes[used]]))
+        used = np.flatnonzero(np.bincount(words.codes, minlength=len(self.hashes)))  # the vocabulary may hold an empty string that is no word
+        keys = _distinct(np.concatenate([*found, self.hashes[used]]))
         bucket = _buckets(keys, buckets)
         order = np.argsort(bucket, kind="stable")
         self.keys, self.bucket, self.grams = keys, bucket[order], int(np.searchsorted(keys, WORD))
@@ -173,7 +179,10 @@ class Block:
         return np.concatenate([*result, np.zeros(0)])
 
 
-BLOCK = "block long, bucket int, keys binary, counts binary, texts binary, sizes binary, ids binary, marks binary"
+BLOCK = (
+    "block long, bucket int, keys binary, counts binary, texts binary, sizes binary, ids binary, marks binary, "
+    "learnt_texts long, learnt_words long"
+)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -199,13 +208,14 @@ def _block_rows(part: pa.RecordBatch, number: int, buckets: int) -> list[pa.Reco
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     told = (pa.compress(joined, "zstd", asbytes=True), sizes.tobytes(), ids.fill_null(0).to_numpy().tobytes())
-    first = _batch([(number, -1, None, None, *told, marks.astype(np.uint8).tobytes())], BLOCK)
+    learnt = int((~held).sum()), int(np.diff(words.starts)[~held].sum())
+    first = _batch([(number, -1, None, None, *told, marks.astype(np.uint8).tobytes(), *learnt)], BLOCK)
     del joined
     block = Block(words, texts, buckets)
     keys, counts = block.keys[block.order], block.counts(~held)[block.order]
     cuts = np.flatnonzero(np.r_[True, np.diff(block.bucket) > 0, True])
     rows = [
-        (number, int(block.bucket[a]), keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), *[None] * 4)
+        (number, int(block.bucket[a]), keys[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), *[None] * 6)
         for a, b in zip(cuts[:-1], cuts[1:])
     ]
     return [first, _batch(rows, BLOCK)]
@@ -334,8 +344,8 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     answers = scratch.keep(by_bucket.mapInArrow(lambda rows: _answer(rows, shared.value), ANSWER), "answers")
 
     # The end of a text is a word of its own; every byte gram of it is counted above.
-    texts = docs.where(~held).count()
-    total = docs.where(~held).agg(F.sum(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
+    texts, total = blocks.agg(F.sum("learnt_texts"), F.sum("learnt_words")).first()
+    texts = texts or 0
     distinct = answers.agg(F.sum("distinct")).first()[0]
     total, distinct = (total or 0) + texts, (distinct or 0) + (texts > 0)
     room = total + 0.1 * (distinct + 1)
