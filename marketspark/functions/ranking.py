@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.session import ensure_checkpoint_dir
+from marketspark.session import ensure_checkpoint_dir, new_output_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -142,3 +142,30 @@ def _number_globally(df: DataFrame, order: Sequence[Column | str], name: str) ->
     return numbered.withColumn(name, (local + F.col("_offset") + 1).cast("long")).drop(
         "_part", "_offset", "_row_id"
     )
+
+
+def values_at(df: DataFrame, column: str, positions: Sequence[int]) -> list:
+    """The values at some positions (from 1) of the sorted, non-NULL ``column``, exactly.
+
+    Equal values are counted before they move.  Sorted ranges of values are
+    summed apart, and only the values asked for reach the driver.
+    """
+    spark = df.sparkSession
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = counts.repartitionByRange("_value").withColumn("_part", F.spark_partition_id())
+    # Stored, so that every later step sees the same ranges.
+    path = new_output_dir(spark, "values")
+    ranges.write.parquet(path)
+    stored = spark.read.schema(ranges.schema).parquet(path)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range reaches this window.
+    before = stored.groupBy("_part").agg(F.sum("_n").alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    upto = F.sum("_n").over(Window.partitionBy("_part").orderBy("_value")) + F.col("_before")
+    wanted = F.array(*[F.lit(p).cast("long") for p in sorted(set(positions))])
+    last = stored.join(F.broadcast(before), "_part").withColumn("_last", upto)
+    hit = F.filter(wanted, lambda p: (p <= F.col("_last")) & (p > F.col("_last") - F.col("_n")))
+    found = last.select("_value", F.explode(hit).alias("_position")).collect()
+    by_position = {r["_position"]: r["_value"] for r in found}
+    return [by_position[p] for p in positions if p in by_position]

@@ -19,10 +19,13 @@ from marketspark.operators import (
     catalog,
     checkout,
     directory,
+    forecast,
     payouts,
     quality,
+    reports,
     restock,
     reviews,
+    segments,
     sellers,
 )
 from marketspark.operators.changes import accounts as change_accounts
@@ -35,6 +38,7 @@ from marketspark.plans import changes, exports, orders, search, seed, snapshot,
 from marketspark.sources.tables import Marketplace
 from marketspark.streaming import aggregates as stream_aggregates
 from marketspark.streaming import changes as stream_changes
+from marketspark.streaming import reconciliation
 
 # The time "now" for as-of queries over the snapshot.
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -513,3 +517,28 @@ def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers to remind of what they left in the cart a week ago or earlier."""
     return carts.abandoned_carts(_m(spark, folder), as_of=AS_OF)
+
+
+def recommended_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each buyer that others buy with what the buyer has, for home page and mailings."""
+    return baskets.recommended_products(_m(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product to expect in the next four weeks, with the same forecast for the past year."""
+    return forecast.demand_forecast(_m(spark, folder), as_of=AS_OF.date())
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, category and seller with every subtotal."""
+    return reports.sales_report(_m(spark, folder))
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by how recently, how often and for how much they order."""
+    return segments.buyer_segments(_m(spark, folder))
+
+
+def order_reconciliation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's recorded total against its lines, with both read as streams."""
+    return reconciliation.run_order_reconciliation(spark, folder)

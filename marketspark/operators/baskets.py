@@ -36,10 +36,46 @@ def bought_together(m: Marketplace, block: int = BLOCK) -> DataFrame:
     return met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def frequently_bought_together(m: Marketplace, k: int = 5) -> DataFrame:
-    """Per product the k others most often bought in the same order, ties by id."""
+def companions(m: Marketplace, k: int = 5) -> DataFrame:
+    """product_id, rank, other_id, orders: the k products most often bought in the same order, ties by id."""
     pairs = Scratch(m.spark, "together").keep(bought_together(m), "pairs")
     both = pairs.toDF("product_id", "other_id", "orders").unionByName(pairs.toDF("other_id", "product_id", "orders"))
-    best = top_k(both, ["product_id"], [F.col("orders").desc(), F.col("other_id").asc()], k, "rank")
+    return top_k(both, ["product_id"], [F.col("orders").desc(), F.col("other_id").asc()], k, "rank")
+
+
+def frequently_bought_together(m: Marketplace, k: int = 5) -> DataFrame:
+    """Per product the k others most often bought in the same order, with their names."""
     names = m.products.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"))
-    return best.join(names, "other_id").select("product_id", F.col("rank").cast("int"), "other_id", "other_name", "orders")
+    return companions(m, k).join(names, "other_id").select(
+        "product_id", F.col("rank").cast("int"), "other_id", "other_name", "orders"
+    )
+
+
+def recommended_products(m: Marketplace, k: int = 10) -> DataFrame:
+    """For every buyer the k available products that go best with what they have bought, and aren't among it.
+
+    A product scores the orders that it shares with each product the buyer has,
+    where it is one of that product's ``companions``; ``because_id`` is the one with
+    which it shares most.
+    """
+    orders = m.order_headers.select(F.col("id").alias("order_id"), "user_id")
+    bought = m.table("order_lines").select("order_id", "product_id").join(orders, "order_id")
+    bought = Scratch(m.spark, "recommended").keep(bought.select("user_id", "product_id").distinct(), "bought")
+    names = m.products.where("available").select("id", "name")
+    known = companions(m).join(names, F.col("other_id") == F.col("id"), "left_semi").drop("rank")
+    offered = bought.join(known, "product_id").select(
+        "user_id", F.col("other_id").alias("id"), "orders", F.col("product_id").alias("_because")
+    )
+    # What a buyer has already is marked by a row without orders, so one grouping both scores and excludes.
+    owned = bought.select("user_id", F.col("product_id").alias("id"))
+    rows = offered.unionByName(owned, allowMissingColumns=True)
+    scored = rows.groupBy("user_id", "id").agg(
+        F.sum("orders").alias("score"),
+        F.max(F.struct("orders", (-F.col("_because")).alias("_because"))).alias("_best"),
+        F.max(F.col("orders").isNull()).alias("_owned"),
+    )
+    best = top_k(scored.where("NOT _owned"), ["user_id"], [F.col("score").desc(), F.col("id").asc()], k, "rank")
+    return best.join(names, "id").select(
+        "user_id", F.col("rank").cast("int"), F.col("id").alias("product_id"), "name", "score",
+        (-F.col("_best._because")).alias("because_id"),
+    )

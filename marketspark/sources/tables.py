@@ -85,3 +85,12 @@ class Marketplace:
     def lines(self) -> DataFrame:
         """Distinct order lines: repeated deliveries of a line share its id and are identical."""
         return self.table("order_lines").dropDuplicates(["id"])
+
+    def lines_of(self, orders: DataFrame, *columns: str) -> DataFrame:
+        """Distinct lines of some orders: id, order_id, ``columns``, then the columns of ``orders``.
+
+        Lines meet their orders before repeats go, so lines of other orders are
+        dropped first and one shuffle on order_id serves both steps.
+        """
+        lines = self.table("order_lines").select("id", "order_id", *columns)
+        return lines.join(orders, "order_id").dropDuplicates(["order_id", "id"])

@@ -13,12 +13,14 @@ from marketspark.operators import (
     directory_sql,
     integrity_sql,
     quality_sql,
+    reports_sql,
     reviews_sql,
     sellers_sql,
 )
 from marketspark.operators.changes import catalog_changes_sql, changes_sql, more_changes_sql
 from marketspark.operators import checkout_sql, payouts_sql, restock_sql
 from marketspark.plans import snapshot_sql
+from marketspark.streaming import reconciliation_sql
 from oracle import compare, duck
 
 CASES = [
@@ -97,6 +99,10 @@ CASES = [
     ("purchase_history_sorts", jobs.purchase_history_sorts, buyers_sql.PURCHASE_HISTORY_SORTS),
     ("buyer_retention", jobs.buyer_retention, buyers_sql.BUYER_RETENTION),
     ("abandoned_carts", jobs.abandoned_carts, carts_sql.ABANDONED_CARTS),
+    ("recommended_products", jobs.recommended_products, baskets_sql.RECOMMENDED_PRODUCTS),
+    ("sales_report", jobs.sales_report, reports_sql.SALES_REPORT),
+    ("buyer_segments", jobs.buyer_segments, reports_sql.BUYER_SEGMENTS),
+    ("order_reconciliation_stream", jobs.order_reconciliation_stream, reconciliation_sql.ORDER_RECONCILIATION),
 ]
 
 
