@@ -21,8 +21,7 @@ def low_stock_offers(m: Marketplace, as_of: datetime, days: int = 30) -> DataFra
     orders = m.order_headers.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(as_of)))
     orders = orders.select(F.col("id").alias("order_id"))
     sold = (
-        m.lines.select("order_id", "seller_id", "product_id", "quantity")
-        .join(orders, "order_id")
+        m.lines_of(orders, "seller_id", "product_id", "quantity")
         .groupBy("seller_id", "product_id")
         .agg(F.sum("quantity").cast("long").alias("sold_recent"))
     )

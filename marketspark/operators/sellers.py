@@ -127,21 +127,23 @@ def seller_sales_timeline(m: Marketplace, as_of: datetime, days: int = 30) -> Da
     orders = m.order_headers.where(F.col("order_date") >= F.lit(start)).select(
         F.col("id").alias("order_id"), F.to_date("order_date").alias("date")
     )
-    return daily_sales(m.lines, orders)
+    return daily_sales(order_sales(m.lines_of(orders, "seller_id", "quantity", "price")))
 
 
-def daily_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """(seller_id, date): order_count, items_sold, revenue over ``lines`` joined
-    to ``orders`` (order_id, date)."""
-    return (
-        lines.select("order_id", "seller_id", "quantity", "price")
-        .join(orders, "order_id")
-        .groupBy("seller_id", "date")
-        .agg(
-            F.countDistinct("order_id").alias("order_count"),
-            F.sum("quantity").cast("long").alias("items_sold"),
-            wide(F.sum(F.col("quantity") * F.col("price"))).alias("revenue"),
-        )
+def order_sales(lines: DataFrame) -> DataFrame:
+    """What each seller sold in each order: seller_id, date, order_id, items_sold, revenue."""
+    return lines.groupBy("seller_id", "date", "order_id").agg(
+        F.sum("quantity").cast("long").alias("items_sold"),
+        wide(F.sum(F.col("quantity") * F.col("price"))).alias("revenue"),
+    )
+
+
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """(seller_id, date): order_count, items_sold, revenue over ``order_sales``, which has each order once."""
+    return sales.groupBy("seller_id", "date").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("items_sold").cast("long").alias("items_sold"),
+        wide(F.sum("revenue")).alias("revenue"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.functions.money import wide
+from marketspark.operators.sellers import daily_sales, order_sales
 from marketspark.sources.tables import read_table
 from marketspark.streaming.running import RunningAggregate, read_stream
 
@@ -20,21 +20,14 @@ def units_sold_stream(lines: DataFrame) -> DataFrame:
 
 
 def seller_sales_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """(seller_id, date): orders, units and revenue over distinct streamed lines
-    of existing orders; ``orders`` is a static table."""
+    """What each seller sold in each order, over distinct streamed lines of existing
+    orders; ``orders`` is a static table.
+
+    State holds one small row per seller and order, so that orders are counted
+    without repeats and without a set that grows with a seller's day.
+    """
     heads = orders.select(F.col("id").alias("order_id"), F.to_date("order_date").alias("date"))
-    return (
-        lines.dropDuplicates(["id"])
-        .join(heads, "order_id")
-        .groupBy("seller_id", "date")
-        .agg(
-            # Streaming aggregation has no exact distinct count; a set of the
-            # day's order ids per seller is small.
-            F.size(F.collect_set("order_id")).cast("long").alias("order_count"),
-            F.sum("quantity").cast("long").alias("items_sold"),
-            wide(F.sum(F.col("quantity") * F.col("price"))).alias("revenue"),
-        )
-    )
+    return order_sales(lines.dropDuplicates(["id"]).join(heads, "order_id"))
 
 
 def rating_stats_stream(reviews: DataFrame) -> DataFrame:
@@ -53,10 +46,10 @@ def run_units_sold(spark: SparkSession, folder: str, state: str | None = None) -
 
 
 def run_seller_sales(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    agg = RunningAggregate(spark, "seller-sales-stream", ["seller_id", "date"], state)
+    agg = RunningAggregate(spark, "seller-sales-stream", ["seller_id", "order_id"], state)
     lines = read_stream(spark, folder, "order_lines")
     agg.run(seller_sales_stream(lines, read_table(spark, folder, "order_headers")))
-    return agg.result().select("seller_id", "date", "order_count", "items_sold", "revenue")
+    return daily_sales(agg.result())
 
 
 def run_rating_stats(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

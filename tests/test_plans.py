@@ -39,6 +39,20 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "fulfillment_status" not in plan
 
 
+def test_recent_lines_are_found_before_repeats_go_in_one_shuffle(spark, data_dir):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = jobs.seller_sales_timeline(spark, f"{data_dir}/sf0.001")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    # Lines and orders move once each, to meet; the third shuffle brings the days of sellers together.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
 def test_date_filter_reaches_the_scan(spark, data_dir):
     df = jobs.seller_sales_timeline(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()

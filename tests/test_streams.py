@@ -11,6 +11,7 @@ from marketspark import Marketplace
 from marketspark.operators import catalog
 from marketspark.streaming.aggregates import run_rating_stats, run_seller_sales, run_units_sold
 from marketspark.streaming.changes import ChangeStream
+from marketspark.streaming.reconciliation import run_order_reconciliation
 
 
 def _arrivals(spark, data_dir, table, key):
@@ -35,6 +36,35 @@ def test_units_sold_resumes_without_double_counting(spark, data_dir):
     assert got == want
 
 
+def test_seller_sales_count_orders_once_across_stops(spark, data_dir):
+    src, target, first, second = _arrivals(spark, data_dir, "order_lines", "id")
+    heads = spark.read.parquet(f"{data_dir}/sf0.001/order_headers.parquet")
+    heads.write.parquet(os.path.join(src, "order_headers.parquet"))
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    first.coalesce(1).write.mode("append").parquet(target)
+    run_seller_sales(spark, src, state)
+    second.coalesce(1).write.mode("append").parquet(target)
+    got = {tuple(r) for r in run_seller_sales(spark, src, state).collect()}
+    whole = {tuple(r) for r in run_seller_sales(spark, f"{data_dir}/sf0.001").collect()}
+    assert got and got == whole
+
+
+def test_orders_and_lines_match_whichever_side_comes_first(spark, data_dir):
+    src, target, first, second = _arrivals(spark, data_dir, "order_lines", "id")
+    _, _, early, late = _arrivals(spark, data_dir, "order_headers", "id")
+    heads = os.path.join(src, "order_headers.parquet")
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    # Lines of late orders come before them, and some lines after their orders.
+    first.coalesce(1).write.mode("append").parquet(target)
+    early.coalesce(1).write.mode("append").parquet(heads)
+    run_order_reconciliation(spark, src, state)
+    late.coalesce(1).write.mode("append").parquet(heads)
+    second.coalesce(1).write.mode("append").parquet(target)
+    got = {tuple(r) for r in run_order_reconciliation(spark, src, state).collect()}
+    whole = {tuple(r) for r in run_order_reconciliation(spark, f"{data_dir}/sf0.001").collect()}
+    assert got == whole and len({r[0] for r in got}) == len(got)
+
+
 def test_seller_sales_and_ratings_streams_match_batch(spark, data_dir):
     folder = f"{data_dir}/odd"
     m = Marketplace.load(spark, folder)
