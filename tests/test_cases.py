@@ -11,6 +11,7 @@ from marketspark import Marketplace
 from marketspark.operators import buyers, carts, catalog, checkout, reviews, sellers
 from marketspark.operators.changes import accounts, carts as cart_changes, offers, reviews as review_changes
 from marketspark.schema import TABLES
+from marketspark.operators.settlement import settle_checkouts
 
 T0 = datetime(2026, 1, 2, 10, 0, 0)
 
@@ -225,11 +226,11 @@ def test_allocation_prefers_own_seller_then_lowest_id(spark):
 
 def test_sellers_get_undiscounted_amounts(spark):
     m = checkout_market(spark, "100.00")
-    result = checkout.checkout(m, m.checkout_requests)
-    balances = {r["id"]: r["balance"] for r in result.state.accounts.collect()}
+    result = settle_checkouts(m, m.checkout_requests)
+    balances = {r["id"]: r["balance"] for r in result.state(m).accounts.collect()}
     assert balances == {1: D("10.00"), 5: D("100.00")}
-    assert result.state.cart_items.count() == 0
-    assert result.state.inventory.collect()[0]["quantity"] == 4
+    assert result.state(m).cart_items.count() == 0
+    assert result.state(m).inventory.collect()[0]["quantity"] == 4
 
 
 def test_failed_line_changes_nothing(spark):
@@ -243,20 +244,20 @@ def test_failed_line_changes_nothing(spark):
                     {"id": 2, "uid": 1, "pid": 2, "seller_id": 5, "quantity": 1, "saved": False}],
         checkout_requests=[{"seq": 1, "uid": 1, "ts": T0}],
     )
-    result = checkout.checkout(m, m.checkout_requests)
+    result = settle_checkouts(m, m.checkout_requests)
     assert [r["reason"] for r in result.outcomes.collect()] == ["insufficient_stock"]
-    assert sorted(r["quantity"] for r in result.state.inventory.collect()) == [0, 9]
-    assert result.state.order_headers.count() == 0
-    assert result.state.cart_items.count() == 2
+    assert sorted(r["quantity"] for r in result.state(m).inventory.collect()) == [0, 9]
+    assert result.state(m).order_headers.count() == 0
+    assert result.state(m).cart_items.count() == 2
 
 
 @pytest.mark.parametrize("stock", [1])
 def test_last_unit_goes_to_lower_seq(spark, stock):
     m = checkout_market(spark, "500.00", coupon=None, stock=stock, buyers_=(1, 2))
-    result = checkout.checkout(m, m.checkout_requests)
-    out = {r["seq"]: (r["round"], r["status"], r["reason"]) for r in result.outcomes.collect()}
-    assert out == {1: (1, "accepted", None), 2: (2, "rejected", "insufficient_stock")}
-    assert result.state.inventory.collect()[0]["quantity"] == 0
+    result = settle_checkouts(m, m.checkout_requests)
+    out = {r["seq"]: (r["status"], r["reason"]) for r in result.outcomes.collect()}
+    assert out == {1: ("accepted", None), 2: ("rejected", "insufficient_stock")}
+    assert result.state(m).inventory.collect()[0]["quantity"] == 0
 
 
 def test_offers_by_price_put_unpriced_last(spark):
