@@ -21,10 +21,10 @@ from marketspark.llm.perfect_hash import PerfectHash
 from marketspark.sources.scratch import Scratch
 
 WHITE = b" \t\n\x0b\x0c\r"
-#: Lines in one shard of the index, about 40 MB of arrays.
-SHARD_LINES = 1_000_000
-#: Questions that one copy of a shard answers before another copy is made.
-SHARD_QUESTIONS = 4_000_000
+#: Shared lines in one shard of the index, about 1 MB of arrays.
+SHARD_LINES = 50_000
+#: Questions that one copy of a shard answers, about 3 MB. Questions thus outweigh the copied arrays.
+SHARD_QUESTIONS = 100_000
 
 
 def line_keys(text: str, shortest: int) -> list[int | None]:
@@ -73,7 +73,7 @@ def _build_shards(lines: DataFrame) -> DataFrame:
         return pa.table(
             {
                 "shard": table["shard"][:1],
-                "levels": pa.array([index.to_bytes()], pa.list_(pa.binary())),
+                "levels": pa.array([index.to_bytes()], pa.binary()),
                 "fingerprints": pa.array([low[order].tobytes()], pa.binary()),
                 "counts": pa.array([np.minimum(n_docs[order], 2**32 - 1).astype(np.uint32).tobytes()], pa.binary()),
                 "first_docs": pa.array([first[order].tobytes()], pa.binary()),
@@ -82,7 +82,7 @@ def _build_shards(lines: DataFrame) -> DataFrame:
 
     return lines.groupBy("shard").applyInArrow(
         build,
-        "shard long, levels array<binary>, fingerprints binary, counts binary, first_docs binary",
+        "shard long, levels binary, fingerprints binary, counts binary, first_docs binary",
     )
 
 
@@ -127,13 +127,14 @@ def repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     )
     n_shards = 1 + shared.count() // SHARD_LINES
     shard = F.pmod("high", F.lit(n_shards))
-    asked = shared.groupBy(shard.alias("shard")).agg(F.sum("n_docs").alias("n"))
+    # Every line of every document is a question, most of them about lines that nobody shares.
+    asked = lines.groupBy(shard.alias("shard")).agg(F.count("*").alias("n"))
     copies = asked.select("shard", F.ceil(F.col("n") / SHARD_QUESTIONS).alias("copies"))
     arrays = _build_shards(shared.withColumn("shard", shard))
     arrays = arrays.join(copies, "shard").withColumn(
         "copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))
     )
-    # One row per shard: as many as the index has million lines.
+    # One row per shard, so one for each SHARD_LINES shared lines.
     questions = lines.withColumn("shard", shard).join(F.broadcast(copies), "shard")
     questions = questions.withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -157,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     the smallest id only; all other lines stay, joined by line feeds. Adds `n_lines`, the number of
     lines before, and `n_dropped`, replacing columns of these names. NULL and empty texts have one
     empty line and become empty. Rows that repeat a doc_id count as one document; rows without a
-    doc_id keep all their lines.
+    doc_id keep all their lines. Texts of any length are worked on whole. An empty table gives an empty one.
     """
     lost = repeated_lines(docs, shortest).select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys"))
     joined = docs.join(lost, docs["doc_id"] == F.col("__doc"), "left").drop("__doc")

@@ -56,14 +56,16 @@ class PerfectHash:
                 break
         return found
 
-    def to_bytes(self) -> list[bytes]:
-        return [len(x).to_bytes(8, "little") + np.packbits(x).tobytes() for x in self.levels]
+    def to_bytes(self) -> bytes:
+        """All levels in one value, each after its number of bits."""
+        return b"".join(len(x).to_bytes(8, "little") + np.packbits(x).tobytes() for x in self.levels)
 
     @classmethod
-    def from_bytes(cls, levels: list[bytes]) -> PerfectHash:
-        return cls(
-            [
-                np.unpackbits(np.frombuffer(x, np.uint8, offset=8), count=int.from_bytes(x[:8], "little")).astype(bool)
-                for x in levels
-            ]
-        )
+    def from_bytes(cls, data: bytes) -> PerfectHash:
+        levels, at = [], 0
+        while at < len(data):
+            size = int.from_bytes(data[at : at + 8], "little")
+            end = at + 8 + (size + 7) // 8
+            levels.append(np.unpackbits(np.frombuffer(data[at + 8 : end], np.uint8), count=size).astype(bool))
+            at = end
+        return cls(levels)
