@@ -3,7 +3,8 @@
 Each item gets a fingerprint (SimHash) of its weighted word shingles. In a document, the windows of
 an item's own length get fingerprints too. Fingerprints lie in blocks of bits: two that differ in at
 most `radius` bits differ in at most `radius / blocks` bits of some block, so looking up every value
-near a block's own finds all items within the radius. Candidates are then compared exactly.
+near a block's own finds all items within the radius, and few others: about one in twelve with the
+default radius. Candidates within the radius are then compared exactly.
 
 A window that shares no shingle with an item has similarity zero, so only windows laid over at least
 one shared shingle get a fingerprint.
@@ -20,17 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.batches import slices
-from marketspark.llm.words import shingles, split_words
+from marketspark.llm.words import mix, shingles, split_words
 
-BITS = 64
 BLOCKS = 8
+BLOCK_BITS = 16
+#: Windows that get their fingerprints at once; each of their shingles takes half a kilobyte meanwhile.
+WINDOWS = 2000
+#: A benchmark goes to every executor, so its text may have at most this many bytes.
+MOST_BENCHMARK_BYTES = 16 << 20
 
 
 def fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SimHash of each run of weighted hashes; every run has at least one."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32) * 2 - 1
+    """SimHash of each run of weighted hashes, one row of blocks; every run has at least one hash."""
+    both = np.stack([hashes, mix(~hashes)], axis=1)
+    bits = np.unpackbits(both.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
     sums = np.add.reduceat(bits * weights[:, None].astype(np.float32), starts[:-1], axis=0)
-    return np.packbits(sums > 0, axis=1).view(np.uint64).ravel()
+    return np.packbits(sums > 0, axis=1).view(np.uint16)
 
 
 class Benchmark:
@@ -53,7 +59,7 @@ class Benchmark:
         self.weight = np.append(1 / np.sqrt(counts), 1.0)  # the last: any other shingle
         if len(hashes):
             self.prints = fingerprints(hashes, self.weights(hashes), starts)
-        self.near = self._block_index() if len(hashes) else None
+            self._index_blocks()
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(hashes >> np.uint64(44)).astype(np.int64)] = True
 
@@ -61,23 +67,25 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.distinct, hashes), len(self.distinct) - 1)
         return self.weight[np.where(self.distinct[at] == hashes, at, len(self.distinct))]
 
-    def _block_index(self) -> list[list[np.ndarray]]:
-        """For each block and value, the items with a value near it in that block."""
-        size = BITS // BLOCKS
-        flips = [sum(1 << b for b in c) for n in range(self.radius // BLOCKS + 1) for c in combinations(range(size), n)]
-        index = []
+    def _index_blocks(self) -> None:
+        """For each block, the items by every value near their own: `near[b][first[b][v]:first[b][v + 1]]`."""
+        most = self.radius // BLOCKS
+        flips = [sum(1 << b for b in c) for n in range(most + 1) for c in combinations(range(BLOCK_BITS), n)]
+        self.first, self.near = [], []
         for block in range(BLOCKS):
-            near: list[list[int]] = [[] for _ in range(1 << size)]
-            for item, value in enumerate(self._block(self.prints, block)):
-                for flip in flips:
-                    near[value ^ flip].append(item)
-            index.append([np.array(x, np.int64) for x in near])
-        return index
-
-    @staticmethod
-    def _block(prints: np.ndarray, block: int) -> np.ndarray:
-        size = np.uint64(BITS // BLOCKS)
-        return ((prints >> (np.uint64(block) * size)) & np.uint64((1 << int(size)) - 1)).astype(np.int64)
+            values = (self.prints[:, block, None] ^ np.array(flips, np.uint16)).ravel()
+            self.near.append((np.argsort(values, kind="stable") // len(flips)).astype(np.int32))
+            self.first.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << BLOCK_BITS))]))
+
+    def candidates(self, prints: np.ndarray) -> np.ndarray:
+        """(fingerprint, item) of all items that are near a fingerprint in some block, as two rows."""
+        pairs = []
+        for block in range(BLOCKS):
+            first, values = self.first[block], prints[:, block].astype(np.int64)
+            n = first[values + 1] - first[values]
+            at = np.repeat(first[values] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            pairs.append(np.repeat(np.arange(len(prints)), n) * len(self.ids) + self.near[block][at])
+        return np.stack(np.divmod(np.unique(np.concatenate(pairs)), len(self.ids)))
 
     def windows(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(document, first shingle, length) of each window laid over shared shingles."""
@@ -96,40 +104,43 @@ class Benchmark:
 
     def matches(self, hashes: np.ndarray, starts: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int, float]]:
         """(document, item, first shingle, length, similarity) of every window that matches an item."""
-        if self.near is None or not len(hashes):
-            return
-        document, first, length = self.windows(hashes, starts)
-        if not len(first):
+        if not len(self.ids) or not len(hashes):
             return
-        ends = np.concatenate([[0], np.cumsum(length)])
-        inside = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
-        prints = fingerprints(hashes[inside], self.weights(hashes[inside]), ends)
-        blocks = [self._block(prints, b) for b in range(BLOCKS)]
-        for w, value in enumerate(prints):
-            items = np.unique(np.concatenate([self.near[b][blocks[b][w]] for b in range(BLOCKS)]))
-            items = items[np.bitwise_count(self.prints[items] ^ value) <= self.radius]
-            if not len(items):
-                continue
-            window = np.unique(hashes[first[w] : first[w] + length[w]])
-            total = self.weights(window).sum()
-            for item in items:
-                own = np.unique(self.hashes[self.starts[item] : self.starts[item + 1]])
-                shared = self.weights(np.intersect1d(own, window, assume_unique=True)).sum()
-                similarity = shared / (total + self.weights(own).sum() - shared)
+        windows = self.windows(hashes, starts)
+        for at in range(0, len(windows[0]), WINDOWS):
+            document, first, length = (x[at : at + WINDOWS] for x in windows)
+            ends = np.concatenate([[0], np.cumsum(length)])
+            inside = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
+            prints = fingerprints(hashes[inside], self.weights(hashes[inside]), ends)
+            window, item = self.candidates(prints)
+            apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
+            for w, i in zip(window[apart <= self.radius], item[apart <= self.radius]):
+                similarity = self.similarity(i, hashes[first[w] : first[w] + length[w]])
                 if similarity >= least - 1e-9:
-                    yield int(document[w]), int(self.ids[item]), int(first[w]), int(length[w]), float(similarity)
+                    yield int(document[w]), int(self.ids[i]), int(first[w]), int(length[w]), similarity
+
+    def similarity(self, item: int, window: np.ndarray) -> float:
+        """Weight of the shingles that an item and a window share, by the weight of all of theirs."""
+        window, own = np.unique(window), np.unique(self.hashes[self.starts[item] : self.starts[item + 1]])
+        shared = self.weights(np.intersect1d(own, window, assume_unique=True)).sum()
+        return float(shared / (self.weights(window).sum() + self.weights(own).sum() - shared))
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, least: float = 0.75, width: int = 5, radius: int = 24
+    docs: DataFrame, benchmark: DataFrame, least: float = 0.75, width: int = 5, radius: int = 31
 ) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): the best window of each item in each document.
 
     The similarity is that of weighted sets of `width`-word shingles; an item of fewer words is one
-    shingle and matches only a document that consists of it. The benchmark, a fixed set of questions
-    far smaller than any corpus, goes to every executor. NULL and empty texts hold and match nothing;
-    items without an id are left out.
+    shingle and matches only a document that consists of it. Of equally similar windows the first
+    counts. NULL and empty texts hold and match nothing; items without an id and documents without one
+    are left out. Repeated rows are searched one by one, and texts of any length as a whole.
+
+    The benchmark goes to every executor; one of more than `MOST_BENCHMARK_BYTES` raises ValueError.
     """
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > MOST_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text, more than {MOST_BENCHMARK_BYTES}; search for it in parts")
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").collect()
     shared = docs.sparkSession.sparkContext.broadcast(([r[0] for r in items], [r[1] for r in items]))
 
