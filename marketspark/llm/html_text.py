@@ -8,9 +8,11 @@ table stand in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame
 from marketspark.llm.batches import with_columns
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is never shown.
-UNSEEN = set("script style head title template noscript iframe object canvas audio video datalist".split())
+#: Elements whose content is never shown. That of `object` is: it stands in for what can't be loaded.
+UNSEEN = set("script style head title template noscript iframe canvas audio video datalist".split())
 #: Parts of drawings and formulas that are not shown where they stand.
 UNDRAWN = {
     "svg": set("defs desc metadata symbol clippath mask pattern marker".split()),
@@ -49,8 +51,8 @@ ENDS = {
 }
 ENDS |= {tag: ({"p"}, {"td", "th", "button", "object"}) for tag in SPACED | PLAIN if tag not in ENDS}
 SPACE = re.compile(r"[ \t\n\f\r]+")
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-#: Cells are padded to their column's width up to this many characters; longer ones stay whole.
+COMMENT = re.compile(r"/\*.*?\*/", re.S)
+#: The widest that a column gets. After a longer cell the row goes on below it, in the next column.
 WIDEST = 40
 
 
@@ -60,9 +62,28 @@ class Element:
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def style(self, name: str) -> str | None:
+        """The value that the element's own style gives a property; the last one counts."""
+        value = None
+        for declaration in COMMENT.sub("", self.attributes.get("style") or "").split(";"):
+            key, _, given = declaration.partition(":")
+            if key.strip().lower() == name:
+                value = given.lower().replace("!important", "").strip()
+        return value
+
     def hidden(self) -> bool:
-        own = self.attributes
-        return self.tag in UNSEEN or "hidden" in own or bool(CONCEALED.search(own.get("style") or ""))
+        """Whether the element and all within it take no part in the page."""
+        return self.tag in UNSEEN or "hidden" in self.attributes or self.style("display") == "none"
+
+    def visible(self, outer: bool) -> bool:
+        """Whether its text is seen; what is within an unseen element can be made visible again."""
+        own = self.style("visibility")
+        return own == "visible" if own in ("visible", "hidden", "collapse") else outer
+
+    def span(self, name: str, most: int) -> int:
+        """The number of columns or rows that a cell takes up."""
+        given = (self.attributes.get(name) or "").strip()
+        return min(int(given), most) if re.fullmatch(r"[0-9]{1,9}", given) else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -157,41 +178,87 @@ class Flow:
         return "".join(self.parts)
 
 
-def _table_lines(rows: list[list[str]]) -> list[str]:
+@dataclass
+class Cell:
+    text: str
+    columns: int = 1
+    rows: int = 1
+    column: int = 0  # where it begins
+
+
+def _place_cells(rows: list[list[Cell]]) -> int:
+    """Give every cell its column, beside cells that reach down from rows above; the number of columns.
+
+    Columns in which no cell begins are left out.
+    """
+    taken: dict[int, int] = {}  # column: rows that a cell from above still takes up
+    for row in rows:
+        column, reaching = 0, {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            cell.column = column
+            if cell.rows > 1:
+                reaching |= dict.fromkeys(range(column, column + cell.columns), cell.rows)
+            column += cell.columns
+        taken = {c: n - 1 for c, n in (taken | reaching).items() if n > 1}
+    begun = sorted({cell.column for row in rows for cell in row})
+    for row in rows:
+        for cell in row:
+            end = bisect_left(begun, cell.column + cell.columns)
+            cell.column = bisect_left(begun, cell.column)
+            cell.columns = end - cell.column
+    return len(begun)
+
+
+def _table_lines(rows: list[list[Cell]]) -> list[str]:
     """Rows of cells as lines with aligned columns; a cell may have several lines."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *(min(len(line), WIDEST) for line in cell))
+    widths = [0] * _place_cells(rows)
+    for row in rows:
+        for cell in row:
+            if cell.columns == 1:
+                longest = max(map(len, cell.text.split("\n")))
+                widths[cell.column] = max(widths[cell.column], min(longest, WIDEST))
+    starts = [0, *accumulate(width + 2 for width in widths)]
     lines = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            line = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(line).rstrip(" "))
+    for row in rows:
+        cells = [(starts[cell.column], cell.text.split("\n")) for cell in row]
+        for k in range(max((len(text) for _, text in cells), default=0)):
+            line = ""
+            for start, text in cells:
+                if k < len(text) and text[k]:
+                    if line and len(line) + 2 > start:
+                        lines.append(line)
+                        line = ""
+                    line = line.ljust(start) + text[k]
+            lines.append(line.rstrip(" "))
     return [line for line in lines if line]
 
 
 def page_text(html: str | None) -> str:
-    """The visible text of a page; NULL gives an empty text."""
+    """The visible text of a page; NULL gives an empty text.
+
+    Pages of any length and depth are laid out whole.
+    """
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
     flow, outer = Flow(), []  # outer: the flows around open cells
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[Cell]]] = []
     lists: list[int | None] = []
     kept = 0
-    steps: list[tuple[Element | str, bool]] = [(builder.root, False)]
+    steps: list[tuple[Element | str, bool, bool]] = [(builder.root, False, True)]
     while steps:
-        node, done = steps.pop()
+        node, done, seen = steps.pop()
         if isinstance(node, str):
-            flow.write(node, kept > 0)
+            if seen:
+                flow.write(node, kept > 0)
             continue
         tag = node.tag
         if not done:
             if node.hidden():
                 continue
+            seen = node.visible(seen)
             if tag in SPACED or tag in PLAIN:
                 # Lists within an item follow it without a blank line.
                 flow.start_line(tag in SPACED and not (tag in ("ul", "ol") and lists))
@@ -202,7 +269,7 @@ def page_text(html: str | None) -> str:
                 lists.append((int(first) if re.fullmatch(r"-?\d{1,9}", first) else 1) if tag == "ol" else None)
             elif tag == "li":
                 number = lists[-1] if lists else None
-                flow.marks.append(["- " if number is None else f"{number}. ", False])
+                flow.marks.append(["- " if number is None else f"{number}. ", not seen])
                 if number is not None:
                     lists[-1] = number + 1
             elif tag == "table":
@@ -216,11 +283,13 @@ def page_text(html: str | None) -> str:
                 kept += 1
             elif tag == "text":  # labels of a drawing stand apart
                 flow.space = True
-            steps.append((node, True))
-            steps += [(child, False) for child in reversed(node.children)]
+            steps.append((node, True, seen))
+            steps += [(child, False, seen) for child in reversed(node.children)]
             continue
         if tag in ("td", "th") and tables and tables[-1]:
-            tables[-1][-1].append(flow.text())
+            # The most that browsers let a cell span; no rows means all that follow.
+            across, down = node.span("colspan", 1000) or 1, node.span("rowspan", 65534) or 65534
+            tables[-1][-1].append(Cell(flow.text(), across, down))
             flow = outer.pop()
         elif tag == "table":
             for line in _table_lines(tables.pop()):
@@ -240,7 +309,10 @@ def page_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add `text`, the visible text of each page's `html`, replacing a column of that name."""
+    """Add `text`, the visible text of each page's `html`, replacing a column of that name.
+
+    Each row is laid out by itself, so repeated rows get equal texts.
+    """
 
     def extract(pages: pa.Array) -> list[pa.Array]:
         return [pa.array([page_text(html) for html in pages.to_pylist()], pa.string())]
