@@ -5,8 +5,8 @@ cutoffs are tried from loose to strict on documents labelled good. An exact bino
 whether at most a share of `risk` of good documents is lost; the strictest cutoff before the first
 failure is taken. Testing in a fixed order needs no correction within a rule, and the error level is
 divided by the number of rules and strata. A stratum with too few labels to show a loss of at most
-`risk` is held to the least share that its labels can show, up to `most_risk`; one with fewer labels
-still gets no cutoff.
+`risk` is held to the least share that its labels can show, up to `most_risk`. Languages with fewer
+labels than that share one stratum.
 Everything runs as Spark SQL expressions.
 """
 
@@ -54,6 +54,9 @@ RULES = {
 #: Cutoffs tried for each rule, loosest first.
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.17, 0.14, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03]
 
+#: The stratum of the languages with few labels; those of others are "=" and their language.
+OTHERS = "others"
+
 #: P(X <= k) for X ~ Binomial(n, r), summed in logarithms.
 BINOMIAL_TAIL = """
     exp(aggregate(
@@ -111,21 +114,36 @@ def certified_cutoffs(good: DataFrame, risk: float, most_risk: float, error: flo
     return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
+def language_strata(good: DataFrame, most_risk: float, error: float) -> DataFrame:
+    """(language, stratum): languages with too few good documents to certify a cutoff share a stratum."""
+    counts = good.groupBy("language").agg(F.count("*").alias("n"))
+    level = F.lit(error / len(RULES)) / F.col("languages")
+    enough = F.col("n") * F.log(F.lit(1 - most_risk)) <= F.log(level)
+    counts = counts.crossJoin(F.broadcast(counts.agg(F.count("*").alias("languages"))))
+    return counts.select("language", F.when(enough, F.concat(F.lit("="), "language")).otherwise(OTHERS).alias("stratum"))
+
+
 def judge_quality(
     docs: DataFrame, labels: DataFrame, risk: float = 0.005, most_risk: float = 0.02, error: float = 0.05
 ) -> DataFrame:
     """Facts of every document with `base_failed` and `kept`.
 
     A document fails the base test with fewer than ten words or with more than a fifth of its words in
-    repeated windows. Others are kept unless they fail a rule of their language. Documents without a
-    language form a stratum. Labels other than 1 are not used, and without labels only the base test
-    counts.
+    repeated windows. Others are kept unless they fail a rule of their stratum: their language, or all
+    languages together that have too few good labels for a cutoff of their own. The guarantee of
+    `certified_cutoffs` then holds for these languages as a whole. Documents without a language count as
+    one more language. Labels other than 1 are not used. Where even the small languages together have too
+    few, or a language has no good label at all, nothing can be guaranteed and only the base test counts.
+    Repeated rows are judged alike, texts of any length as a whole, and an empty table gives an empty one.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     facts = text_facts(docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text"))
-    facts = scratch.keep(facts, "facts")
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = scratch.keep(certified_cutoffs(facts.join(good, "doc_id"), risk, most_risk, error), "cutoffs")
+    facts = scratch.keep(facts.withColumnRenamed("stratum", "language"), "facts")
+    good = scratch.keep(facts.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id"), "good")
+    strata = scratch.keep(language_strata(good, most_risk, error), "strata")
+    cutoffs = certified_cutoffs(good.join(strata, "language"), risk, most_risk, error)
+    cutoffs = scratch.keep(cutoffs, "cutoffs")
+    facts = facts.join(strata, "language", "left")
     failed = F.lit(False)
     for rule, measure in RULES.items():
         failed = failed | F.coalesce(F.expr(f"{measure} > cutoffs['{rule}']"), F.lit(False))
