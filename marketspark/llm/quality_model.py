@@ -114,37 +114,46 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, shrinkage: float = 0.1
     return Discriminant.fit(total[:, 0], total[:, 1 : 1 + size], products, shrinkage)
 
 
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Add `__stats`, the statistics of `text` that the model uses."""
+
+    def measure(texts: pa.Array) -> list[pa.Array]:
+        values = text_statistics(texts)
+        offsets = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
+        return [pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))]
+
+    return with_columns(docs, "text", "__stats array<double>", lambda: measure)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: str = "true", cutoff: float = 0.3) -> DataFrame:
     """Add `score`, the probability that a document is good, and `predicted`, 1 at `cutoff` or above.
 
     The model learns from the rows of `labels` whose doc_id meets the SQL condition `learn`, and sees
     nothing of a document but its text. NULL and empty texts get the score of an empty text. Labels
     other than 0 and 1 are ignored, a document labelled twice counts as its lower label, and without
-    any labels all scores are one half.
+    any labels all scores are one half. Texts of any length are measured whole. Columns named `score` or
+    `predicted` are replaced.
     """
-    scratch = Scratch(docs.sparkSession, "quality-model")
+    return score_measured(measure_texts(docs), labels, learn, cutoff)
 
-    def measure(texts: pa.Array) -> list[pa.Array]:
-        values = text_statistics(texts)
-        offsets = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
-        return [pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))]
 
-    kept = docs.select(*docs.columns, F.col("text").alias("__text"))
-    measured = with_columns(kept, "__text", "stats array<double>", lambda: measure).drop("__text")
-    measured = scratch.keep(measured, "statistics")
-    training = measured.select("doc_id", "stats").dropDuplicates(["doc_id"])
+def score_measured(measured: DataFrame, labels: DataFrame, learn: str, cutoff: float = 0.3) -> DataFrame:
+    """`score_quality` for documents that `measure_texts` has measured; their texts may be gone."""
+    measured = Scratch(measured.sparkSession, "quality-model").keep(measured, "statistics")
+    training = measured.select("doc_id", F.col("__stats").alias("stats")).dropDuplicates(["doc_id"])
     model = fit_quality(training, labels.where(learn))
 
     def score(stats: pa.Array) -> list[pa.Array]:
         values = model.probability(stats.flatten().to_numpy().reshape(len(stats), -1))
         return [pa.array(values), pa.array((values >= cutoff).astype(np.int32))]
 
-    scored = with_columns(measured, "stats", "score double, predicted int", lambda: score)
-    return scored.drop("stats")
+    scored = with_columns(measured, "__stats", "score double, predicted int", lambda: score)
+    return scored.drop("__stats")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model that never saw a fifth of the labels, marked `held_out`."""
     fold = "crc32(cast(cast(doc_id AS string) AS binary)) % 5"
-    scored = score_quality(docs.select("doc_id", "text"), labels, f"{fold} <> 0")
+    measured = measure_texts(docs.select("doc_id", "text")).drop("text")
+    scored = score_measured(measured, labels, f"{fold} <> 0")
     return scored.select("doc_id", F.expr(f"{fold} = 0").alias("held_out"), "score", "predicted")

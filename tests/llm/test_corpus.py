@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -23,6 +24,7 @@ from marketspark.llm import (
     warc,
     word_pieces,
 )
+from marketspark.llm.words import shingles, split_words
 from marketspark.session import new_output_dir
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -231,6 +233,31 @@ def test_edited_passages_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 9, 3), (2, 9, 2)]
 
 
+def test_index_finds_what_all_windows_hold():
+    pick = random.Random(4)
+    items = [" ".join(f"q{pick.randrange(3000)}" for _ in range(pick.randrange(12, 60))) for _ in range(200)]
+    index, texts = decontaminate.Benchmark(list(range(200)), items, 5, 31), []
+    for _ in range(600):
+        own = pick.choice(items).split()
+        for _ in range(pick.randrange(3)):
+            at = pick.randrange(len(own))
+            own[at : at + pick.randrange(2)] = ["zz"] * pick.randrange(2)
+        texts.append(" ".join(["before"] * pick.randrange(9) + own + ["after"] * 9))
+    hashes, starts = shingles(split_words(pa.array(texts)), 5)
+    expected = set()
+    for doc in range(len(texts)):
+        own = hashes[starts[doc] : starts[doc + 1]]
+        for item in np.unique(index.item[np.isin(index.hashes, own)]):  # others share nothing
+            n = index.lengths[item]
+            windows = (own[at : at + n] for at in range(max(1, len(own) - n + 1)))
+            if any(index.similarity(item, window) >= 0.75 for window in windows):
+                expected.add((doc, int(item)))
+    found = {(doc, item) for doc, item, *_ in index.matches(hashes, starts, 0.75)}
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 200
+    others = np.random.default_rng(1).integers(0, 1 << 16, (500, decontaminate.BLOCKS)).astype(np.uint16)
+    assert index.candidates(others).shape[1] < 0.1 * len(others) * len(items)
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u\n", "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"), (5, "x", "é"), (6, "x", "é")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -268,6 +295,62 @@ def test_page_layout():
     assert html_text.page_text(None) == "" and html_text.page_text("<div>" * 20000 + "x") == "x"
 
 
+def test_cells_that_span_stand_in_their_columns():
+    both = "<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>"
+    assert html_text.page_text(both) == "Both  C\na  b  c\n   d  e"
+    long = "word " * 11 + "end"
+    found = html_text.page_text(f"<table><tr><td>{long}<td>x<tr><td>a<td>b</table>").split("\n")
+    assert found == [long, " " * 42 + "x", "a" + " " * 41 + "b"]
+    wide = html_text.page_text("<table><tr><td colspan=1000>a<td rowspan=0>b<tr><td colspan=x>c</table>")
+    assert wide == "a  b\nc"
+
+
+def test_only_what_is_seen_is_text():
+    page = "<div style='visibility:hidden'>no<b style='color: red; VISIBILITY: visible'>yes</b></div>"
+    assert html_text.page_text(page) == "yes"
+    assert html_text.page_text("<p style='--display:none-ish'>a<p style='/*;*/display : none !important'>b") == "a"
+    assert html_text.page_text("<object data=x>instead</object>") == "instead"
+
+
+def test_small_languages_share_their_cutoffs(spark):
+    good = [(i, " ".join(f"word{i}x{j}" for j in range(12)), f"l{i % 4}") for i in range(600)]
+    junk = [(900 + i, "a# b# c# d# e# f# g# h# i# j# k# l#", lang) for i, lang in enumerate(["l0", "l3", "unlabelled", None])]
+    docs = spark.createDataFrame([*good, *junk], f"{DOCS}, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good], "doc_id long, quality int")
+    dropped = quality_rules.judge_quality(docs, labels).where("NOT kept").collect()
+    assert sorted(r.doc_id for r in dropped) == [900, 901]
+
+
+def test_cutoffs_keep_to_the_binomial_bound(spark):
+    good = [(n < 10, n / 500) for n in range(500)]  # ten of 500 lie above every cutoff
+    rows = [("=x", 100, 100, 0, 1, 0, 1, 0) if high else ("=x", 100, 0, 0, 1, 0, 1, 0) for high, _ in good]
+    facts = "stratum string, word_chars long, n_symbols long, n_dup_lines long, n_lines long, n_repeat_words long, n_words long, n_shouts long"
+    for risk in (0.02, 0.03, 0.05):
+        tail = sum(math.comb(500, k) * risk**k * (1 - risk) ** (500 - k) for k in range(11))
+        found = quality_rules.certified_cutoffs(spark.createDataFrame(rows, facts), risk, risk, 0.05).first()
+        assert ("symbols" in found.cutoffs) == (tail <= 0.05 / 4)
+        assert found.cutoffs["shouting"] == min(quality_rules.CUTOFFS)
+
+
+def test_discriminant_equals_its_formula():
+    pick = np.random.default_rng(3)
+    size = len(quality_model.STATISTICS)
+    classes = [pick.normal(k, 1 + k, (300, size)) for k in (0, 1)]
+    moments = [(len(x), x.sum(axis=0), x.T @ x) for x in classes]
+    model = quality_model.Discriminant.fit(*(np.array([m[i] for m in moments]) for i in range(3)), 0.1)
+    own = [np.cov(x.T, bias=True) for x in classes]
+    pooled = (own[0] + own[1]) / 2
+    target = (pooled + np.diag(np.diag(pooled))) / 2 + 1e-4 * np.eye(size)
+    weight = 1 - 0.9 * 300 / (300 + 10 * size)
+    vectors, logs = np.concatenate(classes), []
+    for x, covariance in zip(classes, own):
+        covariance = (1 - weight) * covariance + weight * target
+        apart = vectors - x.mean(axis=0)
+        distance = (apart * np.linalg.solve(covariance, apart.T).T).sum(axis=1)
+        logs.append(-distance / 2 - np.linalg.slogdet(covariance)[1] / 2)
+    assert model.probability(vectors) == pytest.approx(1 / (1 + np.exp(logs[0] - logs[1])))
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality_model.quality_scores(docs, labels).where("held_out").join(labels, "doc_id")
