@@ -1,9 +1,9 @@
 """Approximate per-seller statistics with bounded memory per group.
 
-Distinct buyers use a HyperLogLog++ sketch (relative standard deviation 1%),
-whose memory per seller is fixed however many buyers it has; sellers whose
-sketch estimate is small get an exact count instead, so small sellers are
-always exact.  Quantiles use Spark's percentile sketch, which returns values
+Distinct buyers use a theta sketch: it keeps the smallest hashes of the buyers, up to a fixed number, so
+memory per seller is bounded however many buyers it has.  Sellers with fewer buyers than that get an exact
+count, all others an estimate with a relative standard deviation of less than 1%.
+Quantiles use Spark's percentile sketch, which returns values
 that occur in the data with a rank error of at most n / accuracy.
 """
 
@@ -16,8 +16,7 @@ from marketspark.functions.money import line_value
 from marketspark.schema import WIDE_MONEY
 from marketspark.sources.tables import Marketplace
 
-SKETCH_RSD = 0.01
-EXACT_BELOW = 1000
+SKETCH_ENTRIES_LOG2 = 14
 QUANTILE_ACCURACY = 10000
 
 
@@ -26,18 +25,8 @@ def approx_distinct_buyers(m: Marketplace) -> DataFrame:
     pairs = m.table("order_lines").select("order_id", "seller_id").join(
         m.order_headers.select(F.col("id").alias("order_id"), "user_id"), "order_id"
     )
-    sketch = pairs.groupBy("seller_id").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("_est"))
-    small = sketch.where(F.col("_est") < EXACT_BELOW).select("seller_id")
-    exact = (
-        pairs.join(small, "seller_id", "left_semi")
-        .select("seller_id", "user_id")
-        .distinct()
-        .groupBy("seller_id")
-        .agg(F.count("user_id").alias("_exact"))
-    )
-    return sketch.join(exact, "seller_id", "left").select(
-        "seller_id", F.coalesce("_exact", "_est").cast("double").alias("buyers_estimate")
-    )
+    sketch = F.theta_sketch_agg("user_id", SKETCH_ENTRIES_LOG2)
+    return pairs.groupBy("seller_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("buyers_estimate"))
 
 
 def approx_line_value_quantiles(m: Marketplace) -> DataFrame:
