@@ -27,9 +27,13 @@ from marketspark.session import new_output_dir
 SUCCESS = "_SUCCESS"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+#: New files of up to this size together make one micro-batch; a larger file makes its own.
+BATCH_BYTES = 16 << 30
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A table as a file stream, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[table].schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table].schema).option("maxBytesPerTrigger", bytes_per_batch)
     path = os.path.join(folder, f"{table}.parquet")
     if _is_dir(spark, path):
         return reader.parquet(path)
