@@ -136,7 +136,8 @@ class Mixture:
         """(doc_id, size, source_size, target, taken): the words that the mix takes of each document, with repeats."""
         told = ["doc_id", "size", "source_size", "target"]
         times = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-        used = self._spans().join(times, ["source_no", "block"], "left")
+        # Slots come from a few rows of draws but grow with the corpus, so neither side may be broadcast.
+        used = self._spans().join(times.hint("merge"), ["source_no", "block"], "left")
         words = F.sum(F.col("words") * F.coalesce("times", F.lit(0)))
         used = used.groupBy("source_no", "start", *told).agg(words.alias("taken")).select(*told, "taken")
         empty = self.documents.where("size = 0").select(*told, F.lit(0).cast("long").alias("taken"))
@@ -155,7 +156,7 @@ class Mixture:
         filled = pieces.groupBy("source_no", "source", "block").agg(
             F.sort_array(F.collect_list(F.struct("start", "doc_id", "piece"))).alias("pieces")
         )
-        return self.slots.join(filled, ["source_no", "block"]).select(
+        return self.slots.hint("merge").join(filled, ["source_no", "block"]).select(
             "shard",
             "slot",
             "source",
