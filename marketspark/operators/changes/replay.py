@@ -164,12 +164,15 @@ OPS = {table: keyed.ops + ((keyed.creates,) if keyed.creates else ()) for table,
 
 
 def _known(asks: DataFrame, column: str, table: DataFrame, told: dict[str, Column]) -> DataFrame:
-    """Add what `table` tells of the row whose id is in `column`; only the rows asked for leave the table."""
+    """Add what `table` tells of the row whose id is in `column`; only the rows asked for leave the table.
+
+    Most kinds of request leave some id out.  Those without one go by `seq`, as one task would get them all otherwise.
+    """
     ids = table.columns[0]
-    asked = asks.select(F.col(column).alias(ids)).distinct()
+    asked = asks.select(F.col(column).alias(ids)).dropna().distinct()
     found = table.join(asked, ids, "left_semi").dropDuplicates([ids])
-    found = found.select(F.col(ids).alias(column), *[c.alias(name) for name, c in told.items()])
-    return asks.join(found, column, "left")
+    found = found.select(F.col(ids).alias(column), F.col(ids).alias("_apart"), *[c.alias(name) for name, c in told.items()])
+    return asks.withColumn("_apart", F.coalesce(column, "seq")).join(found, [column, "_apart"], "left").drop("_apart")
 
 
 def judge(m: Marketplace, batch: DataFrame) -> DataFrame:

@@ -25,3 +25,18 @@ def test_a_mix_sends_no_blocks_to_the_driver(spark):
     for df in (mixture.taken(), mixture.blocks()):
         joins = [line for line in _plan(df).splitlines() if "Join [" in line and "block" in line]
         assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_requests_without_an_id_spread_over_tasks(spark):
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        asks = spark.range(4000).select(F.col("id").alias("seq"), F.expr("IF(id % 100 = 0, id, NULL)").alias("actor_id"))
+        told = _known(asks, "actor_id", spark.range(0, 4000, 200).toDF("id"), {"actor": F.lit(True)})
+        told = told.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    assert len(told) == 4000 and sum(r["actor"] is True for r in told) == 20
+    assert max(Counter(r["task"] for r in told).values()) < 1000
