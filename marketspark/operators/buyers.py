@@ -46,7 +46,7 @@ HISTORY_SORTS = {
 
 def _history_lines(m: Marketplace) -> DataFrame:
     """Distinct lines of known orders and products, with the seller's name where there is one."""
-    lines = m.lines_of(
+    lines = m.lines_with(
         _orders(m), "product_id", "seller_id", "quantity", "price", "fulfillment_status", "fulfilled_date"
     ).withColumnRenamed("id", "line_id")
     products = m.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
@@ -224,7 +224,7 @@ def spending_by_category(m: Marketplace) -> DataFrame:
         .select("product_id", F.coalesce("_cat", F.lit(UNCATEGORIZED)).alias("category"))
     )
     rows = (
-        m.lines_of(_orders(m).select("order_id", "user_id"), "product_id", "price", "quantity")
+        m.lines_with(_orders(m).select("order_id", "user_id"), "product_id", "price", "quantity")
         .join(products, "product_id")
     )
     agg = rows.groupBy("user_id", "category").agg(
@@ -240,7 +240,7 @@ def spending_by_category(m: Marketplace) -> DataFrame:
 def spending_timeline(m: Marketplace, n: int = 10) -> DataFrame:
     """Each buyer's spend on their latest n days with orders, oldest first."""
     per_day = (
-        m.lines_of(_orders(m).select("order_id", "user_id", "order_date"), "price", "quantity")
+        m.lines_with(_orders(m).select("order_id", "user_id", "order_date"), "price", "quantity")
         .groupBy("user_id", F.to_date("order_date").alias("day"))
         .agg(wide(F.sum(F.col("price") * F.col("quantity"))).alias("total_spent"))
     )

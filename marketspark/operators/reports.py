@@ -32,7 +32,7 @@ def sales_report(m: Marketplace) -> DataFrame:
     orders = m.order_headers.select(
         F.col("id").alias("order_id"), "user_id", F.trunc("order_date", "month").alias("month")
     )
-    lines = m.lines_of(orders, "product_id", "seller_id", "quantity", "price").join(products, "product_id")
+    lines = m.lines_with(orders, "product_id", "seller_id", "quantity", "price").join(products, "product_id")
     units, revenue = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     order = ["order_id", "user_id", "month"]
     per_order = lines.groupBy(*order, "category", "seller_id").agg(

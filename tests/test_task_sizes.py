@@ -27,6 +27,18 @@ def test_a_mix_sends_no_blocks_to_the_driver(spark):
         assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_lines_with_orders_lose_only_repeats(spark):
+    # A line without id is one line too, however often it comes; one without order has no order to meet.
+    lines = [(1, 10), (1, 10), (2, 10), (None, 10), (None, 10), (1, 11), (3, None), (None, 11), (4, 12)]
+    orders = spark.createDataFrame([(10, 7), (11, 8)], "order_id long, user_id long")
+    m = Marketplace.of(spark, order_lines=spark.createDataFrame([(*line, 5) for line in lines], "id long, order_id long, quantity int"))
+    found = m.lines_with(orders, "quantity")
+    assert found.columns == m.lines_of(orders, "quantity").columns == ["order_id", "id", "quantity", "user_id"]
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, m.lines_of(orders, "quantity").collect()))
+    assert found.count() == 5
+    assert "HashAggregate" not in _plan(found)
+
+
 def test_requests_without_an_id_spread_over_tasks(spark):
     usual = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
