@@ -34,7 +34,7 @@ def demand_forecast(m: Marketplace, as_of: date, past: int = 13) -> DataFrame:
         F.col("id").alias("order_id"), F.floor(F.datediff(day, F.lit(start)) / PERIOD_DAYS).alias("_period")
     )
     units = [F.coalesce(F.sum(F.when(F.col("_period") == i, F.col("quantity"))), F.lit(0)) for i in range(periods)]
-    lines = m.lines_of(orders, "product_id", "quantity")
+    lines = m.lines_with(orders, "product_id", "quantity")
     sales = Scratch(m.spark, "forecast").keep(lines.groupBy("product_id").agg(F.array(*units).alias("_sold")), "sales")
     shop = sales.agg(F.array(*[F.coalesce(F.sum(F.col("_sold")[i]), F.lit(0)) for i in range(periods)]).alias("_shop"))
 
