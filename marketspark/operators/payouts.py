@@ -18,7 +18,7 @@ def seller_payouts(m: Marketplace) -> DataFrame:
     zero while lines are fulfilled before their order date.
     """
     orders = m.order_headers.select(F.col("id").alias("order_id"), "order_date")
-    lines = m.lines_of(orders, "seller_id", "price", "quantity", "fulfillment_status", "fulfilled_date")
+    lines = m.lines_with(orders, "seller_id", "price", "quantity", "fulfillment_status", "fulfilled_date")
     lines = lines.withColumn("value", F.col("price") * F.col("quantity"))
     done = F.when(F.col("fulfillment_status") == "fulfilled", F.col("fulfilled_date"))
     nothing = F.lit(0).cast(MONEY)
