@@ -43,20 +43,26 @@ def write_snapshot(
     return folder, written
 
 
-def _mark_losers(judged: DataFrame, table: Table, cols: tuple[str, ...], reason: str) -> DataFrame:
+def _mark_losers(judged: DataFrame, table: Table, cols: tuple[str, ...], reason: str, scratch: Scratch) -> DataFrame:
     """Among rows not yet rejected that share non-NULL ``cols``, all but the
     lowest primary key (then the smallest remaining row) get ``reason``.
 
-    Winners are found by aggregation, which combines map-side, so a value
-    shared by a huge number of rows does not land in one task.
+    Only the values themselves are shuffled to find the shared ones.  Winners
+    are found among their rows by aggregation, which combines map-side, so a
+    value shared by a huge number of rows does not land in one task.
     """
     pk = [c for c in table.primary_key if c not in cols]
     rest = [c for c in table.columns if c not in cols and c not in pk]
     rank_key = F.struct(*[F.col(c) for c in pk + rest])
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
     open_row = F.col("reason").isNull() & present
-    winners = judged.where(open_row).groupBy(*cols).agg(F.min(rank_key).alias("_win"))
-    lost = open_row & ~rank_key.eqNullSafe(F.col("_win"))
+    open_rows = judged.where(open_row)
+    shared = open_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*cols)
+    # Stored, so that Spark knows how few they are before it plans the joins with whole rows.
+    shared = scratch.keep(shared, f"{table.name}-shared")
+    winners = open_rows.join(shared, list(cols), "left_semi").groupBy(*cols).agg(F.min(rank_key).alias("_win"))
+    winners = scratch.keep(winners, f"{table.name}-winners")
+    lost = open_row & F.col("_win").isNotNull() & ~rank_key.eqNullSafe(F.col("_win"))
     return (
         judged.join(winners, list(cols), "left")
         .withColumn("reason", F.when(lost, F.lit(reason)).otherwise(F.col("reason")))
@@ -86,18 +92,21 @@ def rebuild_snapshot(spark: SparkSession, source: str | None, folder: str | None
         judged = raw.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
             "reason", F.try_element_at(findings, F.lit(1)).getField("rule")
         )
+        judged = scratch.keep(judged, f"{t.name}-distinct")
         for cols in [t.primary_key, *t.unique]:
             name = "duplicate_key" if cols == t.primary_key else "duplicate_" + "_".join(cols)
-            judged = _mark_losers(judged, t, cols, name)
+            judged = _mark_losers(judged, t, cols, name, scratch)
         for child, column, parent in REFERENCES:
             if child != t.name:
                 continue
-            ids = survivors[parent].select(F.col("id").alias(column), F.lit(True).alias("_found"))
-            missing = F.col("reason").isNull() & F.col(column).isNotNull() & F.col("_found").isNull()
+            ids = survivors[parent].select(F.col("id").alias(column))
+            lost = judged.select(column).dropna().distinct().join(ids, column, "left_anti")
+            lost = scratch.keep(lost.withColumn("_lost", F.lit(True)), f"{t.name}-{column}")
+            missing = F.col("reason").isNull() & F.col("_lost").isNotNull()
             judged = (
-                judged.join(ids, column, "left")
+                judged.join(lost, column, "left")
                 .withColumn("reason", F.when(missing, F.lit(f"dangling_{column}")).otherwise(F.col("reason")))
-                .drop("_found")
+                .drop("_lost")
             )
         judged = scratch.keep(judged.select(*t.columns, "_copies", "reason"), t.name)
         survivors[t.name] = write_table(judged.where(F.col("reason").isNull()).select(*t.columns), folder, t.name)

@@ -52,3 +52,20 @@ def test_requests_without_an_id_spread_over_tasks(spark):
             spark.conf.set(key, value)
     assert len(told) == 4000 and sum(r["actor"] is True for r in told) == 20
     assert max(Counter(r["task"] for r in told).values()) < 1000
+
+
+def test_whole_rows_are_shuffled_once_to_judge_them(spark, tmp_path, monkeypatch):
+    # Made-up rows: two categories share a name, and one product names the category that loses.
+    rows = {t.name: [] for t in STATE_TABLES}
+    rows["categories"] = [(1, "Toys"), (2, "Toys"), (3, "Books"), (3, "Books")]
+    blank = dict.fromkeys(TABLES["products"].columns)
+    for i, category in enumerate((1, 2, 3, None)):
+        product = blank | {"id": i, "name": f"p{i}", "price": Decimal(1), "available": True, "category_id": category}
+        rows["products"].append(tuple(product.values()))
+    tables = {t.name: spark.createDataFrame(rows[t.name], t.schema) for t in STATE_TABLES}
+    plans, keep = {}, Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df, name: (plans.update({name: _plan(df)}), keep(self, df, name))[1])
+    _, summary = rebuild_snapshot(spark, None, str(tmp_path / "out"), tables)
+    counts = {r["table_name"]: (r["rows_in"], r["rows_written"], r["rows_rejected"]) for r in summary.collect()}
+    assert counts["categories"] == (4, 2, 1) and counts["products"] == (4, 3, 1)
+    assert "Exchange hashpartitioning" not in plans["products"]
