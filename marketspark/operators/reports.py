@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.money import wide
+from marketspark.functions.tasks import deal
 from marketspark.operators.buyers import UNCATEGORIZED
 from marketspark.sources.tables import Marketplace
 
+# Order lines that one task adds up.
+TASK_LINES = 100_000
+
 
 def _each_or_all(*columns: str) -> Column:
     """One struct for every choice of ``columns`` that are kept; the others are NULL, which means all."""
@@ -24,7 +28,7 @@ def sales_report(m: Marketplace) -> DataFrame:
 
     Orders and buyers are counted without repeats, yet never as sets: an order
     has one month and one buyer, so rows shrink to one per order, then to one
-    per buyer, and are counted there.  Each step adds up before its shuffle.
+    per buyer, and are counted there.  One task has all lines of a buyer.
     """
     categories = m.categories.select(F.col("id").alias("category_id"), F.col("name").alias("_name"))
     products = m.products.select(F.col("id").alias("product_id"), "category_id").join(categories, "category_id", "left")
@@ -33,6 +37,9 @@ def sales_report(m: Marketplace) -> DataFrame:
         F.col("id").alias("order_id"), "user_id", F.trunc("order_date", "month").alias("month")
     )
     lines = m.lines_with(orders, "product_id", "seller_id", "quantity", "price").join(products, "product_id")
+    # Dealt by buyer once, lines need no further shuffle until buyers are counted.  Every line becomes up to
+    # eight rows on the way, so a task gets few.
+    lines = deal(lines, m.table("order_lines").count(), "user_id", per_task=TASK_LINES)
     units, revenue = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     order = ["order_id", "user_id", "month"]
     per_order = lines.groupBy(*order, "category", "seller_id").agg(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketspark.llm.source_mix import mix_sources
+from marketspark.operators import reports
 from marketspark.operators.changes.replay import _known
 from marketspark.plans.snapshot import rebuild_snapshot
 from marketspark.schema import STATE_TABLES, TABLES
@@ -69,3 +73,24 @@ def test_whole_rows_are_shuffled_once_to_judge_them(spark, tmp_path, monkeypatch
     counts = {r["table_name"]: (r["rows_in"], r["rows_written"], r["rows_rejected"]) for r in summary.collect()}
     assert counts["categories"] == (4, 2, 1) and counts["products"] == (4, 3, 1)
     assert "Exchange hashpartitioning" not in plans["products"]
+
+
+@pytest.fixture
+def shop(spark):
+    """Made-up orders: 400 lines in 200 orders of 10 buyers."""
+    when = datetime(2025, 3, 1)
+    rows = {
+        "categories": [(1, "Toys")],
+        "accounts": [(i, f"a{i}@example.com", "x", "A", "B", None, Decimal(0)) for i in range(10)],
+        "products": [(i, f"p{i}", None, None, Decimal(2), True, 1, 0) for i in range(20)],
+        "order_headers": [(i, i % 10, when, "paid", Decimal(4)) for i in range(200)],
+        "order_lines": [(i, i // 2, i % 20, i % 3, 1, Decimal(2), "pending", None) for i in range(400)],
+    }
+    return Marketplace.of(spark, **{name: spark.createDataFrame(r, TABLES[name].schema) for name, r in rows.items()})
+
+
+def test_a_sales_report_shuffles_lines_by_buyer_once(shop):
+    report = reports.sales_report(shop)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", _plan(report))) == 1
+    total = report.where("month IS NULL AND category IS NULL AND seller_id IS NULL").collect()
+    assert [(r["orders"], r["buyers"], r["units"], r["revenue"]) for r in total] == [(200, 10, 400, Decimal(800))]
