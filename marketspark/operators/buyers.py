@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.money import line_value, wide
 from marketspark.functions.ranking import HOT_KEY_ROWS, number_rows, top_k
+from marketspark.functions.tasks import deal
 from marketspark.functions.text import contains, full_name
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
@@ -227,9 +228,12 @@ def spending_by_category(m: Marketplace) -> DataFrame:
         m.lines_with(_orders(m).select("order_id", "user_id"), "product_id", "price", "quantity")
         .join(products, "product_id")
     )
-    agg = rows.groupBy("user_id", "category").agg(
-        wide(F.sum(F.col("price") * F.col("quantity"))).alias("total_spent"),
-        F.countDistinct("order_id").alias("num_orders"),
+    order = ["user_id", "category", "order_id"]
+    per_order = deal(rows, m.table("order_lines").count(), *order).groupBy(*order).agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("spent")
+    )
+    agg = per_order.groupBy("user_id", "category").agg(
+        wide(F.sum("spent")).alias("total_spent"), F.count(F.lit(1)).alias("num_orders")
     )
     # A buyer has at most one row per category.
     return number_rows(

@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marketspark.functions import tasks
 from marketspark.llm.source_mix import mix_sources
-from marketspark.operators import reports
+from marketspark.operators import buyers, reports
 from marketspark.operators.changes.replay import _known
 from marketspark.plans.snapshot import rebuild_snapshot
 from marketspark.schema import STATE_TABLES, TABLES
@@ -89,6 +90,19 @@ def shop(spark):
     return Marketplace.of(spark, **{name: spark.createDataFrame(r, TABLES[name].schema) for name, r in rows.items()})
 
 
+def _dealt(df) -> list[tuple[str, int]]:
+    """Columns and number of tasks of each shuffle that has a set number of them."""
+    found = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", _plan(df))
+    return [(re.sub(r"#\d+L?", "", columns), int(n)) for columns, n in found]
+
+
+def test_spending_by_category_gets_more_tasks_for_more_lines(shop, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    spent = buyers.spending_by_category(shop)
+    assert _dealt(spent) == [("user_id, category, order_id", 40)]
+    assert {(r["total_spent"], r["num_orders"]) for r in spent.collect()} == {(Decimal(80), 20)}
+
+
 def test_a_sales_report_shuffles_lines_by_buyer_once(shop):
     report = reports.sales_report(shop)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", _plan(report))) == 1
