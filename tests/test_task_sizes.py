@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions import tasks
 from marketspark.llm.source_mix import mix_sources
-from marketspark.operators import buyers, reports
+from marketspark.operators import baskets, buyers, reports
 from marketspark.operators.changes.replay import _known
 from marketspark.plans.snapshot import rebuild_snapshot
 from marketspark.schema import STATE_TABLES, TABLES
@@ -103,6 +103,12 @@ def test_spending_by_category_gets_more_tasks_for_more_lines(shop, monkeypatch):
     assert {(r["total_spent"], r["num_orders"]) for r in spent.collect()} == {(Decimal(80), 20)}
 
 
+def test_recommendations_get_more_tasks_for_more_purchases(shop, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    found = _dealt(baskets.recommended_products(shop))
+    assert [columns for columns, _ in found] == ["user_id, id"] and found[0][1] > 8
+
+
 def test_a_sales_report_shuffles_lines_by_buyer_once(shop):
     report = reports.sales_report(shop)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", _plan(report))) == 1
