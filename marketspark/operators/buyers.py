@@ -122,10 +122,13 @@ def purchase_history_sorts(m: Marketplace, large: int = HOT_KEY_ROWS) -> DataFra
     stored = {name: F.col(column).alias(name) for name, column in HISTORY_SORTS.items()}
     scratch = Scratch(m.spark, "history-sorts")
     rows = scratch.keep(_history_lines(m).select("user_id", "line_id", *stored.values()), "lines")
-    sizes = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(sizes, "user_id")
+    rows = rows.where("user_id IS NOT NULL")
+    # At most rows / large buyers.
+    hot = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > large).select("user_id")
+    hot = scratch.keep(hot, "large-buyers")
     positions = [f"{name}_{way}" for name in stored for way in ("asc", "desc")]
-    usual = rows.where(F.col("_n") <= large)
+    usual = deal(rows.join(F.broadcast(hot), "user_id", "left_anti"), rows.count(), "user_id")
+    usual = usual.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
     for name in stored:
         value = F.col(name).asc_nulls_last()
         by_value = Window.partitionBy("user_id").orderBy(value)
@@ -134,9 +137,9 @@ def purchase_history_sorts(m: Marketplace, large: int = HOT_KEY_ROWS) -> DataFra
         equal = F.count(F.lit(1)).over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
         usual = usual.withColumn(f"{name}_desc", F.col("_n") - 2 * below - equal + F.col(f"{name}_asc"))
     told = usual.select("user_id", "line_id", *[F.col(p).cast("int") for p in positions])
-    big = rows.where(F.col("_n") > large)
-    if big.isEmpty():
+    if hot.isEmpty():
         return told
+    big = rows.join(F.broadcast(hot), "user_id", "left_semi")
     for name in stored:
         for way, value in (("asc", F.col(name).asc_nulls_last()), ("desc", F.col(name).desc_nulls_first())):
             big = number_rows(big, ["user_id"], [value, F.col("line_id").asc()], f"{name}_{way}", hot_rows=large)

@@ -103,6 +103,13 @@ def test_spending_by_category_gets_more_tasks_for_more_lines(shop, monkeypatch):
     assert {(r["total_spent"], r["num_orders"]) for r in spent.collect()} == {(Decimal(80), 20)}
 
 
+def test_history_sorts_get_more_tasks_for_more_lines(shop, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    sorts = buyers.purchase_history_sorts(shop)
+    assert _dealt(sorts) == [("user_id", 40)]
+    assert sorts.count() == 400
+
+
 def test_recommendations_get_more_tasks_for_more_purchases(shop, monkeypatch):
     monkeypatch.setattr(tasks, "TASK_ROWS", 10)
     found = _dealt(baskets.recommended_products(shop))
