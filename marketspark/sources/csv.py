@@ -40,6 +40,9 @@ SEED_FILES = {
     "seller_reviews": "SellerReviews.csv",
 }
 
+# One task reads a whole file, as values may hold line breaks.
+FILE_ROWS = 250_000
+
 _UNUSED_NULL = "\u0001"  # never occurs in the files, so only unquoted empties read as NULL
 
 
@@ -64,7 +67,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 def unquote_spaced(c: str):
     """A field written as spaces then a quoted value (`` "x"``) is the value
     x; the parser only honours quotes at the very start of a field."""
-    spaced = F.col(c).rlike(r'(?s)^\s+".*"$')
+    # Most fields have no quote, which is found out much faster than by the pattern.
+    spaced = F.col(c).contains('"') & F.col(c).rlike(r'(?s)^\s+".*"$')
     inner = F.regexp_extract(F.col(c), r'(?s)^\s+"(.*)"$', 1)
     return F.when(spaced, F.regexp_replace(inner, '""', '"')).otherwise(F.col(c))
 
@@ -132,13 +136,14 @@ def apply_defaults(table: str, rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def write_seed_csv(df: DataFrame, table: str, path: str) -> None:
-    """Write a table as a headerless seed file in its file layout.
+    """Write a table as headerless seed files in its file layout, of ``FILE_ROWS`` rows at most.
 
     Values are quoted when they hold a comma, quote or line break; the empty
     string is written quoted and NULL as nothing, so both read back as they were.
     """
     (
         df.select(*file_columns(table)).write.mode("errorifexists")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("escape", '"')
         # Padding in names is data; the writer must not trim it.
         .option("ignoreLeadingWhiteSpace", "false")

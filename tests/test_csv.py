@@ -8,7 +8,9 @@ from datetime import datetime
 from decimal import Decimal
 
 from marketspark import Marketplace
+from marketspark.plans import seed
 from marketspark.plans.seed import csv_round_trip
+from marketspark.sources import csv
 from marketspark.sources.csv import apply_defaults, load_csv
 
 AS_OF = datetime(2026, 1, 1)
@@ -54,3 +56,25 @@ def test_omitted_columns_get_defaults(spark):
     rows, _ = load_csv(spark, "cart_items", path)
     r = apply_defaults("cart_items", rows, AS_OF).collect()[0]
     assert (r["quantity"], r["saved"], r["time_added"]) == (2, False, None)
+
+
+def test_large_tables_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    path = os.path.join(tempfile.mkdtemp(prefix="seed-", dir="/tmp"), "categories")
+    csv.write_seed_csv(spark.range(100).selectExpr("id", "concat('c', id) AS name").coalesce(1), "categories", path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    rows, _ = load_csv(spark, "categories", path)
+    assert sorted(r["id"] for r in rows.collect()) == list(range(100))
+
+
+def test_round_trip_reads_each_file_twice_at_most(spark, data_dir):
+    told = csv_round_trip(spark, Marketplace.load(spark, f"{data_dir}/odd"), AS_OF)
+    # Once for the rows and once for the rejects.
+    assert told._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 2 * 10
+
+
+def test_surplus_rows_differ(spark):
+    written = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id long, name string")
+    loaded = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (3, "")], "id long, name string")
+    assert tuple(seed._compared(written, loaded).first()) == (4, 4, 4)
+    assert tuple(seed._compared(written.limit(0), loaded.limit(0)).first()) == (0, 0, 0)
