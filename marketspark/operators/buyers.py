@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.money import line_value, wide
 from marketspark.functions.ranking import HOT_KEY_ROWS, number_rows, top_k
-from marketspark.functions.tasks import deal
+from marketspark.functions.tasks import crowded, deal, deal_crowded
 from marketspark.functions.text import contains, full_name
 from marketspark.sources.scratch import Scratch
 from marketspark.sources.tables import Marketplace
@@ -52,6 +52,9 @@ def _history_lines(m: Marketplace) -> DataFrame:
     ).withColumnRenamed("id", "line_id")
     products = m.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     sellers = m.accounts.select(F.col("id").alias("seller_id"), "firstname", "lastname")
+    if crowded(m.spark, m.order_lines.count()):
+        # Streams the lines past the names of a task's products or sellers instead of sorting all of them twice.
+        products, sellers = products.hint("shuffle_hash"), sellers.hint("shuffle_hash")
     return lines.join(products, "product_id").join(sellers, "seller_id", "left")
 
 
@@ -108,6 +111,7 @@ def purchase_history(
         except ValueError:
             rows = rows.where(F.lit(False))
     order = F.col("_sort").desc_nulls_first() if descending else F.col("_sort").asc_nulls_last()
+    rows = deal_crowded(rows, m.order_lines.count(), "user_id")
     numbered = number_rows(rows, ["user_id"], [order, F.col("line_id").asc()], bounded_by=m.table("order_lines"))
     return numbered.drop("_sort").withColumn("position", F.col("position").cast("int"))
 

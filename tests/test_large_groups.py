@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketspark import Marketplace
+from marketspark.functions import tasks
 from marketspark.operators import baskets, buyers
 
 
@@ -28,3 +31,24 @@ def test_history_follows_each_sort(spark, data_dir):
             name = f"{sort}_{'desc' if descending else 'asc'}"
             rows = buyers.purchase_history(m, sort=sort, descending=descending).select("line_id", "position").collect()
             assert rows and all(places[r.line_id][name] == r.position for r in rows)
+
+
+def test_large_histories_get_more_tasks(spark, monkeypatch):
+    m = Marketplace.of(
+        spark,
+        accounts=spark.range(600).selectExpr("id", "'Ann' AS firstname", "concat('B', id) AS lastname"),
+        products=spark.range(50).selectExpr("id", "concat('p', id) AS name"),
+        order_headers=spark.range(600).selectExpr(
+            "id", "id AS user_id", "TIMESTAMP_NTZ'2025-01-01' AS order_date", "'active' AS status", "10.00BD AS total_amount"
+        ),
+        order_lines=spark.range(1200).selectExpr(
+            "id", "id % 600 AS order_id", "id % 50 AS product_id", "if(id % 7 = 0, NULL, id % 9) AS seller_id",
+            "1 AS quantity", "2.00BD AS price", "'pending' AS fulfillment_status", "TIMESTAMP_NTZ'2025-01-02' AS fulfilled_date",
+        ),
+    )
+    whole = Counter(buyers.purchase_history(m).collect())
+    monkeypatch.setattr(tasks, "TASK_ROWS", 100)
+    history = buyers.purchase_history(m)
+    assert len(whole) == 1200 and Counter(history.collect()) == whole
+    used = history.select(F.spark_partition_id().alias("task"), "position").select("task").distinct().count()
+    assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
