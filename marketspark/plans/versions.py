@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.tasks import deal_crowded
 from marketspark.operators.changes.replay import OPS, replay
 from marketspark.plans.changes import apply_change_batch, write_change_batch
 from marketspark.plans.exports import catalog_records
@@ -72,11 +73,15 @@ def _differing(spark: SparkSession, table: str, before: list[str], after: list[s
     key = list(declared.primary_key)
     values = [F.coalesce("balance", F.lit(0)) if c == "balance" else F.col(c) for c in declared.columns]
 
+    changed = sorted({*before} ^ {*after})
+    most = read_table(spark, "", table, changed).count() if changed else 0
+
     def rows(paths: list[str], others: list[str], name: str) -> DataFrame:
         own = [p for p in paths if p not in others]
         df = read_table(spark, "", table, own or paths)
         df = df if own else df.where(F.lit(False))
-        return df.groupBy(*key).agg(F.min(F.struct(*values)).alias(name))
+        # One shuffle serves the grouping and the join; a task holds both versions of its keys.
+        return deal_crowded(df, most, *key).groupBy(*key).agg(F.min(F.struct(*values)).alias(name))
 
     both = rows(before, after, "old").join(rows(after, before, "new"), key, "full_outer")
     return both.agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketspark import Marketplace
 from marketspark.functions import tasks
 from marketspark.operators import baskets, buyers
+from marketspark.plans.versions import _differing
 
 
 def test_large_orders_are_paired_in_blocks(spark, data_dir):
@@ -52,3 +54,18 @@ def test_large_histories_get_more_tasks(spark, monkeypatch):
     assert len(whole) == 1200 and Counter(history.collect()) == whole
     used = history.select(F.spark_partition_id().alias("task"), "position").select("task").distinct().count()
     assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_versions_of_large_tables_are_compared_in_more_tasks(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    time = "TIMESTAMP_NTZ'2025-01-01' AS time_added"
+    # 100 to 109 go, 1000 to 1019 come, and every hundredth of the others moves to another product.
+    spark.range(100, 1000).selectExpr("id", "id AS uid", "1L AS pid", time).write.parquet(f"{folder}/old")
+    new = spark.range(110, 1020).selectExpr("id", "id AS uid", "if(id % 100 = 0 AND id < 1000, 2L, 1L) AS pid", time)
+    new.write.parquet(f"{folder}/new")
+    monkeypatch.setattr(tasks, "TASK_ROWS", 100)
+    told = _differing(spark, "wishes", [f"{folder}/old"], [f"{folder}/new"])
+    assert tuple(told.first()) == (20, 10, 8)
+    # 1,810 rows in both versions.
+    shuffles = told._jdf.queryExecution().executedPlan().toString()
+    assert shuffles.count(", 19), REPARTITION_BY_NUM") >= 2
