@@ -4,7 +4,8 @@ Two sets of Jaccard similarity of at least 3/4 share a shingle among the first q
 in any order common to all documents. Rare shingles come first, so few sets meet:
 
 1. The smallest set at a shingle leads it. Each set is compared with the leader that it meets most
-   often; sets linked in this way need no further comparison with each other.
+   often; sets linked in this way need no further comparison with each other. Shingles at which
+   exactly the same sets meet, as those of a shared passage do, count as one from then on.
 2. Sets that meet but are not connected yet are dealt to tiles of neighbouring sizes. In a tile,
    bitmaps of hashed shingles bound each pair's overlap from above.
 3. Pairs within the bound are decided by intersecting their sorted shingle arrays.
@@ -35,14 +36,18 @@ LEAST = 75
 #: A shingle counts as common when it is in one of so many documents. There are at most this many
 #: times the mean set size of them, so the list is safe to send to all executors.
 COMMON = 1000
-#: Bits in the signature that a set brings to its tiles.
-BITS = 1024
+#: Most bits in the signature that a set brings to its tiles. It has one or two for each shingle: with
+#: much fewer, unrelated sets would look alike.
+BITS = 4096
 #: Pairs are looked at again by signatures with room for their sets, of this many bits at most.
 MOST_BITS = 1 << 16
 #: Steps of size, each by the least similarity, that one band of tiles spans.
 BAND = 6
 #: Pairs that each set of a tile may ask for before groups are known.
 PARTNERS = 8
+#: Of the shingles at which a set meets others, so many go with it to its tiles. Two sets that share an
+#: earlier one of these are compared there.
+EARLIER = 16
 #: Bits of the filter that picks documents for exact comparison.
 FILTER_BITS = 1 << 23
 #: Sets on each side of a tile.
@@ -58,17 +63,14 @@ def _set_id(values: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())).view(np.int64))
 
 
-def _bitmap(values: np.ndarray, size: int = BITS) -> bytes:
+def _bitmap(values: np.ndarray, each: int, most: int) -> bytes:
+    """Hashed shingles as a bitmap of `each` to twice as many bits for each of them, but of `most` at most."""
+    size = min(most, max(64, 1 << (each * len(values)).bit_length()))
     bits = np.zeros(size, bool)
     bits[(values & np.uint64(size - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
-def _fine_bitmap(values: np.ndarray) -> bytes:
-    """A bitmap of two to four bits for each shingle."""
-    return _bitmap(values, min(MOST_BITS, max(64, 1 << (2 * len(values)).bit_length())))
-
-
 def _distinct(sets: list[np.ndarray]) -> dict[int, np.ndarray]:
     return {_set_id(s): s for s in sets if len(s)}
 
@@ -103,8 +105,8 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary()),
-                        pa.array([_fine_bitmap(s) if len(s) else None for s in sets], pa.binary()),
+                        pa.array([_bitmap(s, 1, BITS) if len(s) else None for s in sets], pa.binary()),
+                        pa.array([_bitmap(s, 2, MOST_BITS) if len(s) else None for s in sets], pa.binary()),
                         pa.nulls(len(sets), pa.int64()),
                     ],
                     names,
@@ -173,7 +175,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = [x[np.unique([leader[-1], len(leader) - 1])] for x in rows]
         before = np.maximum(np.arange(len(new)) - 1, 0)
         leader = np.where(new & ~begins & (n * LEAST <= n[before] * 100), before, leader)
-        kept = set_id != set_id[leader]
+        repeated = ~begins & (set_id == set_id[before])
+        kept = (set_id != set_id[leader]) & ~repeated
         kept[:told] = False
         led = leader[kept]
         yield pa.RecordBatch.from_arrays(
@@ -182,6 +185,13 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _distinct_meetings(met: DataFrame) -> DataFrame:
+    """One shingle of those at which exactly the same sets meet; `shingles` tells how many these were."""
+    groups = met.groupBy("shingle").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("leader", "member")).alias("sets"))
+    kept = groups.groupBy("size", "sets").agg(F.min("shingle").alias("shingle"), F.count("*").alias("shingles"))
+    return met.join(kept.select("shingle", "shingles"), "shingle")
+
+
 def _least_overlap(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The intersection that two sets of these sizes need."""
     return -(-(n + m) * LEAST // (100 + LEAST))
@@ -194,6 +204,14 @@ def _most_overlap(n: np.ndarray, bits: np.ndarray, m: np.ndarray, others: np.nda
     return np.minimum(n - lacking, m - lacked)
 
 
+def _folded(bitmaps: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps of `size` bytes or a multiple, brought to `size` bytes: a hash keeps its low bits."""
+    whole = np.zeros((len(bitmaps), size), np.uint8)
+    for row, bitmap in zip(whole, bitmaps):
+        np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, size), axis=0, out=row)
+    return whole.view(np.uint64)
+
+
 def _likeliest(pairs: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray:
     """Whether each pair (row, row) is among the `most` likeliest ones of either row."""
     ends = pairs.T.ravel()
@@ -205,6 +223,12 @@ def _likeliest(pairs: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray
     return chosen
 
 
+def _met_before(shingle: np.ndarray, first: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the first shingles of two sets have one in common that comes before the shingle of their tile."""
+    common = (first[:, :, None] == others[:, None, :]).any(axis=2)
+    return (common & (first < shingle[:, None])).any(axis=1)
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
     """(a, b): pairs of unconnected sets of a tile that their signatures leave possible.
 
@@ -213,7 +237,17 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], most: int | None) -> Itera
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         tile, side, set_id, root, n = (rows.column(c).to_numpy() for c in ("tile", "side", "set_id", "root", "n"))
-        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(n), BITS // 64)
+        held = rows.column("bits").to_pylist()
+        width = np.fromiter(map(len, held), np.int64, len(n))
+        shingle = rows.column("shingle").to_numpy()
+        first = rows.column("first").flatten().to_numpy().reshape(len(n), EARLIER)
+        bitmaps = {}
+        for size in np.unique(width).tolist():
+            # The larger set of a pair has a signature of the same width or the next, which is twice that.
+            at = np.flatnonzero((width == size) | (width == 2 * size))
+            place = np.zeros(len(n), np.int64)
+            place[at] = np.arange(len(at))
+            bitmaps[size] = place, _folded([held[i] for i in at], size)
         found, likeness = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
         row, step = np.arange(len(n)), 1
         while len(row):  # each row with the next one of its tile, then the one after, and so on
@@ -225,8 +259,13 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], most: int | None) -> Itera
             open_ = (side[small] != 1) & (side[large] != 0) & (root[small] != root[large])
             open_ &= n[large] * LEAST <= n[small] * 100
             small, large = small[open_], large[open_]
-            shared = _most_overlap(n[small], bits[small], n[large], bits[large])
+            shared = np.zeros(len(small), np.int64)
+            for size, (place, bits) in bitmaps.items():
+                at = np.flatnonzero(width[small] == size)
+                x, y = small[at], large[at]
+                shared[at] = _most_overlap(n[x], bits[place[x]], n[y], bits[place[y]])
             near = shared >= _least_overlap(n[small], n[large])
+            near[near] = ~_met_before(shingle[small[near]], first[small[near]], first[large[near]])
             found.append(np.stack([small[near], large[near]], axis=1))
             likeness.append(shared[near] / (n[small] + n[large])[near])
             step += 1
@@ -234,7 +273,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], most: int | None) -> Itera
         again = np.zeros(0, np.int64)
         if most is not None:
             chosen = _likeliest(pairs, np.concatenate(likeness), most)
-            again = np.unique(rows.column("shingle").to_numpy()[pairs[~chosen, 0]])
+            again = np.unique(shingle[pairs[~chosen, 0]])
             pairs = pairs[chosen]
         named = np.unique(set_id[pairs], axis=0)
         columns = [[*named[:, i].tolist(), *[None] * len(again)] for i in (0, 1)]
@@ -263,9 +302,15 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame, most:
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     open_ = rooted.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("r"), F.max("root").alias("s"))
     open_ = open_.where("r <> s").select("shingle", F.ceil(F.col("size") / TILE).alias("blocks"))
+    met_at = F.sort_array(F.collect_list(F.struct("shingle", "blocks"))).alias("met_at")
+    own = rooted.join(open_, "shingle").groupBy("set_id").agg(F.first("root").alias("root"), F.first("n").alias("n"), met_at)
+    own = own.withColumn("first", F.slice("met_at", 1, EARLIER)["shingle"])
+    # Shorter lists repeat their first shingle.
+    own = own.withColumn("first", F.concat("first", F.array_repeat(F.col("first")[0], EARLIER - F.size("first"))))
+    own = own.join(signatures, "set_id").select("set_id", "root", "n", "bits", "first", F.inline("met_at"))
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / LEAST) * (1 + 1e-9)))
-    dealt = rooted.join(open_, "shingle").withColumns({"block": block, "step": step, "band": F.floor(step / BAND)})
+    dealt = own.withColumns({"block": block, "step": step, "band": F.floor(step / BAND)})
     # Similar sets lie in the same step of sizes or the next: a set goes to its own band's tiles as
     # the smaller or the larger one (side 0, 1 or, where both blocks are its own, 2), and from the
     # lowest step of a band also to those of the band below, as the larger one.
@@ -281,24 +326,16 @@ def _unconnected(met: DataFrame, labels: DataFrame, signatures: DataFrame, most:
                 (F.col("band") - 1).alias("band"), i.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"))),
         )
     )
-    dealt = dealt.join(signatures, "set_id").select(
-        "shingle", "set_id", "root", F.col("n").cast("long").alias("n"), "bits", F.explode(places).alias("p")
+    dealt = dealt.select(
+        "shingle", "set_id", "root", F.col("n").cast("long").alias("n"), "bits", "first", F.explode(places).alias("p")
     )
     tile = F.xxhash64("shingle", "p.band", "p.i", "p.j")
-    tiles = dealt.select(tile.alias("tile"), "shingle", F.col("p.side").alias("side"), "set_id", "root", "n", "bits")
+    tiles = dealt.select(tile.alias("tile"), "shingle", F.col("p.side").alias("side"), "set_id", "root", "n", "bits", "first")
     width = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = tiles.repartition(width, "tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(lambda rows: _compare_tiles(rows, most), "a long, b long, shingle long").distinct()
 
 
-def _folded(bitmaps: list[bytes], size: int) -> np.ndarray:
-    """Bitmaps of `size` bytes or a multiple, brought to `size` bytes: a hash keeps its low bits."""
-    whole = np.zeros((len(bitmaps), size), np.uint8)
-    for row, bitmap in zip(whole, bitmaps):
-        np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, size), axis=0, out=row)
-    return whole.view(np.uint64)
-
-
 def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """(a, b): the pairs whose fine signatures allow them to be similar."""
 
@@ -401,7 +438,9 @@ def near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
         arrays.remove()
         return links
 
-    meetings = met.groupBy("member", "leader").agg(F.count("*").alias("n"))
+    met = scratch.keep(_distinct_meetings(met), "meetings")
+
+    meetings = met.groupBy("member", "leader").agg(F.sum("shingles").alias("n"))
     led = meetings.groupBy("member").agg(F.max(F.struct("n", "leader")).alias("most"))
     pairs = led.select(F.col("most.leader").alias("a"), F.col("member").alias("b"))
     pairs = scratch.keep(_possible(pairs, signatures), "led")

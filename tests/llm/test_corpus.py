@@ -88,6 +88,26 @@ def test_near_copies_equal_all_pairs(spark, texts):
     assert sorted(map(tuple, found)) == sorted((d, len(s), find(d)) for d, s in sets.items())
 
 
+def test_sets_that_meet_often_are_compared_once(spark):
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 2**63, 2500, np.uint64)
+    # Made up: long sets that share most shingles, and one that has nothing in common with them.
+    sets = [np.unique(np.r_[shared, rng.integers(0, 2**63, 500, np.uint64)]) for _ in range(6)]
+    sets.append(np.unique(rng.integers(0, 2**63, 3000, np.uint64)))
+    signed = [(i, ngram_join._bitmap(x, 1, ngram_join.BITS)) for i, x in enumerate(sets)]
+    # Sets 0 to 5 meet at 30 shingles, all but one of them at 30 more, and the last with all others at one.
+    meetings = [(s, 0, 3000, i, 3000) for s in range(60) for i in range(1, 6 - s // 30)]
+    meetings += [(60, 0, 3000, i, 3000) for i in range(1, 7)]
+    met = spark.createDataFrame(meetings, "shingle long, leader long, leader_n long, member long, member_n long")
+    kept = ngram_join._distinct_meetings(met)
+    kept = kept.select("shingle", "shingles").distinct().collect()
+    assert sorted(map(tuple, kept)) == [(0, 30), (30, 30), (60, 1)]
+    labels = spark.createDataFrame([], "node long, root long")
+    own = ngram_join._unconnected(met, labels, spark.createDataFrame(signed, "set_id long, bits binary"), None)
+    found = [(r.a, r.b) for r in own.collect()]
+    assert sorted(found) == [(a, b) for a in range(6) for b in range(a + 1, 6)]
+
+
 def test_lines_are_kept_in_the_first_document(spark, texts):
     rows = texts + [(6001, "ééééééééé"), (6002, "ééééééééé"), (6003, "éééééééééé\r"), (6004, " éééééééééé"), (None, "a b c d e f")]
     holders = defaultdict(set)
